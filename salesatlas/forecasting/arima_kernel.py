@@ -1,0 +1,346 @@
+"""Per-series ARIMA fitting and forecasting with NumPy.
+
+This is the small numeric helper that Spark runs inside ``applyInPandas``
+tasks, one yearly series per call. Spark does the partitioning, shuffling and
+storage; this module only turns one short array into one model row.
+
+Method (non-seasonal, for yearly data):
+
+- the order of differencing d in 0..2 comes from repeated KPSS level tests
+  at 5% (Kwiatkowski et al., 1992);
+- each candidate ARMA(p, q) on the differenced series, with a mean (d = 0)
+  or a drift (d = 1) where allowed, is fitted by exact Gaussian maximum
+  likelihood: a Kalman filter in Harvey's state-space form started from the
+  stationary covariance, with the variance concentrated out, and a
+  Nelder-Mead search over partial autocorrelations (Jones, 1980) so every
+  model is stationary and invertible;
+- the candidate with the lowest AICc wins, ties to fewer parameters;
+- forecasts run the state forward; standard errors use the psi weights of
+  the integrated model (Box and Jenkins).
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+KPSS_CRITICAL_5PCT = 0.463
+MAX_P = 2
+MAX_Q = 2
+
+
+def pacf_to_coefficients(u: np.ndarray) -> np.ndarray:
+    """Map unconstrained values to the coefficients of a stationary AR polynomial."""
+    r = np.tanh(np.asarray(u, dtype=float))
+    phi = np.zeros(len(r))
+    for k, a in enumerate(r):
+        prev = phi[:k].copy()
+        phi[:k] = prev - a * prev[::-1]
+        phi[k] = a
+    return phi
+
+
+def _system(phi: np.ndarray, theta: np.ndarray):
+    r = max(len(phi), len(theta) + 1, 1)
+    t = np.zeros((r, r))
+    t[: len(phi), 0] = phi
+    t[np.arange(r - 1), np.arange(1, r)] = 1.0
+    rv = np.zeros(r)
+    rv[0] = 1.0
+    rv[1: len(theta) + 1] = theta
+    return t, np.outer(rv, rv)
+
+
+def _stationary_cov(t: np.ndarray, rr: np.ndarray):
+    r = t.shape[0]
+    try:
+        return np.linalg.solve(np.eye(r * r) - np.kron(t, t), rr.reshape(-1)).reshape(r, r)
+    except np.linalg.LinAlgError:
+        return None
+
+
+def kalman(x: np.ndarray, phi: np.ndarray, theta: np.ndarray):
+    """Exact ARMA likelihood pieces: (sum log F, sum v^2/F, next state).
+
+    The model is for unit innovation variance; the variance is estimated as
+    the mean of v^2/F by the caller. The next state gives the forecasts.
+    """
+    t, rr = _system(phi, theta)
+    p = _stationary_cov(t, rr)
+    if p is None:
+        return None
+    a = np.zeros(t.shape[0])
+    sum_log, ssq = 0.0, 0.0
+    for obs in x:
+        f = p[0, 0]
+        if not f > 1e-12:
+            return None
+        v = obs - a[0]
+        k = t @ p[:, 0] / f
+        a = t @ a + k * v
+        p = t @ p @ t.T + rr - np.outer(k, k) * f
+        sum_log += math.log(f)
+        ssq += v * v / f
+    return sum_log, ssq, a
+
+
+def dense_likelihood(x: np.ndarray, phi: np.ndarray, theta: np.ndarray):
+    """(log det, quadratic form) of the ARMA covariance of ``x`` (unit variance).
+
+    Same values as the Kalman filter, computed from the autocovariances with
+    one Cholesky factorization; faster for short series.
+    """
+    t, rr = _system(phi, theta)
+    g = _stationary_cov(t, rr)
+    if g is None:
+        return None
+    n = len(x)
+    gam = np.empty(n)
+    for h in range(n):
+        gam[h] = g[0, 0]
+        g = t @ g
+    idx = np.arange(n)
+    cov = gam[np.abs(idx[:, None] - idx[None, :])]
+    try:
+        low = np.linalg.cholesky(cov)
+    except np.linalg.LinAlgError:
+        return None
+    z = np.linalg.solve(low, x)
+    return 2.0 * float(np.log(np.diag(low)).sum()), float(z @ z)
+
+
+def nelder_mead(fn, x0: np.ndarray, step: np.ndarray, max_evals: int = 0, tol: float = 1e-8) -> np.ndarray:
+    """Minimize ``fn`` from ``x0`` with the Nelder-Mead simplex."""
+    n = len(x0)
+    max_evals = max_evals or 60 + 60 * n
+    pts = [np.array(x0, dtype=float)] + [x0 + np.eye(n)[i] * step[i] for i in range(n)]
+    vals = [fn(p) for p in pts]
+    evals = n + 1
+    while evals < max_evals:
+        order = np.argsort(vals)
+        pts = [pts[i] for i in order]
+        vals = [vals[i] for i in order]
+        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
+            break
+        centre = np.mean(pts[:-1], axis=0)
+        refl = centre + (centre - pts[-1])
+        fr = fn(refl)
+        evals += 1
+        if fr < vals[0]:
+            exp = centre + 2.0 * (centre - pts[-1])
+            fe = fn(exp)
+            evals += 1
+            pts[-1], vals[-1] = (exp, fe) if fe < fr else (refl, fr)
+        elif fr < vals[-2]:
+            pts[-1], vals[-1] = refl, fr
+        else:
+            con = centre + 0.5 * (pts[-1] - centre)
+            fc = fn(con)
+            evals += 1
+            if fc < vals[-1]:
+                pts[-1], vals[-1] = con, fc
+            else:
+                pts = [pts[0]] + [pts[0] + 0.5 * (q - pts[0]) for q in pts[1:]]
+                vals = [vals[0]] + [fn(q) for q in pts[1:]]
+                evals += n
+    return pts[int(np.argmin(vals))]
+
+
+def kpss_statistic(y: np.ndarray) -> float:
+    """KPSS level-stationarity statistic with a Bartlett long-run variance."""
+    n = len(y)
+    e = y - y.mean()
+    s = np.cumsum(e)
+    lags = int(math.floor(3.0 * math.sqrt(n) / 13.0))
+    lr = float(e @ e) / n
+    for lag in range(1, lags + 1):
+        lr += 2.0 * (1.0 - lag / (lags + 1.0)) * float(e[lag:] @ e[:-lag]) / n
+    if lr <= 1e-12:
+        return 0.0
+    return float(s @ s) / (n * n * lr)
+
+
+def choose_d(y: np.ndarray, max_d: int = 2) -> int:
+    d, w = 0, y
+    while d < max_d and len(w) >= 3 and kpss_statistic(w) > KPSS_CRITICAL_5PCT:
+        d += 1
+        w = np.diff(w)
+    return d
+
+
+def _fit_one(w: np.ndarray, p: int, q: int, constant: bool):
+    """ML fit of ARMA(p, q) (+ mean) to ``w``: dict or None if it fails."""
+    m = len(w)
+    mu0 = float(w.mean()) if constant else 0.0
+    scale = float(w.std()) or 1.0
+
+    def unpack(z):
+        phi = pacf_to_coefficients(z[:p]) if p else np.zeros(0)
+        theta = -pacf_to_coefficients(z[p: p + q]) if q else np.zeros(0)
+        mu = z[p + q] if constant else 0.0
+        return phi, theta, mu
+
+    def neg_ll(z):
+        phi, theta, mu = unpack(z)
+        out = dense_likelihood(w - mu, phi, theta)
+        if out is None:
+            return 1e100
+        sum_log, ssq = out
+        if ssq <= 0:
+            return -1e100
+        return 0.5 * (m * math.log(ssq / m) + sum_log)
+
+    z0 = np.zeros(p + q + (1 if constant else 0))
+    if constant:
+        z0[-1] = mu0
+    if len(z0):
+        step = np.full(len(z0), 0.3)
+        if constant:
+            step[-1] = 0.3 * scale
+        z = nelder_mead(neg_ll, z0, step)
+    else:
+        z = z0
+    phi, theta, mu = unpack(z)
+    out = kalman(w - mu, phi, theta)
+    if out is None:
+        return None
+    sum_log, ssq, state = out
+    sigma2 = ssq / m
+    k = p + q + (1 if constant else 0) + 1
+    if sigma2 <= 1e-12 * max(1.0, scale * scale):
+        return {"phi": phi, "theta": theta, "mu": mu, "sigma2": 0.0, "ll": None, "aic": None,
+                "aicc": -math.inf, "k": k, "state": state}
+    ll = -0.5 * (m * (math.log(2 * math.pi * sigma2) + 1.0) + sum_log)
+    aic = -2.0 * ll + 2.0 * k
+    aicc = aic + 2.0 * k * (k + 1) / (m - k - 1) if m - k - 1 > 0 else math.inf
+    return {"phi": phi, "theta": theta, "mu": mu, "sigma2": sigma2, "ll": ll, "aic": aic,
+            "aicc": aicc, "k": k, "state": state}
+
+
+def _difference(y: np.ndarray, d: int):
+    tail, w = [], y
+    for _ in range(d):
+        tail.append(float(w[-1]))
+        w = np.diff(w)
+    return w, tail
+
+
+def fit(y, order=None, constant=None) -> dict:
+    """Fit one series; ``order`` pins (p, d, q), else the order is searched.
+
+    Returns the model as plain values: orders, constant, coefficients, final
+    state, the last value of each differencing level, variance, likelihood,
+    AIC, AICc and a status.
+    """
+    y = np.asarray(y, dtype=float)
+    n = len(y)
+    if n < 3:
+        return {"p": 0, "d": 0, "q": 0, "has_constant": False, "constant": 0.0, "ar": [], "ma": [],
+                "state": [0.0], "tail": [float(y[-1])] if n else [], "variance": None,
+                "log_likelihood": None, "aic": None, "aicc": None, "n_obs": n, "status": "too_short"}
+    if order is not None:
+        p_fix, d, q_fix = order
+        grid = [(p_fix, q_fix)]
+    else:
+        d = choose_d(y)
+        grid = [(p, q) for p in range(MAX_P + 1) for q in range(MAX_Q + 1)]
+    w, tail = _difference(y, d)
+    m = len(w)
+    consts = [constant] if constant is not None else ([True] if d == 0 else [True, False] if d == 1 else [False])
+    fitted: dict = {}
+
+    def try_fit(p, q, c):
+        if (p, q, c) in fitted:
+            return fitted[(p, q, c)]
+        res = None
+        k = p + q + (1 if c else 0) + 1
+        eligible = order is not None or m - k - 1 > 0
+        if eligible and 0 <= p <= max(MAX_P, p_cap) and 0 <= q <= max(MAX_Q, q_cap) and m > k - 1:
+            res = _fit_one(w, p, q, c)
+        fitted[(p, q, c)] = res
+        return res
+
+    def better(a, b):
+        return b is None or (a["aicc"], a["k"]) < (b[0]["aicc"], b[0]["k"])
+
+    p_cap, q_cap = (order[0], order[2]) if order is not None else (0, 0)
+    best, status = None, "ok"
+    # Stepwise search (Hyndman and Khandakar): a few starting models, then
+    # moves to neighbouring orders while AICc improves.
+    starts = grid if order is not None else [(2, 2), (0, 0), (1, 0), (0, 1)]
+    for p, q in starts:
+        for c in consts:
+            res = try_fit(p, q, c)
+            if res is not None and better(res, best):
+                best = (res, p, q, c)
+    while order is None and best is not None:
+        _, bp, bq, bc = best
+        moved = False
+        for dp, dq in ((1, 0), (-1, 0), (0, 1), (0, -1), (1, 1), (-1, -1), (1, -1), (-1, 1)):
+            for c in consts:
+                p, q = bp + dp, bq + dq
+                res = try_fit(p, q, c)
+                if res is not None and better(res, best):
+                    best, moved = (res, p, q, c), True
+        if not moved:
+            break
+    if best is None:
+        # Nothing eligible converged: fall back to a random walk.
+        d = 1
+        w, tail = _difference(y, 1)
+        res = _fit_one(w, 0, 0, False)
+        best, status = (res, 0, 0, False), "fallback_random_walk"
+    res, p, q, c = best
+    if res["sigma2"] == 0.0:
+        status = "perfect_fit"
+    return {"p": p, "d": d, "q": q, "has_constant": bool(c), "constant": float(res["mu"]),
+            "ar": [float(v) for v in res["phi"]], "ma": [float(v) for v in res["theta"]],
+            "state": [float(v) for v in res["state"]], "tail": tail,
+            "variance": float(res["sigma2"]), "log_likelihood": res["ll"], "aic": res["aic"],
+            "aicc": None if res["aicc"] in (math.inf, -math.inf) else res["aicc"],
+            "n_obs": n, "status": status}
+
+
+def psi_weights(ar, ma, d: int, h: int) -> np.ndarray:
+    """First ``h`` psi weights of (1 - B)^d phi(B) y = theta(B) e."""
+    poly = np.r_[1.0, -np.asarray(ar, dtype=float)]
+    for _ in range(d):
+        poly = np.convolve(poly, [1.0, -1.0])
+    phi_star = -poly[1:]
+    theta = np.asarray(ma, dtype=float)
+    psi = np.zeros(h)
+    psi[0] = 1.0
+    for j in range(1, h):
+        acc = theta[j - 1] if j - 1 < len(theta) else 0.0
+        for i in range(1, min(j, len(phi_star)) + 1):
+            acc += phi_star[i - 1] * psi[j - i]
+        psi[j] = acc
+    return psi
+
+
+def forecast(model: dict, horizon: int):
+    """Point forecasts and standard errors for steps 1..horizon.
+
+    Standard errors are None when the model has no variance estimate.
+    """
+    if model["status"] == "too_short":
+        last = model["tail"][-1] if model["tail"] else float("nan")
+        return [last] * horizon, [None] * horizon
+    ar = np.asarray(model["ar"], dtype=float)
+    ma = np.asarray(model["ma"], dtype=float)
+    t, _ = _system(ar, ma)
+    a = np.asarray(model["state"], dtype=float)
+    w_hat = []
+    for _ in range(horizon):
+        w_hat.append(a[0] + model["constant"])
+        a = t @ a
+    level = np.asarray(w_hat)
+    for last in reversed(model["tail"]):
+        level = last + np.cumsum(level)
+    var = model["variance"]
+    if var is None:
+        return list(map(float, level)), [None] * horizon
+    psi = psi_weights(ar, ma, model["d"], horizon)
+    se = np.sqrt(var * np.cumsum(psi ** 2))
+    return list(map(float, level)), list(map(float, se))

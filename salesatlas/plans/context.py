@@ -76,9 +76,12 @@ class Run:
     # Geocoding and the extended customer table.
     @cached_property
     def coordinates(self) -> DataFrame:
-        """Coordinates of customer places, written as a CSV file and read back."""
-        coords = geo.geocode_places(self.repaired_customers, self.extract("gazetteer"))
-        path = self.export_csv("coordinates", coords)
+        """Coordinates of customer places from the gazetteer's best candidates."""
+        return geo.geocode_places(self.repaired_customers, self.extract("gazetteer"))
+
+    def coordinates_file(self) -> DataFrame:
+        """Write the coordinates as a CSV file and read that file back."""
+        path = self.export_csv("coordinates", self.coordinates)
         return read_csv(self.spark, path, COORDINATES)
 
     @cached_property
@@ -98,8 +101,8 @@ class Run:
 
     @cached_property
     def segments(self) -> DataFrame:
-        """Located points with market names, stored as a table."""
-        return self.publish("segment_customers", segmentation.segment_customers(self.points, self.segment_model))
+        """Located points with market names (the fitted model is stored)."""
+        return segmentation.segment_customers(self.points, self.segment_model)
 
     # Demand.
     def sales(self, countries=COUNTRIES) -> DataFrame:

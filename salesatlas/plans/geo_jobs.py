@@ -25,7 +25,7 @@ def best_gazetteer_match(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def geocode_places(spark: SparkSession, source_dir: str) -> DataFrame:
     """Coordinates of every customer place, written as CSV and read back."""
-    return Run(spark, source_dir).coordinates
+    return Run(spark, source_dir).coordinates_file()
 
 
 def enrich_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,7 +46,8 @@ def standardize_coordinates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Four named geographic markets by k-means; stores model and table."""
-    return Run(spark, source_dir).segments
+    run = Run(spark, source_dir)
+    return run.publish("segment_customers", run.segments)
 
 
 def segment_centroids(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -85,21 +85,49 @@ def kalman(x: np.ndarray, phi: np.ndarray, theta: np.ndarray):
     return sum_log, ssq, a
 
 
+def arma_autocovariances(phi: np.ndarray, theta: np.ndarray, n: int):
+    """Autocovariances 0..n-1 of a stationary ARMA with unit innovation variance.
+
+    Solves the first p + 1 equations of gamma(k) - sum phi_i gamma(k - i) =
+    sum_{j >= k} theta_j psi_{j - k} and extends by the AR recursion
+    (Brockwell and Davis, section 3.3).
+    """
+    p, q = len(phi), len(theta)
+    th = [1.0] + [float(t) for t in theta]
+    ph = [float(f) for f in phi]
+    psi = [1.0]
+    for j in range(1, q + 1):
+        psi.append(th[j] + sum(ph[i - 1] * psi[j - i] for i in range(1, min(j, p) + 1)))
+    rhs = [sum(th[j] * psi[j - k] for j in range(k, q + 1)) for k in range(max(p, q) + 1)]
+    if p:
+        a = np.eye(p + 1)
+        for k in range(p + 1):
+            for i in range(1, p + 1):
+                a[k, abs(k - i)] -= ph[i - 1]
+        try:
+            gam = list(np.linalg.solve(a, rhs[: p + 1]))
+        except np.linalg.LinAlgError:
+            return None
+    else:
+        gam = [rhs[0]]
+    for k in range(len(gam), n):
+        g = sum(ph[i - 1] * gam[k - i] for i in range(1, p + 1))
+        if k <= q:
+            g += rhs[k]
+        gam.append(g)
+    return np.asarray(gam[:n], dtype=float)
+
+
 def dense_likelihood(x: np.ndarray, phi: np.ndarray, theta: np.ndarray):
     """(log det, quadratic form) of the ARMA covariance of ``x`` (unit variance).
 
     Same values as the Kalman filter, computed from the autocovariances with
     one Cholesky factorization; faster for short series.
     """
-    t, rr = _system(phi, theta)
-    g = _stationary_cov(t, rr)
-    if g is None:
-        return None
     n = len(x)
-    gam = np.empty(n)
-    for h in range(n):
-        gam[h] = g[0, 0]
-        g = t @ g
+    gam = arma_autocovariances(phi, theta, n)
+    if gam is None or not gam[0] > 0:
+        return None
     idx = np.arange(n)
     cov = gam[np.abs(idx[:, None] - idx[None, :])]
     try:

@@ -88,7 +88,14 @@ def fit_models(series: DataFrame, id_col: str, value_col: str, order=None, const
         F.year("year").alias("_year"),
         F.col(value_col).cast("double").alias("_value"),
     )
-    return panel.groupBy(id_col).applyInPandas(_fit_group(id_col, order, constant), model_schema(id_col))
+    # Fitting is CPU-bound Python while the panel is tiny in bytes: an explicit
+    # partition count keeps adaptive execution from coalescing every series
+    # into one task, and the grouping reuses this hash partitioning.
+    spark = series.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    return panel.repartition(parts, id_col).groupBy(id_col).applyInPandas(
+        _fit_group(id_col, order, constant), model_schema(id_col)
+    )
 
 
 def evaluate(models: DataFrame, id_col: str) -> DataFrame:

@@ -118,9 +118,21 @@ def _weighted_locations(points: DataFrame, stats) -> DataFrame:
     )
 
 
-def _fit_kmeans(locations: DataFrame, k: int, seeds) -> tuple[float, list]:
+# Distinct locations per k-means partition: each iteration of Spark ML's
+# k-means is a job over every partition, so a small training set is best
+# served by few partitions, and a large one is still spread out.
+LOCATIONS_PER_PARTITION = 200_000
+
+
+def _training_partitions(spark: SparkSession, n_locations: int) -> int:
+    return max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n_locations // LOCATIONS_PER_PARTITION)))
+
+
+def _fit_kmeans(locations: DataFrame, k: int, seeds, n_locations: int) -> tuple[float, list]:
     """Lowest-cost weighted k-means over several seeds: (cost, centres in z-space)."""
-    features = VectorAssembler(inputCols=["z_lat", "z_lon"], outputCol="features").transform(locations).persist()
+    parts = _training_partitions(locations.sparkSession, n_locations)
+    features = (VectorAssembler(inputCols=["z_lat", "z_lon"], outputCol="features")
+                .transform(locations).repartition(parts).persist())
     best = None
     try:
         for seed in seeds:
@@ -176,7 +188,7 @@ def fit_segments(points: DataFrame, k: int = 4, seeds=DEFAULT_SEEDS) -> SegmentM
         if n_locations == 0:
             raise ValueError("no located customers to segment")
         kk = min(k, n_locations)
-        _, centres = _fit_kmeans(locations, kk, seeds)
+        _, centres = _fit_kmeans(locations, kk, seeds, n_locations)
         z_centres = [(f"{i:04d}", cx, cy) for i, (cx, cy) in enumerate(centres)]
         assigned = locations.withColumn("cid", nearest(z_centres, F.col("z_lat"), F.col("z_lon")).cast("int"))
         means = [
@@ -238,7 +250,7 @@ def segmentation_cost_by_k(spark: SparkSession, points: DataFrame, ks=range(2, 9
         rows = []
         for k in ks:
             kk = min(k, n_locations)
-            cost = 0.0 if kk == n_locations else _fit_kmeans(locations, kk, seeds)[0]
+            cost = 0.0 if kk == n_locations else _fit_kmeans(locations, kk, seeds, n_locations)[0]
             rows.append((int(k), float(cost)))
     finally:
         locations.unpersist()

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from salesatlas.operators import changelog, cleaning, demand, geo, segmentation
 from salesatlas.sources.extracts import read_extract
 from salesatlas.sources.schemas import COORDINATES
-from salesatlas.sources.tables import read_csv, replace_table, workspace, write_csv
+from salesatlas.functions.fingerprint import content_fingerprint
+from salesatlas.sources.tables import read_csv, read_marker, replace_table, workspace, write_csv, write_marker
 
 # Standard parameters of the planning jobs.
 COUNTRIES = ("DE", "FR")
@@ -95,8 +96,19 @@ class Run:
     # Segmentation.
     @cached_property
     def segment_model(self) -> segmentation.SegmentModel:
+        """The stored segment model, fitted again only when its points change.
+
+        The model is stored with a fingerprint of the located points and the
+        number of markets; the reports that need segments read it back while
+        the fingerprint still matches.
+        """
+        path = self.path("models", "segments")
+        fingerprint = content_fingerprint(self.points, "k", SEGMENTS, segmentation.DEFAULT_SEEDS)
+        if read_marker(self.spark, path + "_fingerprint") == fingerprint:
+            return segmentation.load_model(self.spark, path)
         model = segmentation.fit_segments(self.points, k=SEGMENTS)
-        segmentation.save_model(self.spark, model, self.path("models", "segments"))
+        segmentation.save_model(self.spark, model, path)
+        write_marker(self.spark, path + "_fingerprint", fingerprint)
         return model
 
     @cached_property

@@ -9,14 +9,15 @@ folder under a name and a version, and read back by name.
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesatlas.forecasting import drift, models
+from salesatlas.functions.fingerprint import content_fingerprint
 from salesatlas.operators import demand
 from salesatlas.plans.context import COUNTRIES, END_YEAR, FORECAST_YEAR, LEVEL, PERIOD, START_YEAR, Run
+from salesatlas.sources.tables import read_marker, write_marker
 
 SALES_MODEL = "sales_forecast"
 MATERIAL_MODEL = "material_forecast"
@@ -88,34 +89,46 @@ def backtest_sales_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ARIMA models.
-def _train(run: Run, name: str) -> DataFrame:
-    """Fit and store one model table; returns the stored table."""
+def _train(run: Run, name: str, refit: bool = False) -> DataFrame:
+    """The stored model table ``name``, trained and stored when needed.
+
+    The table is stored with a fingerprint of the yearly series it was
+    trained on. Jobs that use the model read the stored table while the
+    series are unchanged, so each model is fitted once; a change in the
+    series (or ``refit``) trains and stores it again.
+    """
     if name == SALES_MODEL:
-        fitted = models.fit_models(_yearly_sales(run), "prod_descr", "total_sales")
+        series, id_col, value_col = _yearly_sales(run), "prod_descr", "total_sales"
     else:
-        fitted = models.fit_models(_yearly_materials(run), "mat_id", "total_materials_required")
-    return run.publish(f"model_{name}", fitted)
+        series, id_col, value_col = _yearly_materials(run), "mat_id", "total_materials_required"
+    fingerprint = content_fingerprint(series, name, "auto")
+    marker = run.path("tables", f"model_{name}_fingerprint")
+    if not refit and read_marker(run.spark, marker) == fingerprint:
+        return run.spark.read.parquet(run.path("tables", f"model_{name}"))
+    stored = run.publish(f"model_{name}", models.fit_models(series, id_col, value_col))
+    write_marker(run.spark, marker, fingerprint)
+    return stored
 
 
 def publish_model(run: Run, name: str, model_table: DataFrame, version: str | None = None) -> str:
     """Add a model table to the registry under ``name`` and a new version."""
     version = version or models.registry_version()
-    path = run.path("registry", f"model_name={name}", f"version={version}")
+    path = run.path("registry", name, f"version={version}")
     model_table.write.mode("overwrite").parquet(path)
     return version
 
 
 def latest_model(spark: SparkSession, registry: str, name: str) -> DataFrame:
-    """All series of the newest published version of a model."""
-    table = spark.read.parquet(registry).where(F.col("model_name") == name)
+    """All series of the newest published version of model ``name``."""
+    table = spark.read.parquet(os.path.join(registry, name))
     newest = table.agg(F.max("version").alias("version"))
-    return table.join(newest, "version", "left_semi")
+    return table.join(newest, "version", "left_semi").withColumn("model_name", F.lit(name))
 
 
 def train_sales_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """One automatic ARIMA per product description; stored and published."""
     run = Run(spark, source_dir)
-    stored = _train(run, SALES_MODEL)
+    stored = _train(run, SALES_MODEL, refit=True)
     publish_model(run, SALES_MODEL, stored)
     return stored
 
@@ -123,7 +136,7 @@ def train_sales_forecast_model(spark: SparkSession, source_dir: str) -> DataFram
 def train_material_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """One automatic ARIMA per material; stored and published."""
     run = Run(spark, source_dir)
-    stored = _train(run, MATERIAL_MODEL)
+    stored = _train(run, MATERIAL_MODEL, refit=True)
     publish_model(run, MATERIAL_MODEL, stored)
     return stored
 
@@ -232,10 +245,3 @@ def material_report(spark: SparkSession, source_dir: str) -> DataFrame:
     out = _report(_yearly_materials(run), fc, "mat_id", "total_materials_required")
     return run.publish("material_report", out)
 
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
-def registry_path(run: Run) -> str:
-    return os.path.join(run.out_dir, "registry")

@@ -53,3 +53,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+
+
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Store one line of text (such as an input fingerprint) as a tiny table."""
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    try:
+        row = spark.read.schema("value string").parquet(path).first()
+    except Exception:
+        return None
+    return None if row is None else row["value"]

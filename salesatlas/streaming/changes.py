@@ -126,7 +126,8 @@ def _run(query_writer, checkpoint: str, trigger_once: bool = True):
     return q
 
 
-def stream_current_order_items(spark: SparkSession, source_dir: str, root: str) -> DataFrame:
+def stream_current_order_items(spark: SparkSession, source_dir: str, root: str,
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Current order lines maintained from the order-line change stream.
 
     A streaming aggregation keeps the newest version per line in Spark's
@@ -135,7 +136,7 @@ def stream_current_order_items(spark: SparkSession, source_dir: str, root: str)
     batch id. The current table is the newest version per line of that log.
     """
     log = os.path.join(root, "log")
-    items = read_change_stream(spark, source_dir, "order_items", ORDER_ITEMS)
+    items = read_change_stream(spark, source_dir, "order_items", ORDER_ITEMS, max_files_per_trigger)
     newest = items.groupBy(*LINE_KEY).agg(
         F.max(F.struct("changed_at", "product_id", "sales_quantity", "revenue_usd")).alias("v")
     ).select(
@@ -190,7 +191,7 @@ SALES_TOTALS = T.StructType([
 
 def stream_yearly_sales(spark: SparkSession, source_dir: str, root: str, orders: DataFrame,
                         customers: DataFrame, products: DataFrame, countries, start_year: int,
-                        end_year: int) -> DataFrame:
+                        end_year: int, max_files_per_trigger: int | None = None) -> DataFrame:
     """Yearly sales per product description kept current from the line stream.
 
     ``orders`` (current headers), ``customers`` and ``products`` are fixed
@@ -216,7 +217,7 @@ def stream_yearly_sales(spark: SparkSession, source_dir: str, root: str, orders:
         )
         _apply_totals(table, ["year", "prod_descr"], ["lines", "qty_sum", "qty_known"], delta, batch_id, "lines")
 
-    items = read_change_stream(spark, source_dir, "order_items", ORDER_ITEMS)
+    items = read_change_stream(spark, source_dir, "order_items", ORDER_ITEMS, max_files_per_trigger)
     _run(line_changes(items, with_retractions=True).writeStream.foreachBatch(sink), os.path.join(root, "checkpoint"))
     return table.latest().select(
         "year", F.when(F.col("qty_known") > 0, F.col("qty_sum")).alias("total_sales"), "prod_descr"
@@ -232,7 +233,7 @@ REVENUE_TOTALS = T.StructType([
 
 
 def stream_revenue_per_region(spark: SparkSession, source_dir: str, root: str, orders: DataFrame,
-                              segments: DataFrame) -> DataFrame:
+                              segments: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
     """Market revenue kept current from the line stream; corrections replace."""
     table = VersionedTable(spark, os.path.join(root, "totals"), REVENUE_TOTALS)
     owners = orders.where(F.col("customer_id").isNotNull()).select("order_number", "customer_id").join(
@@ -249,7 +250,7 @@ def stream_revenue_per_region(spark: SparkSession, source_dir: str, root: str, o
         )
         _apply_totals(table, ["region"], ["lines", "cents", "cents_known"], delta, batch_id, "lines")
 
-    items = read_change_stream(spark, source_dir, "order_items", ORDER_ITEMS)
+    items = read_change_stream(spark, source_dir, "order_items", ORDER_ITEMS, max_files_per_trigger)
     _run(line_changes(items, with_retractions=True).writeStream.foreachBatch(sink), os.path.join(root, "checkpoint"))
     return table.latest().select(
         "region", F.when(F.col("cents_known") > 0, _cents_to_usd(F.col("cents"))).alias("total_revenue")
@@ -308,7 +309,8 @@ CUSTOMER_ORDERS = T.StructType([
 ])
 
 
-def stream_customers_per_region(spark: SparkSession, source_dir: str, root: str, segments: DataFrame) -> DataFrame:
+def stream_customers_per_region(spark: SparkSession, source_dir: str, root: str, segments: DataFrame,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Ordering customers per market kept current from the header stream.
 
     An order counts for the customer of its newest version; a correction that
@@ -321,7 +323,7 @@ def stream_customers_per_region(spark: SparkSession, source_dir: str, root: str,
         delta = df.groupBy("customer_id").agg(F.sum("sign").alias("orders"))
         _apply_totals(table, ["customer_id"], ["orders"], delta, batch_id, "orders")
 
-    headers = read_change_stream(spark, source_dir, "sales_orders", SALES_ORDERS)
+    headers = read_change_stream(spark, source_dir, "sales_orders", SALES_ORDERS, max_files_per_trigger)
     moves = headers.groupBy(*ORDER_KEY).applyInPandasWithState(
         _order_owner, ORDER_MOVE, ORDER_STATE, "append", GroupStateTimeout.NoTimeout
     )

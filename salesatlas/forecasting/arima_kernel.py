@@ -10,10 +10,11 @@ Method (non-seasonal, for yearly data):
   at 5% (Kwiatkowski et al., 1992);
 - each candidate ARMA(p, q) on the differenced series, with a mean (d = 0)
   or a drift (d = 1) where allowed, is fitted by exact Gaussian maximum
-  likelihood: a Kalman filter in Harvey's state-space form started from the
-  stationary covariance, with the variance concentrated out, and a
-  Nelder-Mead search over partial autocorrelations (Jones, 1980) so every
-  model is stationary and invertible;
+  likelihood (Durbin-Levinson prediction errors from the exact
+  autocovariances, variance concentrated out) with a Nelder-Mead search over
+  partial autocorrelations (Jones, 1980), so every model is stationary and
+  invertible; a Kalman filter in Harvey's state-space form, started from the
+  stationary covariance, gives the final state for forecasting;
 - the candidate with the lowest AICc wins, ties to fewer parameters;
 - forecasts run the state forward; standard errors use the psi weights of
   the integrated model (Box and Jenkins).
@@ -26,6 +27,8 @@ import math
 import numpy as np
 
 KPSS_CRITICAL_5PCT = 0.463
+# Series up to this length use the plain-Python likelihood; longer ones NumPy.
+LEVINSON_MAX_N = 40
 MAX_P = 2
 MAX_Q = 2
 
@@ -138,6 +141,80 @@ def dense_likelihood(x: np.ndarray, phi: np.ndarray, theta: np.ndarray):
     return 2.0 * float(np.log(np.diag(low)).sum()), float(z @ z)
 
 
+def _solve_small(a: list, b: list) -> list | None:
+    """Gaussian elimination with partial pivoting for a tiny dense system."""
+    n = len(b)
+    m = [row[:] + [b[i]] for i, row in enumerate(a)]
+    for c in range(n):
+        piv = max(range(c, n), key=lambda r: abs(m[r][c]))
+        if abs(m[piv][c]) < 1e-14:
+            return None
+        m[c], m[piv] = m[piv], m[c]
+        for r in range(c + 1, n):
+            f = m[r][c] / m[c][c]
+            if f:
+                for k in range(c, n + 1):
+                    m[r][k] -= f * m[c][k]
+    x = [0.0] * n
+    for r in range(n - 1, -1, -1):
+        x[r] = (m[r][n] - sum(m[r][k] * x[k] for k in range(r + 1, n))) / m[r][r]
+    return x
+
+
+def _autocovariances(ph: list, th: list, n: int) -> list | None:
+    """Pure-Python twin of ``arma_autocovariances`` for short series."""
+    p, q = len(ph), len(th)
+    th1 = [1.0] + th
+    psi = [1.0]
+    for j in range(1, q + 1):
+        psi.append(th1[j] + sum(ph[i - 1] * psi[j - i] for i in range(1, min(j, p) + 1)))
+    rhs = [sum(th1[j] * psi[j - k] for j in range(k, q + 1)) for k in range(max(p, q) + 1)]
+    if p:
+        a = [[1.0 if r == c else 0.0 for c in range(p + 1)] for r in range(p + 1)]
+        for k in range(p + 1):
+            for i in range(1, p + 1):
+                a[k][abs(k - i)] -= ph[i - 1]
+        gam = _solve_small(a, rhs[: p + 1])
+        if gam is None:
+            return None
+    else:
+        gam = [rhs[0]]
+    for k in range(len(gam), n):
+        g = sum(ph[i - 1] * gam[k - i] for i in range(1, p + 1))
+        if k <= q:
+            g += rhs[k]
+        gam.append(g)
+    return gam[:n]
+
+
+def levinson_likelihood(x: list, ph: list, th: list):
+    """(log det, quadratic form) by the Durbin-Levinson recursion, O(n^2).
+
+    Exact Gaussian likelihood pieces of a stationary ARMA with unit
+    innovation variance, from one-step prediction errors (Brockwell and
+    Davis, proposition 5.2.1); plain Python, fastest for yearly series.
+    """
+    n = len(x)
+    gam = _autocovariances(ph, th, n)
+    if gam is None or not gam[0] > 0:
+        return None
+    v = gam[0]
+    log_det = math.log(v)
+    quad = x[0] * x[0] / v
+    coef: list = []
+    for t in range(1, n):
+        k = (gam[t] - sum(coef[j] * gam[t - 1 - j] for j in range(t - 1))) / v
+        coef = [coef[j] - k * coef[t - 2 - j] for j in range(t - 1)] + [k]
+        v *= 1.0 - k * k
+        if not v > 1e-300:
+            return None
+        pred = sum(coef[j] * x[t - 1 - j] for j in range(t))
+        e = x[t] - pred
+        log_det += math.log(v)
+        quad += e * e / v
+    return log_det, quad
+
+
 def nelder_mead(fn, x0: np.ndarray, step: np.ndarray, max_evals: int = 0, tol: float = 1e-8) -> np.ndarray:
     """Minimize ``fn`` from ``x0`` with the Nelder-Mead simplex."""
     n = len(x0)
@@ -209,9 +286,14 @@ def _fit_one(w: np.ndarray, p: int, q: int, constant: bool):
         mu = z[p + q] if constant else 0.0
         return phi, theta, mu
 
+    w_list = [float(v) for v in w]
+
     def neg_ll(z):
         phi, theta, mu = unpack(z)
-        out = dense_likelihood(w - mu, phi, theta)
+        if m <= LEVINSON_MAX_N:
+            out = levinson_likelihood([v - mu for v in w_list], phi.tolist(), theta.tolist())
+        else:
+            out = dense_likelihood(w - mu, phi, theta)
         if out is None:
             return 1e100
         sum_log, ssq = out

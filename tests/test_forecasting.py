@@ -124,3 +124,13 @@ def test_search_is_no_worse_than_candidates_at_its_d():
             cand = arima_kernel.fit(ari, order=(p, d, q), constant=best["has_constant"])
             if cand["aicc"] is not None:
                 assert best["aicc"] <= cand["aicc"] + 1e-3 or (p, q) == (best["p"], best["q"])
+
+
+def test_levinson_likelihood_matches_kalman():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=11)
+    for phi, theta in [([0.5], []), ([], [0.4]), ([0.3, -0.2], [0.5]), ([0.9, -0.5], [0.7, 0.3]), ([], [])]:
+        fast = arima_kernel.levinson_likelihood(list(x), phi, theta)
+        kalman = arima_kernel.kalman(x, np.array(phi), np.array(theta))
+        assert fast[0] == pytest.approx(kalman[0], abs=1e-9)
+        assert fast[1] == pytest.approx(kalman[1], rel=1e-9)

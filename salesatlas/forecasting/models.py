@@ -162,3 +162,27 @@ def forecast(models: DataFrame, id_col: str, horizon: int = 5, level: float = 0.
 def registry_version() -> str:
     """A sortable version label for a newly published model."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+
+
+def backtest_one_step(series: DataFrame, id_col: str, value_col: str, holdout_year: int, level: float = 0.99,
+                      order=None, constant=None) -> DataFrame:
+    """Fit on the years before ``holdout_year`` and score the one-step forecast.
+
+    Series qualify when their training part ends the year before and the
+    holdout year has a value. One row per series: the actual value, the
+    forecast, the absolute error and whether the actual lies inside the
+    interval (bounds included).
+    """
+    hold = F.lit(f"{holdout_year:04d}-01-01").cast("date")
+    fitted = fit_models(series.where(F.col("year") < hold), id_col, value_col, order, constant)
+    fc = forecast(fitted.where(F.col("last_year") == holdout_year - 1), id_col, 1, level)
+    actual = series.where((F.col("year") == hold) & F.col(value_col).isNotNull()).select(
+        F.col(id_col).cast("string").alias("_id"), F.col(value_col).alias("actual")
+    )
+    joined = fc.join(actual, fc[id_col].eqNullSafe(actual["_id"]))
+    return joined.select(
+        id_col, "actual", F.col("forecast_value").alias("forecast"),
+        F.abs(F.col("actual") - F.col("forecast_value")).alias("abs_error"),
+        ((F.col("actual") >= F.col("prediction_interval_lower_bound"))
+         & (F.col("actual") <= F.col("prediction_interval_upper_bound"))).alias("inside"),
+    )

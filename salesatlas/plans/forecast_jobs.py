@@ -88,6 +88,22 @@ def backtest_sales_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return drift.backtest_one_step(filled, "prod_descr", "total_sales", END_YEAR, LEVEL)
 
 
+def backtest_sales_arima(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out accuracy of the automatic ARIMA sales model, beside the drift baseline.
+
+    Both models are fitted on the training years before the last one and
+    forecast that year; the table compares their errors per description.
+    """
+    run = Run(spark, source_dir)
+    filled = demand.fill_inner_years(_yearly_sales(run), "prod_descr", "total_sales")
+    arima = models.backtest_one_step(filled, "prod_descr", "total_sales", END_YEAR, LEVEL)
+    baseline = drift.backtest_one_step(filled, "prod_descr", "total_sales", END_YEAR, LEVEL).select(
+        F.col("prod_descr").alias("_id"), F.col("forecast").alias("drift_forecast"),
+        F.col("abs_error").alias("drift_abs_error"),
+    )
+    return arima.join(baseline, arima["prod_descr"].eqNullSafe(baseline["_id"]), "left").drop("_id")
+
+
 # ARIMA models.
 def _train(run: Run, name: str, refit: bool = False) -> DataFrame:
     """The stored model table ``name``, trained and stored when needed.

@@ -167,11 +167,14 @@ def current_lines_from_log(spark: SparkSession, log: str) -> DataFrame:
 
 def _apply_totals(table: VersionedTable, keys: list[str], measures: list[str], delta: DataFrame,
                   batch_id: int, keep: str) -> None:
-    """Add a batch's signed contributions to the newest totals, as version ``batch_id + 1``.
+    """Add a batch's signed contributions to the totals, as version ``batch_id + 1``.
 
-    Groups whose ``keep`` measure falls to zero disappear.
+    Micro-batch ids are consecutive and every batch writes a version, so the
+    totals before batch ``n`` are version ``n``; a replayed batch therefore
+    starts from the same totals and writes the same version again. Groups
+    whose ``keep`` measure falls to zero disappear.
     """
-    previous = table.latest(before=batch_id + 1)
+    previous = table.read(batch_id)
     summed = (
         previous.select(*keys, *measures).unionByName(delta.select(*keys, *measures))
         .groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])

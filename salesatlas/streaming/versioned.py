@@ -1,9 +1,10 @@
 """Small tables kept as numbered versions in a shared folder.
 
 Each version is a complete copy written to its own sub-folder
-``version=<n>``, so a version is never overwritten while it is read, a
+``version=<n>``, so a version is never overwritten while it is read, and a
 rewrite of the same version number gives the same content (idempotent
-retries), and readers take the newest version that finished writing.
+retries). A one-row marker names the newest finished version, so finding it
+never lists or scans older versions.
 """
 
 from __future__ import annotations
@@ -11,9 +12,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from salesatlas.sources.tables import read_marker, write_marker
 
 
 class VersionedTable:
@@ -22,30 +23,24 @@ class VersionedTable:
         self.root = root
         self.schema = schema
 
-    def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except AnalysisException:
-            return None
-
-    def latest_version(self, before: int | None = None) -> int | None:
-        df = self._all()
-        if df is None:
-            return None
-        if before is not None:
-            df = df.where(F.col("version") < before)
-        row = df.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+    def _marker(self) -> str:
+        return os.path.join(self.root, "_latest")
+
+    def latest_version(self) -> int | None:
+        text = read_marker(self.spark, self._marker())
+        return None if text is None else int(text)
 
     def read(self, version: int | None) -> DataFrame:
-        if version is None:
+        if not version:
             return self.spark.createDataFrame([], self.schema)
         path = os.path.join(self.root, f"version={version}")
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        return self.read(self.latest_version(before))
+    def latest(self) -> DataFrame:
+        return self.read(self.latest_version())
 
     def write(self, df: DataFrame, version: int) -> None:
+        """Write ``version`` in full, then mark it as the newest."""
         path = os.path.join(self.root, f"version={version}")
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
+        write_marker(self.spark, self._marker(), str(version))

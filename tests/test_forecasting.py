@@ -134,3 +134,16 @@ def test_levinson_likelihood_matches_kalman():
         kalman = arima_kernel.kalman(x, np.array(phi), np.array(theta))
         assert fast[0] == pytest.approx(kalman[0], abs=1e-9)
         assert fast[1] == pytest.approx(kalman[1], rel=1e-9)
+
+
+def test_arima_backtest_with_drift_order_equals_the_drift_backtest(spark):
+    rows = [("s", 2015 + i, v) for i, v in enumerate(SERIES + [170])] + [("t", 2015 + i, 3.0 * i) for i in range(7)] \
+        + [("old", 2015, 1.0), ("old", 2016, 2.0), ("old", 2021, 9.0)]
+    from salesatlas.operators.demand import fill_inner_years
+
+    filled = fill_inner_years(_panel(spark, rows), "sid", "total")
+    arima = models.backtest_one_step(filled, "sid", "total", 2021, order=(0, 1, 0), constant=True)
+    closed = drift.backtest_one_step(filled, "sid", "total", 2021)
+    a = {r.sid: (round(r.forecast, 6), round(r.abs_error, 6), r.inside) for r in arima.collect()}
+    b = {r.sid: (round(r.forecast, 6), round(r.abs_error, 6), r.inside) for r in closed.collect()}
+    assert a == b and set(a) == {"s", "t", "old"}

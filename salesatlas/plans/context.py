@@ -103,13 +103,18 @@ class Run:
         the fingerprint still matches.
         """
         path = self.path("models", "segments")
-        fingerprint = content_fingerprint(self.points, "k", SEGMENTS, segmentation.DEFAULT_SEEDS)
-        if read_marker(self.spark, path + "_fingerprint") == fingerprint:
-            return segmentation.load_model(self.spark, path)
-        model = segmentation.fit_segments(self.points, k=SEGMENTS)
-        segmentation.save_model(self.spark, model, path)
-        write_marker(self.spark, path + "_fingerprint", fingerprint)
-        return model
+        # Located points are customer-sized; keep them for the passes of the fit.
+        points = self.points.persist()
+        try:
+            fingerprint = content_fingerprint(points, "k", SEGMENTS, segmentation.DEFAULT_SEEDS)
+            if read_marker(self.spark, path + "_fingerprint") == fingerprint:
+                return segmentation.load_model(self.spark, path)
+            model = segmentation.fit_segments(points, k=SEGMENTS)
+            segmentation.save_model(self.spark, model, path)
+            write_marker(self.spark, path + "_fingerprint", fingerprint)
+            return model
+        finally:
+            points.unpersist()
 
     @cached_property
     def segments(self) -> DataFrame:

@@ -117,13 +117,19 @@ def _train(run: Run, name: str, refit: bool = False) -> DataFrame:
         series, id_col, value_col = _yearly_sales(run), "prod_descr", "total_sales"
     else:
         series, id_col, value_col = _yearly_materials(run), "mat_id", "total_materials_required"
-    fingerprint = content_fingerprint(series, name, "auto")
-    marker = run.path("tables", f"model_{name}_fingerprint")
-    if not refit and read_marker(run.spark, marker) == fingerprint:
-        return run.spark.read.parquet(run.path("tables", f"model_{name}"))
-    stored = run.publish(f"model_{name}", models.fit_models(series, id_col, value_col))
-    write_marker(run.spark, marker, fingerprint)
-    return stored
+    # The yearly series are tiny (one row per series and year) but expensive
+    # to derive; keep them for the fingerprint and the fit.
+    series = series.persist()
+    try:
+        fingerprint = content_fingerprint(series, name, "auto")
+        marker = run.path("tables", f"model_{name}_fingerprint")
+        if not refit and read_marker(run.spark, marker) == fingerprint:
+            return run.spark.read.parquet(run.path("tables", f"model_{name}"))
+        stored = run.publish(f"model_{name}", models.fit_models(series, id_col, value_col))
+        write_marker(run.spark, marker, fingerprint)
+        return stored
+    finally:
+        series.unpersist()
 
 
 def publish_model(run: Run, name: str, model_table: DataFrame, version: str | None = None) -> str:

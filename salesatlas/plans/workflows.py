@@ -13,7 +13,7 @@ import datetime as dt
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,8 +62,10 @@ def _step(spark: SparkSession, ledger: Ledger, root: str, name: str, build: Call
         return spark.read.parquet(path)
     if stop_before == name:
         raise InterruptedError(f"stopped before {name}")
-    stored = replace_table(build(), path)
-    ledger.record(name, stored.count())
+    # The row count is observed while the table is written: no second pass.
+    rows = Observation(f"rows_{name}")
+    stored = replace_table(build().observe(rows, F.count(F.lit(1)).alias("n")), path)
+    ledger.record(name, int(rows.get["n"]))
     return stored
 
 
@@ -172,8 +174,9 @@ def forecasting_run(spark: SparkSession, source_dir: str, countries=COUNTRIES, s
         path = os.path.join(root, "models", name)
         if name in ledger.done:
             return spark.read.parquet(path)
-        stored = replace_table(build(), path)
-        ledger.record(name, stored.count())
+        rows = Observation(f"rows_{name}")
+        stored = replace_table(build().observe(rows, F.count(F.lit(1)).alias("n")), path)
+        ledger.record(name, int(rows.get["n"]))
         return stored
 
     sales_model = model("sales_model", lambda: models.fit_models(

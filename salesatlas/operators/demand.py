@@ -22,17 +22,18 @@ def sales_facts(customers: DataFrame, current_orders: DataFrame, current_items:
     """Order lines of customers in ``countries`` (exact codes) with descriptions.
 
     Inner joins throughout, so lines of unknown orders or products drop out;
-    nothing is de-duplicated beyond the change-log merge. Lines and headers
-    share the ``order_number`` partitioning of the merge and are joined
-    first; customers and products are dimensions joined afterwards.
+    nothing is de-duplicated beyond the change-log merge. The country filter
+    meets the order headers first, so the much larger line table is never
+    shuffled on ``customer_id`` (where one customer may own a large share of
+    all orders); lines then join the chosen headers on ``order_number``, the
+    partitioning both already have from the merge, and the product dimension
+    last.
     """
     chosen = customers.where(F.col("country").isin(list(countries))).select("customer_id", "country")
-    lines = current_items.select("order_number", "product_id", "sales_quantity").join(
-        current_orders.select("order_number", "customer_id", "order_date"), "order_number"
-    )
+    orders = current_orders.select("order_number", "customer_id", "order_date").join(chosen, "customer_id")
+    lines = current_items.select("order_number", "product_id", "sales_quantity").join(orders, "order_number")
     return (
-        lines.join(chosen, "customer_id")
-        .join(products.select("product_id", "prod_descr"), "product_id")
+        lines.join(products.select("product_id", "prod_descr"), "product_id")
         .select("customer_id", "country", "order_number", "order_date", "product_id", "sales_quantity",
                 "prod_descr")
     )

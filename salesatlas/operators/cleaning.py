@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesatlas.functions.amounts import amount_value, exact_amount, is_dirty, is_numeric, two_decimals
@@ -18,6 +18,15 @@ CITY_REPAIRS = {
 }
 
 
+def update_where(df: DataFrame, column: str, value: Column, condition: Column) -> DataFrame:
+    """``UPDATE ... SET column = value WHERE condition`` as a new DataFrame.
+
+    Rows whose condition is false or NULL keep their value; the row count
+    never changes.
+    """
+    return df.withColumn(column, F.when(condition, value).otherwise(F.col(column)))
+
+
 def repair_city_names(customers: DataFrame, repairs: dict[str, str] | None = None) -> DataFrame:
     """Whole-value, case-sensitive replacement of city names from a map.
 
@@ -75,11 +84,7 @@ def clean_material_amounts(bom: DataFrame, replacement: str | None = None) -> Da
     ('2,5', 'abc', 'n/a') pass unchanged.
     """
     text = exact_mean_text(bom) if replacement is None else replacement
-    amount = F.col("amount_required")
-    return bom.withColumn(
-        "amount_required",
-        F.when(is_dirty(amount), F.lit(text).cast("string")).otherwise(amount),
-    )
+    return update_where(bom, "amount_required", F.lit(text).cast("string"), is_dirty(F.col("amount_required")))
 
 
 def unparseable_amounts(cleaned_bom: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ Places are matched exactly; no fuzzy matching or Unicode normalization.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesatlas.functions.places import place_city, place_country, place_text
@@ -63,21 +63,32 @@ def customer_places(customers: DataFrame) -> DataFrame:
     )
 
 
-def geocode_places(customers: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Coordinates of every customer place from the gazetteer's best candidate.
+def places_from_list(spark: SparkSession, places: list[str]) -> DataFrame:
+    """A table of 'City, CC' place texts given as a list."""
+    return spark.createDataFrame([(p,) for p in places], "place string")
+
 
-    Places are split back into city and country as a geocoder would read
-    them and matched exactly; unmatched places are dropped. Namesake cities
-    in two countries give two rows.
+def geocode(places: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Coordinates of each 'City, CC' place from the gazetteer's best candidate.
+
+    Each place is split into city and country as a geocoder would read it and
+    matched exactly; unmatched places (and places without a comma) are
+    dropped. City and country come from the place text.
     """
-    places = customer_places(customers).select(
-        place_city(F.col("place")).alias("city"), place_country(F.col("place")).alias("country")
-    )
-    return places.join(best_gazetteer_match(gazetteer), ["city", "country"], "inner").select(
+    split = places.select(place_city(F.col("place")).alias("city"), place_country(F.col("place")).alias("country"))
+    return split.join(best_gazetteer_match(gazetteer), ["city", "country"], "inner").select(
         "city", "country", "latitude", "longitude"
     )
 
 
+def geocode_places(customers: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Coordinates of every customer place from the gazetteer's best candidate.
+
+    Namesake cities in two countries give two rows.
+    """
+    return geocode(customer_places(customers), gazetteer)
+
+
 def enrich_customers(customers: DataFrame, coordinates: DataFrame, texts: DataFrame,
                      on: tuple[str, ...] = ("city",)) -> DataFrame:
     """Customers with coordinates (left join on city) and descriptions (left join).

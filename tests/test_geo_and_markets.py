@@ -93,3 +93,12 @@ def test_top_n_is_exact_with_many_buckets(spark):
     want_a = sorted([r for r in rows if r[0] == "A"], key=lambda r: (-r[2], r[1]))[:10]
     assert [(r.k, r.rank) for r in got if r.g == "A"] == [(r[1], i + 1) for i, r in enumerate(want_a)]
     assert [(r.k, r.rank) for r in got if r.g == "B"] == [(1, 1)]
+
+
+def test_geocode_a_list_of_places(spark):
+    gaz = spark.createDataFrame([("Frankfurt", "DE", 50.1, 8.7, 1), ("Frankfurt", "DE", 52.3, 14.6, 2),
+                                 ("Berlin", "DE", 52.5, 13.4, 1)], GAZETTEER)
+    places = geo.places_from_list(spark, ["Frankfurt, DE", "Berlin", "Nowhere, XX", "Frankfurt,  DE"])
+    got = sorted((r.city, r.country, r.latitude) for r in geo.geocode(places, gaz).collect())
+    # The country token is trimmed; 'Berlin' has no comma and no country.
+    assert got == [("Frankfurt", "DE", 50.1), ("Frankfurt", "DE", 50.1)]

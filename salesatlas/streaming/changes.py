@@ -25,6 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salesatlas.operators.changelog import LINE_KEY, ORDER_KEY, newest_version
 from salesatlas.sources.schemas import ORDER_ITEMS, SALES_ORDERS
+from salesatlas.sources.tables import replace_table
 from salesatlas.streaming.versioned import VersionedTable
 
 
@@ -208,6 +209,9 @@ def stream_yearly_sales(spark: SparkSession, source_dir: str, root: str, orders:
                & (F.col("order_date") < F.lit(f"{end_year + 1:04d}-01-01").cast("date")))
         .select("order_number", F.trunc("order_date", "year").alias("year"))
     )
+    # The fixed inputs are materialized once per run, so micro-batches read
+    # a stored table instead of merging the header change log again.
+    dims = replace_table(dims, os.path.join(root, "fixed_orders"))
     prods = products.select("product_id", "prod_descr")
 
     def sink(df: DataFrame, batch_id: int) -> None:
@@ -242,6 +246,7 @@ def stream_revenue_per_region(spark: SparkSession, source_dir: str, root: str, o
     owners = orders.where(F.col("customer_id").isNotNull()).select("order_number", "customer_id").join(
         segments.select("customer_id", F.col("cluster_name").alias("region")), "customer_id"
     )
+    owners = replace_table(owners, os.path.join(root, "fixed_owners"))
 
     def sink(df: DataFrame, batch_id: int) -> None:
         delta = (

@@ -46,13 +46,19 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path).select(*df.columns)
 
 
+# NULL is written as \N, so empty text and NULL survive a round trip apart.
+CSV_NULL = "\\N"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Export with a header row; executors write the part files."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+    """Read an export of ``write_csv`` with its declared schema; bad rows fail."""
+    return (spark.read.schema(schema).option("header", True).option("nullValue", CSV_NULL)
+            .option("mode", "FAILFAST").csv(path))
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:

@@ -29,10 +29,6 @@ from salesatlas.functions.dates import year_start_timestamp
 # task, whatever working directory the Python workers start in.
 cloudpickle.register_pickle_by_value(arima_kernel)
 
-EVALUATION_COLUMNS = ["non_seasonal_p", "non_seasonal_d", "non_seasonal_q", "has_drift",
-                      "log_likelihood", "AIC", "variance", "status"]
-
-
 def model_schema(id_col: str) -> T.StructType:
     return T.StructType([
         T.StructField(id_col, T.StringType()),

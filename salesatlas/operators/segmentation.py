@@ -15,6 +15,7 @@ expressions, so scoring needs no Python on the executors.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -129,22 +130,31 @@ def _training_partitions(spark: SparkSession, n_locations: int) -> int:
 
 
 def _fit_kmeans(locations: DataFrame, k: int, seeds, n_locations: int) -> tuple[float, list]:
-    """Lowest-cost weighted k-means over several seeds: (cost, centres in z-space)."""
+    """Lowest-cost weighted k-means over several seeds: (cost, centres in z-space).
+
+    The fits are independent Spark jobs over the same cached training set,
+    submitted from driver threads so they share the executors; the lowest
+    cost wins, ties to the first seed.
+    """
     parts = _training_partitions(locations.sparkSession, n_locations)
     features = (VectorAssembler(inputCols=["z_lat", "z_lon"], outputCol="features")
                 .transform(locations).repartition(parts).persist())
-    best = None
+
+    def fit(seed):
+        model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=100, tol=1e-7,
+                       initMode="k-means||").fit(features)
+        return model.summary.trainingCost, [tuple(map(float, c)) for c in model.clusterCenters()]
+
     try:
-        for seed in seeds:
-            model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=100, tol=1e-7,
-                           initMode="k-means||").fit(features)
-            cost = model.summary.trainingCost
-            if best is not None and abs(cost - best[0]) <= 1e-9 * max(1.0, abs(best[0])):
-                break  # a second initialization reached the same lowest cost
-            if best is None or cost < best[0]:
-                best = (cost, [tuple(map(float, c)) for c in model.clusterCenters()])
+        features.count()
+        with ThreadPoolExecutor(max_workers=max(1, len(seeds))) as pool:
+            results = list(pool.map(fit, seeds))
     finally:
         features.unpersist()
+    best = results[0]
+    for cost, centres in results[1:]:
+        if cost < best[0] - 1e-9 * max(1.0, abs(best[0])):
+            best = (cost, centres)
     return best
 
 
@@ -247,11 +257,13 @@ def segmentation_cost_by_k(spark: SparkSession, points: DataFrame, ks=range(2, 9
     locations = _weighted_locations(points, stats).persist()
     try:
         n_locations = locations.count()
-        rows = []
-        for k in ks:
+
+        def cost_for(k):
             kk = min(k, n_locations)
-            cost = 0.0 if kk == n_locations else _fit_kmeans(locations, kk, seeds, n_locations)[0]
-            rows.append((int(k), float(cost)))
+            return int(k), float(0.0 if kk == n_locations else _fit_kmeans(locations, kk, seeds, n_locations)[0])
+
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            rows = list(pool.map(cost_for, list(ks)))
     finally:
         locations.unpersist()
     return spark.createDataFrame(rows, "k int, total_cost double")

@@ -146,7 +146,8 @@ material_facts AS (
 
 _YEARLY_SALES = """
 yearly_sales AS (
-    SELECT CAST(date_trunc('year', order_date) AS DATE) AS year, sum(sales_quantity) AS total_sales, prod_descr
+    SELECT CAST(date_trunc('year', order_date) AS DATE) AS year, CAST(sum(sales_quantity) AS BIGINT) AS total_sales,
+           prod_descr
     FROM sales_facts
     WHERE order_date >= DATE '2015-01-01' AND order_date < DATE '2024-01-01'
     GROUP BY 1, 3
@@ -163,11 +164,12 @@ yearly_materials AS (
 
 
 def _gap_filled(name: str, source: str, id_col: str, value_col: str) -> str:
+    value_type = "BIGINT" if value_col == "total_sales" else "DOUBLE"
     return f"""
 {name} AS (
     SELECT year, {value_col}, {id_col} FROM {source}
     UNION ALL
-    SELECT make_date(CAST(y AS INTEGER), 1, 1) AS year, 0 AS {value_col}, {id_col}
+    SELECT make_date(CAST(y AS INTEGER), 1, 1) AS year, CAST(0 AS {value_type}) AS {value_col}, {id_col}
     FROM (SELECT {id_col}, unnest(range(year(min(year)), year(max(year)) + 1)) AS y
           FROM {source} GROUP BY {id_col}) span
     WHERE NOT EXISTS (SELECT 1 FROM {source} s

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Reference points that give markets their names: (name, latitude, longitude).
+# Anchor points that give markets their names: (name, latitude, longitude).
 ANCHORS = [
     ("Europe", 50.0, 10.0),
     ("North America", 40.0, -100.0),

@@ -48,6 +48,7 @@ def test_enrichment_keeps_unmatched_and_repeats_namesakes(spark):
 
 
 def test_stored_replies_tolerate_bad_json(spark):
+    # Made-up geocoding replies, some deliberately broken, for the test.
     good = '[{"geometry": {"location": {"lat": 51.9, "lng": 10.4}}}, {"geometry": {"location": {"lat": 1, "lng": 2}}}]'
     replies = spark.createDataFrame([
         ("Rabenstedt, DE", good, TS), ("Tarvoss, US", "[]", TS), ("Göttrup ,DE", '{"status": "OVER', TS),

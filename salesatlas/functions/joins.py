@@ -1,0 +1,21 @@
+"""Size-checked broadcast of dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) shipped whole to every task. The dimensions
+# joined this way are narrow (two to four columns), so this bounds a
+# broadcast to some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``dim`` only when it provably holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A larger dimension is
+    left to a shuffled join, where adaptive execution splits partitions of
+    hot keys (one product or customer may carry a large share of the facts).
+    """
+    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim

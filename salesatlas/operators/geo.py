@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesatlas.functions.joins import bounded_broadcast
 from salesatlas.functions.places import place_city, place_country, place_text
 
 # Shape of a stored geocoding reply: candidates, best first.
@@ -97,7 +98,7 @@ def enrich_customers(customers: DataFrame, coordinates: DataFrame, texts: DataFr
     country with coordinates; pass ``on=("city", "country")`` to avoid that.
     Customer columns, country included, come from the customer row.
     """
-    coords = coordinates.select(*on, "latitude", "longitude")
+    coords = bounded_broadcast(coordinates.select(*on, "latitude", "longitude"))
     cond = [customers[c] == coords[c] for c in on]
     located = customers.join(coords, cond, "left").select(
         customers["customer_id"], customers["city"], customers["sales_org"], customers["country"],

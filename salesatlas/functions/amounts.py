@@ -36,5 +36,8 @@ def is_dirty(text: Column) -> Column:
 
 
 def two_decimals(value: Column) -> Column:
-    """Round half-up to two places and print exactly two decimals ('5.50')."""
-    return F.round(value.cast(EXACT_AMOUNT), 2).cast("decimal(38,2)").cast("string")
+    """Round half-up to two places and print exactly two decimals ('5.50').
+
+    ``value`` should be exact (a decimal); rounding happens once, on it.
+    """
+    return F.round(value, 2).cast("decimal(38,2)").cast("string")

@@ -98,10 +98,17 @@ def coordinate_stats(points: DataFrame) -> tuple[float, float, float, float]:
 def standardize_coordinates(points: DataFrame, stats: tuple[float, float, float, float] | None = None) -> DataFrame:
     """Points with z-scores of latitude and longitude (degrees as plain numbers)."""
     mean_lat, sd_lat, mean_lon, sd_lon = coordinate_stats(points) if stats is None else stats
+
+    def z(col: str, mean: float, sd: float) -> Column:
+        # A coordinate without spread (or a single point) has no z-score: NULL.
+        if not (math.isfinite(sd) and sd > 0):
+            return F.lit(None).cast("double")
+        return (F.col(col) - F.lit(mean)) / F.lit(sd)
+
     return points.select(
         "customer_id", "latitude", "longitude",
-        ((F.col("latitude") - F.lit(mean_lat)) / F.lit(sd_lat)).alias("z_latitude"),
-        ((F.col("longitude") - F.lit(mean_lon)) / F.lit(sd_lon)).alias("z_longitude"),
+        z("latitude", mean_lat, sd_lat).alias("z_latitude"),
+        z("longitude", mean_lon, sd_lon).alias("z_longitude"),
     )
 
 

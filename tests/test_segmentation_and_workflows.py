@@ -89,3 +89,11 @@ def test_forecasting_run_replaces_only_its_run(spark, small_dir, scratch):
     assert counts["sales_forecast_period"] == 5 * counts["sales_evaluation"]
     with pytest.raises(ValueError):
         workflows.forecasting_run(spark, small_dir, run_id="c", out_dir=out, end_year=2023, forecast_year=2023)
+
+
+def test_z_scores_without_spread_are_null(spark):
+    one = spark.createDataFrame([(1, 50.0, 10.0)], "customer_id bigint, latitude double, longitude double")
+    same = spark.createDataFrame([(1, 50.0, 10.0), (2, 50.0, 11.0)], "customer_id bigint, latitude double, longitude double")
+    assert [(r.z_latitude, r.z_longitude) for r in segmentation.standardize_coordinates(one).collect()] == [(None, None)]
+    got = sorted((r.z_latitude, r.z_longitude) for r in segmentation.standardize_coordinates(same).collect())
+    assert [g[0] for g in got] == [None, None] and [round(g[1], 6) for g in got] == [-0.707107, 0.707107]

@@ -134,7 +134,8 @@ def stream_current_order_items(spark: SparkSession, source_dir: str, root: str,
     A streaming aggregation keeps the newest version per line in Spark's
     state store (no Python); in update mode each micro-batch emits only the
     lines it changed, which are written to a log partition named by the
-    batch id. The current table is the newest version per line of that log.
+    batch id. After the run the log is compacted, newest version per line,
+    into the current-lines table.
     """
     log = os.path.join(root, "log")
     items = read_change_stream(spark, source_dir, "order_items", ORDER_ITEMS, max_files_per_trigger)
@@ -149,7 +150,8 @@ def stream_current_order_items(spark: SparkSession, source_dir: str, root: str,
         df.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
 
     _run(newest.writeStream.outputMode("update").foreachBatch(sink), os.path.join(root, "checkpoint"))
-    return current_lines_from_log(spark, log)
+    # Compact the log into the current-lines table after the run.
+    return replace_table(current_lines_from_log(spark, log), os.path.join(root, "current_lines"))
 
 
 def current_lines_from_log(spark: SparkSession, log: str) -> DataFrame:

@@ -22,7 +22,7 @@ from salesatlas.operators import changelog, cleaning, demand, geo, markets, segm
 from salesatlas.plans.context import COUNTRIES, END_YEAR, FORECAST_YEAR, LEVEL, PERIOD, SEGMENTS, START_YEAR
 from salesatlas.sources.extracts import read_extract
 from salesatlas.sources.schemas import COORDINATES
-from salesatlas.sources.tables import read_csv, replace_table, workspace, write_csv
+from salesatlas.sources.tables import path_exists, read_csv, replace_table, workspace, write_csv
 
 PROGRESS_SCHEMA = T.StructType([
     T.StructField("output_name", T.StringType()),
@@ -38,12 +38,9 @@ class Ledger:
         self.spark = spark
         self.path = os.path.join(root, "_progress")
         self.done: dict[str, int] = {}
-        if resume:
-            try:
-                for r in spark.read.schema(PROGRESS_SCHEMA).parquet(self.path).collect():
-                    self.done[r.output_name] = r.row_count
-            except Exception:
-                self.done = {}
+        if resume and path_exists(spark, self.path):
+            for r in spark.read.schema(PROGRESS_SCHEMA).parquet(self.path).collect():
+                self.done[r.output_name] = r.row_count
         self.attempt = dt.datetime.now(dt.timezone.utc).isoformat()
 
     def record(self, name: str, rows: int) -> None:

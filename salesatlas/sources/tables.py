@@ -66,9 +66,15 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").parquet(path)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path))
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
-    try:
-        row = spark.read.schema("value string").parquet(path).first()
-    except Exception:
+    if not path_exists(spark, path):
         return None
+    row = spark.read.schema("value string").parquet(path).first()
     return None if row is None else row["value"]

@@ -25,7 +25,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salesatlas.operators.changelog import LINE_KEY, ORDER_KEY, newest_version
 from salesatlas.sources.schemas import ORDER_ITEMS, SALES_ORDERS
-from salesatlas.sources.tables import replace_table
+from salesatlas.sources.tables import path_exists, replace_table
 from salesatlas.streaming.versioned import VersionedTable
 
 
@@ -156,9 +156,9 @@ def stream_current_order_items(spark: SparkSession, source_dir: str, root: str,
 
 def current_lines_from_log(spark: SparkSession, log: str) -> DataFrame:
     schema = T.StructType([f for f in LINE_VERSION.fields if f.name != "sign"])
-    try:
+    if path_exists(spark, log):
         versions = spark.read.schema(schema).parquet(log)
-    except Exception:
+    else:
         versions = spark.createDataFrame([], schema)
     return newest_version(versions, LINE_KEY, partition_on=["order_number"]).select(
         "order_number", "item_number", "product_id", "sales_quantity",

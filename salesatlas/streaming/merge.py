@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from salesatlas.functions.dates import utc_date
 from salesatlas.operators.changelog import upsert_newer
+from salesatlas.sources.tables import path_exists
 from salesatlas.streaming.versioned import VersionedTable
 
 LEDGER_SCHEMA = T.StructType([
@@ -33,10 +34,9 @@ LEDGER_SCHEMA = T.StructType([
 
 def _ledger(spark: SparkSession, root: str) -> DataFrame | None:
     path = os.path.join(root, "_ledger")
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return None
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
 def applied_state(spark: SparkSession, root: str):

@@ -88,6 +88,16 @@ def backtest_sales_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     return drift.backtest_one_step(filled, "prod_descr", "total_sales", END_YEAR, LEVEL)
 
 
+def _backtest_both(filled: DataFrame, id_col: str, value_col: str) -> DataFrame:
+    """ARIMA and drift one-step backtests of the last training year, side by side."""
+    arima = models.backtest_one_step(filled, id_col, value_col, END_YEAR, LEVEL)
+    baseline = drift.backtest_one_step(filled, id_col, value_col, END_YEAR, LEVEL).select(
+        F.col(id_col).cast("string").alias("_id"), F.col("forecast").alias("drift_forecast"),
+        F.col("abs_error").alias("drift_abs_error"),
+    )
+    return arima.join(baseline, arima[id_col].eqNullSafe(baseline["_id"]), "left").drop("_id")
+
+
 def backtest_sales_arima(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out accuracy of the automatic ARIMA sales model, beside the drift baseline.
 
@@ -95,13 +105,15 @@ def backtest_sales_arima(spark: SparkSession, source_dir: str) -> DataFrame:
     forecast that year; the table compares their errors per description.
     """
     run = Run(spark, source_dir)
-    filled = demand.fill_inner_years(_yearly_sales(run), "prod_descr", "total_sales")
-    arima = models.backtest_one_step(filled, "prod_descr", "total_sales", END_YEAR, LEVEL)
-    baseline = drift.backtest_one_step(filled, "prod_descr", "total_sales", END_YEAR, LEVEL).select(
-        F.col("prod_descr").alias("_id"), F.col("forecast").alias("drift_forecast"),
-        F.col("abs_error").alias("drift_abs_error"),
-    )
-    return arima.join(baseline, arima["prod_descr"].eqNullSafe(baseline["_id"]), "left").drop("_id")
+    return _backtest_both(demand.fill_inner_years(_yearly_sales(run), "prod_descr", "total_sales"),
+                          "prod_descr", "total_sales")
+
+
+def backtest_materials_arima(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out accuracy of the automatic ARIMA material model, beside the drift baseline."""
+    run = Run(spark, source_dir)
+    filled = demand.fill_inner_years(_yearly_materials(run), "mat_id", "total_materials_required")
+    return _backtest_both(filled, "mat_id", "total_materials_required")
 
 
 # ARIMA models.

@@ -95,20 +95,19 @@ def series_profile(yearly: DataFrame, id_col: str) -> DataFrame:
 def fill_inner_years(yearly: DataFrame, id_col: str, value_col: str) -> DataFrame:
     """Add a zero row for every missing year between a series' first and last.
 
-    Each series spans a handful of years, so the per-series year sequence is
-    small; nothing is added before the first or after the last year, and an
-    existing NULL value stays NULL.
+    One pass: each series (one row per year, so at most a few dozen rows)
+    is gathered into a year-to-value map, and its full year range is laid
+    out from that map. Nothing is added before the first or after the last
+    year, and an existing NULL value stays NULL.
     """
-    span = yearly.groupBy(id_col).agg(F.min("year").alias("_first"), F.max("year").alias("_last"))
-    every_year = span.select(
-        id_col, F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 YEAR"))).alias("year")
-    )
     value_type = yearly.schema[value_col].dataType
-    present = yearly.select(F.col(id_col).alias("_id"), F.col("year").alias("_year"))
-    # NULL is a series id of its own, so ids are compared null-safely.
-    same = every_year[id_col].eqNullSafe(present["_id"]) & (every_year["year"] == present["_year"])
-    filled = every_year.join(present, same, "left_anti").select(
-        "year", F.lit(0).cast(value_type).alias(value_col), id_col
+    per_series = yearly.groupBy(id_col).agg(
+        F.map_from_entries(F.collect_list(F.struct("year", value_col))).alias("_values"),
+        F.min("year").alias("_first"), F.max("year").alias("_last"),
     )
-    return yearly.select("year", value_col, id_col).unionByName(filled)
-
+    laid_out = per_series.select(
+        id_col, "_values", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 YEAR"))).alias("year")
+    )
+    value = F.when(F.map_contains_key("_values", F.col("year")), F.element_at("_values", F.col("year"))).otherwise(
+        F.lit(0).cast(value_type))
+    return laid_out.select("year", value.cast(value_type).alias(value_col), id_col)

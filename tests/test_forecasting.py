@@ -147,3 +147,17 @@ def test_arima_backtest_with_drift_order_equals_the_drift_backtest(spark):
     a = {r.sid: (round(r.forecast, 6), round(r.abs_error, 6), r.inside) for r in arima.collect()}
     b = {r.sid: (round(r.forecast, 6), round(r.abs_error, 6), r.inside) for r in closed.collect()}
     assert a == b and set(a) == {"s", "t", "old"}
+
+
+def test_target_year_forecast_is_a_slice_of_the_period_forecast(spark):
+    rng = np.random.default_rng(11)
+    rows = [(f"s{k}", 2015 + i, float(v)) for k in range(3) for i, v in
+            enumerate(np.cumsum(rng.normal(5, 3, size=9 - k)) + 50)]
+    fitted = models.fit_models(_panel(spark, rows), "sid", "total")
+    period = models.forecast(fitted, "sid", 5, 0.99)
+    target = drift.forecast_for_year(models.forecast(fitted, "sid", drift.horizon_for_year(2023, 2026), 0.99),
+                                     2023, 2026)
+    sliced = period.where("year(forecast_timestamp) = 2026")
+    assert sorted(map(tuple, target.collect())) == sorted(map(tuple, sliced.collect()))
+    # Series ending in 2023 and 2022 reach 2026 within the horizon; one ending in 2021 does not.
+    assert sorted(r.sid for r in target.collect()) == ["s0", "s1"]

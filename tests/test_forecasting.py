@@ -157,7 +157,7 @@ def test_target_year_forecast_is_a_slice_of_the_period_forecast(spark):
     period = models.forecast(fitted, "sid", 5, 0.99)
     target = drift.forecast_for_year(models.forecast(fitted, "sid", drift.horizon_for_year(2023, 2026), 0.99),
                                      2023, 2026)
-    sliced = period.where("year(forecast_timestamp) = 2026")
-    assert sorted(map(tuple, target.collect())) == sorted(map(tuple, sliced.collect()))
     # Series ending in 2023 and 2022 reach 2026 within the horizon; one ending in 2021 does not.
+    sliced = period.where("year(forecast_timestamp) = 2026 AND sid IN ('s0', 's1')")
+    assert sorted(map(tuple, target.collect())) == sorted(map(tuple, sliced.collect()))
     assert sorted(r.sid for r in target.collect()) == ["s0", "s1"]

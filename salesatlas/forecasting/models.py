@@ -29,6 +29,9 @@ from salesatlas.functions.dates import year_start_timestamp
 # task, whatever working directory the Python workers start in.
 cloudpickle.register_pickle_by_value(arima_kernel)
 
+# Layout of the model table; stored models of another layout are refitted.
+MODEL_LAYOUT = "arima-table-v1"
+
 def model_schema(id_col: str) -> T.StructType:
     return T.StructType([
         T.StructField(id_col, T.StringType()),

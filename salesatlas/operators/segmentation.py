@@ -34,6 +34,9 @@ ANCHORS = [
 
 DEFAULT_SEEDS = (0, 1, 2, 3, 4)
 
+# Layout of the stored segment model; a model of another layout is refitted.
+MODEL_LAYOUT = "segments-v1"
+
 
 @dataclass(frozen=True)
 class SegmentModel:

@@ -133,7 +133,7 @@ def _train(run: Run, name: str, refit: bool = False) -> DataFrame:
     # to derive; keep them for the fingerprint and the fit.
     series = series.persist()
     try:
-        fingerprint = content_fingerprint(series, name, "auto")
+        fingerprint = content_fingerprint(series, name, "auto", models.MODEL_LAYOUT)
         marker = run.path("tables", f"model_{name}_fingerprint")
         if not refit and read_marker(run.spark, marker) == fingerprint:
             return run.spark.read.parquet(run.path("tables", f"model_{name}"))

@@ -12,18 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from salesatlas.plans.context import COUNTRIES, END_YEAR, START_YEAR, Run
 from salesatlas.streaming import changes
 
+# Part of every stream's folder name: a new layout of the stream state starts
+# from a fresh checkpoint instead of failing on an old one.
+STATE_LAYOUT = "state-v2"
+
 
 def stream_current_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current order lines maintained from the order-line change stream."""
     run = Run(spark, source_dir)
-    return changes.stream_current_order_items(spark, source_dir, run.path("streams", "current_order_items"))
+    return changes.stream_current_order_items(spark, source_dir, run.path("streams", STATE_LAYOUT, "current_order_items"))
 
 
 def stream_yearly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly sales per description kept current from the order-line stream."""
     run = Run(spark, source_dir)
     return changes.stream_yearly_sales(
-        spark, source_dir, run.path("streams", "yearly_sales"), run.current_orders,
+        spark, source_dir, run.path("streams", STATE_LAYOUT, "yearly_sales"), run.current_orders,
         run.extract("customer_attr"), run.extract("product_text"), COUNTRIES, START_YEAR, END_YEAR,
     )
 
@@ -32,7 +36,7 @@ def stream_revenue_per_region(spark: SparkSession, source_dir: str) -> DataFrame
     """Market revenue kept current from the order-line stream."""
     run = Run(spark, source_dir)
     return changes.stream_revenue_per_region(
-        spark, source_dir, run.path("streams", "revenue_per_region"), run.current_orders, run.segments
+        spark, source_dir, run.path("streams", STATE_LAYOUT, "revenue_per_region"), run.current_orders, run.segments
     )
 
 
@@ -40,5 +44,5 @@ def stream_customers_per_region(spark: SparkSession, source_dir: str) -> DataFra
     """Ordering customers per market kept current from the order-header stream."""
     run = Run(spark, source_dir)
     return changes.stream_customers_per_region(
-        spark, source_dir, run.path("streams", "customers_per_region"), run.segments
+        spark, source_dir, run.path("streams", STATE_LAYOUT, "customers_per_region"), run.segments
     )

@@ -7,15 +7,58 @@ from pyspark.sql import functions as F
 
 # Largest dimension (in rows) shipped whole to every task. The dimensions
 # joined this way are narrow (two to four columns), so this bounds a
-# broadcast to some tens of megabytes.
+# broadcast to some tens of megabytes. A session can lower or raise it with
+# the setting below.
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS_CONF = "salesatlas.maxBroadcastRows"
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_limit(dim: DataFrame, max_rows: int | None = None) -> int:
+    if max_rows is not None:
+        return max_rows
+    return int(dim.sparkSession.conf.get(MAX_BROADCAST_ROWS_CONF, str(MAX_BROADCAST_ROWS)))
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``dim`` provably holds at most the limit; reads at most limit + 1 rows."""
+    limit = broadcast_limit(dim, max_rows)
+    return dim.limit(limit + 1).count() <= limit
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Broadcast ``dim`` only when it provably holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows. A larger dimension is
-    left to a shuffled join, where adaptive execution splits partitions of
-    hot keys (one product or customer may carry a large share of the facts).
+    A larger dimension is left to a shuffled join.
+    """
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+
+
+# A key holding at least this share of the fact rows is treated as hot.
+HOT_KEY_SHARE = 0.001
+
+
+def join_dimension(facts: DataFrame, dim: DataFrame, on: str, max_rows: int | None = None,
+                   hot_share: float = HOT_KEY_SHARE, salts: int | None = None) -> DataFrame:
+    """Inner join of a fact table to a dimension on ``on``, safe against hot keys.
+
+    A dimension of at most ``max_rows`` rows is broadcast. A larger one is
+    joined by shuffling both sides, with the hot keys split off first: keys
+    holding at least ``hot_share`` of the fact rows (so at most
+    ``1 / hot_share`` of them) have their fact rows spread over ``salts``
+    sub-keys and their dimension rows copied once per sub-key, so no task
+    receives a whole hot key. The rest joins plainly.
     """
-    return F.broadcast(dim) if dim.limit(max_rows + 1).count() <= max_rows else dim
+    if fits_broadcast(dim, max_rows):
+        return facts.join(F.broadcast(dim), on)
+    spark = facts.sparkSession
+    salts = salts or max(2, spark.sparkContext.defaultParallelism)
+    key_counts = facts.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("_n"))
+    total = key_counts.agg(F.sum("_n")).first()[0] or 0
+    hot = [r[on] for r in key_counts.where(F.col("_n") >= F.lit(hot_share * total)).select(on).collect()]
+    if not hot:
+        return facts.join(dim, on)
+    is_hot = F.col(on).isin(hot)
+    cold = facts.where(~is_hot).join(dim.where(~is_hot), on)
+    spread = facts.where(is_hot).withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), F.lit(salts)))
+    copies = dim.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return cold.unionByName(spread.join(copies, [on, "_salt"]).drop("_salt"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesatlas.functions.amounts import amount_value
 from salesatlas.functions.dates import in_years, year_start
-from salesatlas.functions.joins import bounded_broadcast
+from salesatlas.functions.joins import join_dimension
 
 STANDARD_COUNTRIES = ("DE", "FR")
 
@@ -30,12 +30,12 @@ def sales_facts(customers: DataFrame, current_orders: DataFrame, current_items:
     partitioning both already have from the merge, and the product dimension
     last.
     """
-    chosen = bounded_broadcast(
-        customers.where(F.col("country").isin(list(countries))).select("customer_id", "country"))
-    orders = current_orders.select("order_number", "customer_id", "order_date").join(chosen, "customer_id")
+    chosen = customers.where(F.col("country").isin(list(countries))).select("customer_id", "country")
+    orders = join_dimension(current_orders.select("order_number", "customer_id", "order_date"), chosen,
+                            "customer_id")
     lines = current_items.select("order_number", "product_id", "sales_quantity").join(orders, "order_number")
     return (
-        lines.join(bounded_broadcast(products.select("product_id", "prod_descr")), "product_id")
+        join_dimension(lines, products.select("product_id", "prod_descr"), "product_id")
         .select("customer_id", "country", "order_number", "order_date", "product_id", "sales_quantity",
                 "prod_descr")
     )
@@ -47,11 +47,11 @@ def material_facts(sales: DataFrame, cleaned_bom: DataFrame) -> DataFrame:
     The quantity sold is deliberately not used: a line of one unit and a
     line of 500 need the same material. Non-numeric amounts give NULL.
     """
-    bom = bounded_broadcast(cleaned_bom.select(
+    bom = cleaned_bom.select(
         "product_id", "mat_id",
         (F.col("lot_size") * amount_value(F.col("amount_required"))).alias("total_materials_required"),
-    ))
-    return sales.select("order_date", "product_id", "prod_descr").join(bom, "product_id").select(
+    )
+    return join_dimension(sales.select("order_date", "product_id", "prod_descr"), bom, "product_id").select(
         "order_date", "product_id", "prod_descr", "mat_id", "total_materials_required"
     )
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesatlas.functions.joins import bounded_broadcast
+from salesatlas.functions.joins import join_dimension
 
 MONEY = "decimal(28,2)"
 
@@ -225,10 +225,9 @@ def approx_order_value_percentiles(segments: DataFrame, current_items: DataFrame
     )
     orders = current_orders.where(F.col("customer_id").isNotNull()).select("order_number", "customer_id")
     q = F.percentile_approx("order_value", [0.5, 0.9, 0.99], accuracy)
-    regions = bounded_broadcast(segments.select("customer_id", F.col("cluster_name").alias("region")))
+    regions = segments.select("customer_id", F.col("cluster_name").alias("region"))
     return (
-        values.join(orders, "order_number")
-        .join(regions, "customer_id")
+        join_dimension(values.join(orders, "order_number"), regions, "customer_id")
         .groupBy("region").agg(q.alias("q"))
         .select("region", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )

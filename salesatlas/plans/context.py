@@ -106,7 +106,8 @@ class Run:
         # Located points are customer-sized; keep them for the passes of the fit.
         points = self.points.persist()
         try:
-            fingerprint = content_fingerprint(points, "k", SEGMENTS, segmentation.DEFAULT_SEEDS, segmentation.MODEL_LAYOUT)
+            fingerprint = content_fingerprint(points, "k", SEGMENTS, segmentation.DEFAULT_SEEDS,
+                                              segmentation.ANCHORS, segmentation.MODEL_LAYOUT)
             if read_marker(self.spark, path + "_fingerprint") == fingerprint:
                 return segmentation.load_model(self.spark, path)
             model = segmentation.fit_segments(points, k=SEGMENTS)

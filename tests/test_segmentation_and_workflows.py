@@ -97,3 +97,17 @@ def test_z_scores_without_spread_are_null(spark):
     assert [(r.z_latitude, r.z_longitude) for r in segmentation.standardize_coordinates(one).collect()] == [(None, None)]
     got = sorted((r.z_latitude, r.z_longitude) for r in segmentation.standardize_coordinates(same).collect())
     assert [g[0] for g in got] == [None, None] and [round(g[1], 6) for g in got] == [-0.707107, 0.707107]
+
+
+def test_clusters_sharing_an_anchor_keep_separate_names():
+    names = segmentation._name_clusters([(0, 52.0, 12.0), (1, 45.0, 2.0), (2, -20.0, -50.0)])
+    assert sorted(names.values()) == ["Europe", "Europe 2", "South America"]
+    assert names[0] == "Europe"  # the closer of the two keeps the plain name
+
+
+def test_ingest_reruns_give_the_same_tables(spark, small_dir):
+    from salesatlas.plans import cleaning_jobs
+
+    first = sorted(map(tuple, cleaning_jobs.ingest_raw_extracts(spark, small_dir).collect()))
+    second = sorted(map(tuple, cleaning_jobs.ingest_raw_extracts(spark, small_dir).collect()))
+    assert first == second and len(first) == 8

@@ -1,0 +1 @@
+"""Drift baseline in Spark SQL and automatic ARIMA per series."""

@@ -1,0 +1 @@
+"""DataFrame transformations: change logs, cleaning, geography, segmentation, markets, demand."""

@@ -1,0 +1 @@
+"""Declared schemas, extract loading, and writers for tables and CSV exports."""

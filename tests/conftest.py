@@ -22,10 +22,15 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    shared = session.conf.get("spark.checkpoint.dir", None)
+    if not shared:
+        shared = os.path.join(scratch, "checkpoints")
+        session.sparkContext.setCheckpointDir(shared)
+    # Tables written by the jobs under test go to a folder of this test run.
+    session.conf.set("salesatlas.workspace", os.path.join(shared, f"tests-{os.path.basename(scratch)}"))
     yield session
     session.stop()
 

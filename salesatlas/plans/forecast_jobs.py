@@ -116,6 +116,39 @@ def backtest_materials_arima(spark: SparkSession, source_dir: str) -> DataFrame:
     return _backtest_both(filled, "mat_id", "total_materials_required")
 
 
+def forecast_accuracy_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean absolute error and interval coverage of both forecasting methods.
+
+    One row per series kind (sales, materials) and method (arima, drift)
+    from the one-step backtests of the last training year: the number of
+    series scored, their mean absolute error, and the share of actual
+    values inside the 0.99 interval.
+    """
+    run = Run(spark, source_dir)
+    inputs = [
+        ("sales", demand.fill_inner_years(_yearly_sales(run), "prod_descr", "total_sales"),
+         "prod_descr", "total_sales"),
+        ("materials", demand.fill_inner_years(_yearly_materials(run), "mat_id", "total_materials_required"),
+         "mat_id", "total_materials_required"),
+    ]
+    parts = []
+    for kind, filled, id_col, value_col in inputs:
+        for method, scored in (
+            ("arima", models.backtest_one_step(filled, id_col, value_col, END_YEAR, LEVEL)),
+            ("drift", drift.backtest_one_step(filled, id_col, value_col, END_YEAR, LEVEL)),
+        ):
+            parts.append(scored.agg(
+                F.lit(kind).alias("series_kind"), F.lit(method).alias("method"),
+                F.count(F.lit(1)).alias("series"),
+                F.avg("abs_error").alias("mean_abs_error"),
+                F.avg(F.col("inside").cast("double")).alias("coverage"),
+            ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 # ARIMA models.
 def _train(run: Run, name: str, refit: bool = False) -> DataFrame:
     """The stored model table ``name``, trained and stored when needed.

@@ -161,3 +161,17 @@ def test_target_year_forecast_is_a_slice_of_the_period_forecast(spark):
     sliced = period.where("year(forecast_timestamp) = 2026 AND sid IN ('s0', 's1')")
     assert sorted(map(tuple, target.collect())) == sorted(map(tuple, sliced.collect()))
     assert sorted(r.sid for r in target.collect()) == ["s0", "s1"]
+
+
+def test_accuracy_summary_aggregates_the_backtests(spark, small_dir):
+    from salesatlas.plans import forecast_jobs
+
+    summary = {(r.series_kind, r.method): r for r in forecast_jobs.forecast_accuracy_summary(spark, small_dir).collect()}
+    rows = forecast_jobs.backtest_sales_arima(spark, small_dir).collect()
+    arima = summary[("sales", "arima")]
+    assert arima.series == len(rows)
+    if rows:
+        assert arima.mean_abs_error == pytest.approx(sum(r.abs_error for r in rows) / len(rows))
+        assert arima.coverage == pytest.approx(sum(r.inside for r in rows) / len(rows))
+        drift_errors = [r.drift_abs_error for r in rows if r.drift_abs_error is not None]
+        assert summary[("sales", "drift")].mean_abs_error == pytest.approx(sum(drift_errors) / len(drift_errors))

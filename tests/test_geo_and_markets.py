@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from salesatlas.operators import geo, markets
 from salesatlas.operators.changelog import current_order_items, current_orders
 from salesatlas.sources.schemas import (
@@ -103,3 +105,22 @@ def test_geocode_a_list_of_places(spark):
     got = sorted((r.city, r.country, r.latitude) for r in geo.geocode(places, gaz).collect())
     # The country token is trimmed; 'Berlin' has no comma and no country.
     assert got == [("Frankfurt", "DE", 50.1), ("Frankfurt", "DE", 50.1)]
+
+
+def test_market_summary_and_segment_report(spark):
+    segments, orders, items = _market_fixture(spark)
+    cust_revenue = markets.customer_revenue(items, orders)
+    summary = {r.region: r for r in markets.market_summary(
+        segments, markets.customers_per_region(segments, orders),
+        markets.revenue_per_region(segments, cust_revenue)).collect()}
+    assert summary["Europe"].located_customers == 3 and summary["Europe"].ordering_customers == 2
+    assert summary["South America"].total_revenue == Decimal("0.00")
+    assert summary["South America"].ordering_customers == 0
+    assert summary["Asia"].revenue_share == pytest.approx(300 / 550)
+    # Made-up customer master rows for the test.
+    customers = spark.createDataFrame([(i, f"City{i}", "X10", "XX", "USD") for i in range(1, 6)], CUSTOMER_ATTR)
+    report = {(r.region, r.city): (r.customers, r.revenue)
+              for r in markets.segment_report(segments, customers, cust_revenue).collect()}
+    assert report[("Europe", "City1")] == (1, Decimal("250.00"))
+    assert report[("Europe", "City3")] == (1, Decimal("0.00"))
+    assert report[("South America", "City5")] == (1, Decimal("0.00"))

@@ -124,3 +124,17 @@ def test_market_summary_and_segment_report(spark):
     assert report[("Europe", "City1")] == (1, Decimal("250.00"))
     assert report[("Europe", "City3")] == (1, Decimal("0.00"))
     assert report[("South America", "City5")] == (1, Decimal("0.00"))
+
+
+def test_revenue_by_year_leaves_undated_orders_out(spark):
+    segments, orders, items = _market_fixture(spark)
+    by_year = {(r.region, r.order_year): r.total_revenue
+               for r in markets.revenue_per_region_year(segments, items, orders).collect()}
+    # Order 13 (Asia) has no date, so Asia has no yearly row.
+    assert by_year == {("Europe", 2020): Decimal("200.00"), ("Europe", 2021): Decimal("50.00")}
+    customers = spark.createDataFrame([(1, "A", "DE20", "DE", "EUR"), (2, "B", "DE20", "DE", "EUR"),
+                                       (4, "C", "CN10", None, "USD")], CUSTOMER_ATTR)
+    by_country = {(r.country, r.order_year): (r.total_revenue, r.lines)
+                  for r in markets.revenue_per_country_year(customers, items, orders).collect()}
+    assert by_country == {("DE", 2020): (Decimal("200.00"), 2), ("DE", 2021): (Decimal("50.00"), 1),
+                          (None, None): (Decimal("300.00"), 1)}

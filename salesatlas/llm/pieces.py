@@ -73,7 +73,7 @@ class Vocabulary:
         plain = [i for i in ids if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i) or sp.is_byte(i))]
         self.pieces = [sp.id_to_piece(i) for i in ids]
         self.scores = np.array([sp.get_score(i) for i in ids])
-        self.lengths = np.array([len(p) for p in self.pieces])
+        self.lengths = np.array([len(p) for p in self.pieces], np.int32)
         self.unknown_id = sp.unk_id()
         self.byte_ids = np.array([sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)] if any(map(sp.is_byte, ids)) else [])
         self.scores[self.unknown_id] = self.scores[plain].min() - UNKNOWN_PENALTY
@@ -135,16 +135,16 @@ def edges(vocab: Vocabulary, units: list[str]) -> Edges:
     last = np.cumsum(sizes + 1) - 1
     first = last - sizes
     matches = vocab.automaton.iter(text) if len(vocab.automaton) else ()
-    found = np.fromiter(chain.from_iterable(matches), np.int64)
+    found = np.fromiter(chain.from_iterable(matches), np.int32)
     end, piece = found[0::2] + 1, found[1::2]
     alone = np.ones(len(text), bool)
     alone[last] = False
-    alone = np.flatnonzero(alone)
+    alone = np.flatnonzero(alone).astype(np.int32)
     single = vocab.single[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)[alone]]
     places = np.searchsorted(end, alone + 1, side="right")
     start = np.insert(end - vocab.lengths[piece], places, alone)
     end, piece = np.insert(end, places, alone + 1), np.insert(piece, places, single)
-    n_ids = np.ones(len(piece), np.int64)
+    n_ids = np.ones(len(piece), np.int8)
     unknown = np.flatnonzero(piece == vocab.unknown_id)
     if len(vocab.byte_ids) and len(unknown):
         n_ids[unknown] = [len(text[i].encode("utf-8", "replace")) for i in start[unknown].tolist()]

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from salesatlas.llm.pieces import Vocabulary, by_distance, edges, groups, vocabulary
 from salesatlas.llm.shared import text_slices, texts_of
 
+#: Bytes of text whose lattices a worker holds at once.
+SLICE = 1_500_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,22 +62,21 @@ class Choices:
             total = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, sizes)), begins))
             mass[start[begins]] = total
             log_p[at] = value - np.repeat(total, sizes)
-        order = np.argsort(lattice.start, kind="stable")
+        del weight, mass
+        order = np.argsort(lattice.start, kind="stable").astype(np.int32)
         self.start, self.end, self.log_p = lattice.start[order], lattice.end[order], np.minimum(log_p[order], 0.0)
         self.piece, self.n_ids = lattice.piece[order], lattice.n_ids[order]
+        del log_p, order
         begins = groups(self.start)
-        sizes = np.diff(np.append(begins, len(order)))
+        sizes = np.diff(np.append(begins, len(self.start)))
+        self.log_p[begins[sizes == 1]] = 0.0
         p = np.exp(self.log_p)
-        upto = np.cumsum(p)
-        self.upto = upto - np.repeat(upto[begins] - p[begins], sizes)
+        self.upto = np.cumsum(p)
+        self.upto -= np.repeat(self.upto[begins] - p[begins], sizes)
         self.upto[begins + sizes - 1] = 2.0
-        single = np.repeat(sizes == 1, sizes)
-        self.log_p[single] = 0.0
-        with np.errstate(divide="ignore"):
-            self.log_rest = np.where(single, -np.inf, np.log(-np.expm1(np.minimum(self.log_p, -1e-17))))
-        self.at = np.zeros(lattice.nodes, np.int64)
+        self.at = np.zeros(lattice.nodes, np.int32)
         self.at[self.start[begins]] = begins
-        self.size = np.zeros(lattice.nodes, np.int64)
+        self.size = np.zeros(lattice.nodes, np.int32)
         self.size[self.start[begins]] = sizes
         self.first, self.last, self.text, self.vocab = lattice.first, lattice.last, lattice.text, vocab
 
@@ -150,6 +151,8 @@ def sampled_paths(choices: Choices, sizes: np.ndarray, places: np.ndarray, keys:
         ends = np.concatenate([[0], np.cumsum(counts)])
         unit = np.repeat(number[where], counts)
         log_p = choices.log_p[walked]
+        with np.errstate(divide="ignore"):
+            log_rest = np.log(-np.expm1(log_p))  # of all other edges at each step
         path_start = ends[shift]
         sizes_now = ends[shift + take] - path_start
         step = (np.arange(len(walked)) - np.repeat(path_start, sizes_now)).astype(np.uint64)
@@ -167,7 +170,7 @@ def sampled_paths(choices: Choices, sizes: np.ndarray, places: np.ndarray, keys:
             paths[t].append((own, own_unit, total))
             if b > a:
                 # The other edges at each step are a subtree, whose value lies below that of this path.
-                other = upto - log_p[a:b] + choices.log_rest[walked[a:b]] + noise[a:b]
+                other = upto - log_p[a:b] + log_rest[a:b] + noise[a:b]
                 best = np.argpartition(-other, k - rank)[: k - rank + 1] if b - a > k - rank + 1 else np.arange(b - a)
                 for j in best.tolist():
                     if other[j] > -np.inf:
@@ -230,7 +233,7 @@ def sample_encodings(
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(model)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE):
             sizes, places, units = vocab.units(texts_of(batch))
             keys = mixed(batch.column("key").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
             choices = Choices(vocab, units or [" "], smoothing)

@@ -10,8 +10,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-#: Code units of text that a Python worker handles at once, so that its memory stays bounded.
-SLICE_CHARS = 4_000_000
+#: Bytes of text that a Python worker handles at once, so that its memory stays bounded.
+SLICE_BYTES = 4_000_000
 
 
 def written(df: DataFrame) -> DataFrame:
@@ -36,13 +36,15 @@ def file_bytes(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first().content)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices of at most ``SLICE_CHARS`` bytes of text, or one row."""
+def text_slices(
+    batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of at most ``limit`` bytes of text, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         first, held = 0, 0
         for row, size in enumerate(sizes.tolist()):
-            if held and held + size > SLICE_CHARS:
+            if held and held + size > limit:
                 yield batch.slice(first, row - first)
                 first, held = row, 0
             held += size

@@ -92,11 +92,7 @@ class Vocabulary:
     def units(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """(units of each text, the distinct unit at each place of all texts in turn, distinct units)."""
         found = [UNIT.findall(t) for t in self.processor.normalize(texts)] if texts else []
-        ids: dict[str, int] = {}
-        for units in found:
-            for unit in units:
-                if unit not in ids:
-                    ids[unit] = len(ids)
+        ids = {unit: i for i, unit in enumerate(dict.fromkeys(chain.from_iterable(found)))}
         counts = np.fromiter(map(len, found), np.int64, len(found))
         places = np.fromiter(map(ids.__getitem__, chain.from_iterable(found)), np.int64, int(counts.sum()))
         return counts, places, list(ids)

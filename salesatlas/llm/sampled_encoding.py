@@ -23,7 +23,7 @@ from salesatlas.llm.pieces import Vocabulary, by_distance, edges, groups, vocabu
 from salesatlas.llm.shared import text_slices, texts_of
 
 #: Bytes of text whose lattices a worker holds at once.
-SLICE = 1_500_000
+SLICE = 3_000_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -30,7 +31,9 @@ from salesatlas.functions.dates import year_start_timestamp
 cloudpickle.register_pickle_by_value(arima_kernel)
 
 # Layout of the model table; stored models of another layout are refitted.
-MODEL_LAYOUT = "arima-table-v1"
+MODEL_LAYOUT = "arima-table-v2"
+# Status of a series whose values are all unknown.
+NO_VALUES = "no_values"
 
 def model_schema(id_col: str) -> T.StructType:
     return T.StructType([
@@ -59,7 +62,14 @@ def _fit_group(id_col: str, order, constant):
     def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_year")
         years = pdf["_year"].astype(int).tolist()
-        values = pdf["_value"].astype(float).tolist()
+        values = pdf["_value"].astype(float)
+        if values.isna().all():
+            empty = dict.fromkeys(model_schema(id_col).names)
+            return pd.DataFrame([empty | {id_col: pdf[id_col].iloc[0], "n_obs": 0, "first_year": years[0],
+                                          "last_year": years[-1], "status": NO_VALUES}])
+        # A year with an unknown value lies between its known neighbours.
+        known = ~values.isna().to_numpy()
+        values = np.interp(years, np.array(years)[known], values.to_numpy()[known]).tolist()
         # Fill inner gaps with zero: no orders in a year means no demand.
         by_year = dict(zip(years, values))
         span = range(years[0], years[-1] + 1)
@@ -80,9 +90,11 @@ def _fit_group(id_col: str, order, constant):
 def fit_models(series: DataFrame, id_col: str, value_col: str, order=None, constant=None) -> DataFrame:
     """One ARIMA model per series id; ``order`` pins (p, d, q), else automatic.
 
-    NULL values are dropped and inner gaps filled with zero before fitting.
+    Every series gets a row. Inner years without a row count as zero; a NULL
+    value is unknown and is interpolated between its neighbours. A series with
+    NULL values alone has the status ``no_values`` and NULL statistics.
     """
-    panel = series.where(F.col(value_col).isNotNull() & F.col("year").isNotNull()).select(
+    panel = series.where(F.col("year").isNotNull()).select(
         F.col(id_col).cast("string").alias(id_col),
         F.year("year").alias("_year"),
         F.col(value_col).cast("double").alias("_value"),
@@ -144,12 +156,19 @@ def _forecast_rows(id_col: str, horizon: int):
 
 
 def forecast(models: DataFrame, id_col: str, horizon: int = 5, level: float = 0.99) -> DataFrame:
-    """``horizon`` yearly forecasts per series with standard errors and intervals."""
+    """``horizon`` yearly forecasts per series with standard errors and intervals.
+
+    The forecasts of a series without any value are NULL.
+    """
     schema = f"`{id_col}` string, last_year int, {_STEP_SCHEMA}"
-    steps = models.select(
+    known = F.col("status") != NO_VALUES
+    steps = models.where(known).select(
         id_col, "non_seasonal_p", "non_seasonal_d", "non_seasonal_q", "constant", "ar", "ma", "state",
         "tail", "variance", "status", "last_year",
     ).mapInPandas(_forecast_rows(id_col, horizon), schema)
+    steps = steps.union(models.where(~known).select(
+        id_col, "last_year", F.explode(F.sequence(F.lit(1), F.lit(horizon))), F.lit(None), F.lit(None)
+    ))
     out = steps.select(
         id_col,
         year_start_timestamp(F.col("last_year") + F.col("h")).alias("forecast_timestamp"),
@@ -174,7 +193,8 @@ def backtest_one_step(series: DataFrame, id_col: str, value_col: str, holdout_ye
     """
     hold = F.lit(f"{holdout_year:04d}-01-01").cast("date")
     fitted = fit_models(series.where(F.col("year") < hold), id_col, value_col, order, constant)
-    fc = forecast(fitted.where(F.col("last_year") == holdout_year - 1), id_col, 1, level)
+    usable = (F.col("last_year") == holdout_year - 1) & (F.col("status") != NO_VALUES)
+    fc = forecast(fitted.where(usable), id_col, 1, level)
     actual = series.where((F.col("year") == hold) & F.col(value_col).isNotNull()).select(
         F.col(id_col).cast("string").alias("_id"), F.col(value_col).alias("actual")
     )

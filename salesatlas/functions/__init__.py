@@ -1 +1 @@
-"""Column expressions and small helpers: number grammar, places, UTC dates, fingerprints, joins."""
+"""Column expressions and small helpers: number grammar, places, UTC dates, fingerprints."""

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 # full-width digits, all of which Spark's own cast would accept or misread.
 NUMBER_PATTERN = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
 
-# Exact type used to average amounts without binary rounding.
+# Exact types used to average amounts without binary rounding: amounts with a
+# fraction, and larger ones that have none left.
 EXACT_AMOUNT = "decimal(38,12)"
+WHOLE_AMOUNT = "decimal(38,0)"
 
 
 def is_numeric(text: Column) -> Column:
@@ -25,19 +27,18 @@ def amount_value(text: Column) -> Column:
     return F.when(is_numeric(text), text.try_cast("double"))
 
 
-def exact_amount(text: Column) -> Column:
-    """The number the text denotes as an exact decimal, NULL when not numeric."""
-    return F.when(is_numeric(text), text.try_cast(EXACT_AMOUNT))
+def exact_parts(text: Column) -> tuple[Column, Column]:
+    """(whole part, fraction) of the number the text denotes, exact; NULL when not numeric.
+
+    A number of more than 38 digits fails the job instead of dropping out.
+    """
+    fine = text.try_cast(EXACT_AMOUNT)
+    fraction = fine % F.lit(1)
+    too_large = F.raise_error(F.concat(F.lit("amount has too many digits: "), text)).cast(WHOLE_AMOUNT)
+    whole = F.coalesce((fine - fraction).cast(WHOLE_AMOUNT), text.try_cast(WHOLE_AMOUNT), too_large)
+    return F.when(is_numeric(text), whole), F.when(is_numeric(text), F.coalesce(fraction, F.lit(0))).cast(EXACT_AMOUNT)
 
 
 def is_dirty(text: Column) -> Column:
     """True when the text has an ASCII digit and an ASCII letter anywhere."""
     return text.rlike("[0-9]") & text.rlike("[A-Za-z]")
-
-
-def two_decimals(value: Column) -> Column:
-    """Round half-up to two places and print exactly two decimals ('5.50').
-
-    ``value`` should be exact (a decimal); rounding happens once, on it.
-    """
-    return F.round(value, 2).cast("decimal(38,2)").cast("string")

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal, localcontext
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesatlas.functions.amounts import amount_value, exact_amount, is_dirty, is_numeric, two_decimals
+from salesatlas.functions.amounts import amount_value, exact_parts, is_dirty, is_numeric
 
 # Mis-encoded city names in the customer master and their repairs. The source
 # wrote the umlaut u as 'Ÿ' and the umlaut o as 'š'.
@@ -68,11 +70,19 @@ def mean_amount(bom: DataFrame) -> DataFrame:
 def exact_mean_text(bom: DataFrame) -> str | None:
     """The exact decimal mean of the numeric amounts, as two-decimal text.
 
-    A single global aggregate; the one-row result is brought to the driver
-    and used as a literal, so no join is needed to apply it.
+    A single global aggregate; the sums and the count are brought to the
+    driver, divided and rounded half up there, and the result is used as a
+    literal, so no join is needed to apply it.
     """
-    row = bom.agg(two_decimals(F.avg(exact_amount(F.col("amount_required")))).alias("m")).first()
-    return None if row is None else row["m"]
+    whole, fraction = exact_parts(F.col("amount_required"))
+    row = bom.agg(F.sum(whole).alias("whole"), F.sum(fraction).alias("fraction"), F.count(whole).alias("n")).first()
+    if not row["n"]:
+        return None
+    if row["whole"] is None:
+        raise ArithmeticError("the sum of the amounts has more than 38 digits")
+    with localcontext(prec=80):
+        mean = (row["whole"] + row["fraction"]) / row["n"]
+        return format(mean.quantize(Decimal("0.01"), ROUND_HALF_UP), "f")
 
 
 def clean_material_amounts(bom: DataFrame, replacement: str | None = None) -> DataFrame:

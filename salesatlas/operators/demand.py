@@ -2,8 +2,7 @@
 
 Sales facts are order lines of customers in chosen countries with product
 descriptions; material facts explode them over the one-level bill of
-materials. Yearly series feed the forecasting models. Dates are filtered as
-ranges on the raw column so the Parquet reader can skip row groups.
+materials. Yearly series feed the forecasting models.
 """
 
 from __future__ import annotations
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 from salesatlas.functions.amounts import amount_value
 from salesatlas.functions.dates import in_years, year_start
-from salesatlas.functions.joins import join_dimension
 
 STANDARD_COUNTRIES = ("DE", "FR")
 
@@ -31,27 +29,28 @@ def sales_facts(customers: DataFrame, current_orders: DataFrame, current_items:
     last.
     """
     chosen = customers.where(F.col("country").isin(list(countries))).select("customer_id", "country")
-    orders = join_dimension(current_orders.select("order_number", "customer_id", "order_date"), chosen,
-                            "customer_id")
+    orders = current_orders.select("order_number", "customer_id", "order_date").join(chosen, "customer_id")
     lines = current_items.select("order_number", "product_id", "sales_quantity").join(orders, "order_number")
     return (
-        join_dimension(lines, products.select("product_id", "prod_descr"), "product_id")
+        lines.join(products.select("product_id", "prod_descr"), "product_id")
         .select("customer_id", "country", "order_number", "order_date", "product_id", "sales_quantity",
                 "prod_descr")
     )
 
 
+def valued_bom(cleaned_bom: DataFrame) -> DataFrame:
+    """What one order line of a product needs of each material: lot size x amount."""
+    need = (F.col("lot_size") * amount_value(F.col("amount_required"))).alias("total_materials_required")
+    return cleaned_bom.select("product_id", "mat_id", need)
+
+
 def material_facts(sales: DataFrame, cleaned_bom: DataFrame) -> DataFrame:
     """Each sales fact once per bill row of its product, valued at lot size x amount.
 
     The quantity sold is deliberately not used: a line of one unit and a
     line of 500 need the same material. Non-numeric amounts give NULL.
     """
-    bom = cleaned_bom.select(
-        "product_id", "mat_id",
-        (F.col("lot_size") * amount_value(F.col("amount_required"))).alias("total_materials_required"),
-    )
-    return join_dimension(sales.select("order_date", "product_id", "prod_descr"), bom, "product_id").select(
+    return sales.select("order_date", "product_id", "prod_descr").join(valued_bom(cleaned_bom), "product_id").select(
         "order_date", "product_id", "prod_descr", "mat_id", "total_materials_required"
     )
 
@@ -76,6 +75,30 @@ def yearly_materials(materials: DataFrame, start_year: int, end_year: int) -> Da
     )
 
 
+def yearly_material_needs(sales: DataFrame, cleaned_bom: DataFrame, start_year: int, end_year: int) -> DataFrame:
+    """The same as ``yearly_materials`` over the material facts, without making them.
+
+    Order lines are counted per year and product first, so the bill of
+    materials meets one row for each of those instead of every line.
+    """
+    lines = (
+        sales.where(in_years(F.col("order_date"), start_year, end_year))
+        .groupBy(year_start(F.col("order_date")).alias("year"), "product_id").agg(F.count(F.lit(1)).alias("_lines"))
+    )
+    return (
+        lines.join(valued_bom(cleaned_bom), "product_id")
+        .groupBy("year", "mat_id")
+        .agg(F.sum(F.col("_lines") * F.col("total_materials_required")).alias("total_materials_required"))
+        .select("year", "total_materials_required", "mat_id")
+    )
+
+
+def sold_material_products(sales: DataFrame, cleaned_bom: DataFrame) -> DataFrame:
+    """The same as ``material_products`` over the material facts, from the distinct products sold."""
+    sold = sales.select("product_id", "prod_descr").distinct()
+    return sold.join(cleaned_bom.select("product_id", "mat_id"), "product_id").select("mat_id", "prod_descr").distinct()
+
+
 def material_products(materials: DataFrame) -> DataFrame:
     """Distinct (material, product description) pairs over all dates."""
     return materials.select("mat_id", "prod_descr").distinct()

@@ -7,15 +7,11 @@ Places are matched exactly; no fuzzy matching or Unicode normalization.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesatlas.functions.joins import bounded_broadcast
 from salesatlas.functions.places import place_city, place_country, place_text
 
-# Shape of a stored geocoding reply: candidates, best first.
-REPLY_SCHEMA = "array<struct<geometry: struct<location: struct<lat: double, lng: double>>>>"
-
 
 def parse_places(replies: DataFrame) -> DataFrame:
     """Split each 'City, CC' place into its city and country parts."""
@@ -29,17 +25,19 @@ def flatten_geocode_replies(replies: DataFrame) -> DataFrame:
     Replies that are NULL, not JSON, truncated, not an array, empty, or whose
     first candidate lacks numeric coordinates give no row and do not fail.
     """
-    reply = F.col("reply")
-    first = F.get(F.from_json(reply, REPLY_SCHEMA), 0)
-    location = first.getField("geometry").getField("location")
-    lat, lng = location.getField("lat"), location.getField("lng")
+    # Brackets around the reply make text after its end invalid, or a second element.
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.col("reply"), F.lit("]")))
+    alone = F.try_variant_get("_parsed", "$[1]", "variant").isNull()
+
+    def coordinate(name: str) -> Column:
+        path = f"$[0][0].geometry.location.{name}"
+        kind = F.schema_of_variant(F.try_variant_get("_parsed", path, "variant"))
+        return F.when(kind.rlike("^(BIGINT|DOUBLE|DECIMAL|FLOAT)"), F.try_variant_get("_parsed", path, "double"))
+
     return (
-        replies.where(F.ltrim(reply).startswith("["))
-        .select("place", "fetched_at", lat.alias("latitude"), lng.alias("longitude"))
-        .where(
-            F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-            & ~F.isnan("latitude") & ~F.isnan("longitude")
-        )
+        replies.withColumn("_parsed", parsed).where(alone)
+        .select("place", "fetched_at", coordinate("lat").alias("latitude"), coordinate("lng").alias("longitude"))
+        .where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     )
 
 
@@ -98,7 +96,7 @@ def enrich_customers(customers: DataFrame, coordinates: DataFrame, texts: DataFr
     country with coordinates; pass ``on=("city", "country")`` to avoid that.
     Customer columns, country included, come from the customer row.
     """
-    coords = bounded_broadcast(coordinates.select(*on, "latitude", "longitude"))
+    coords = coordinates.select(*on, "latitude", "longitude")
     cond = [customers[c] == coords[c] for c in on]
     located = customers.join(coords, cond, "left").select(
         customers["customer_id"], customers["city"], customers["sales_org"], customers["country"],

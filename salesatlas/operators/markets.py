@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesatlas.functions.joins import join_dimension
 
 MONEY = "decimal(28,2)"
 
@@ -100,7 +99,7 @@ def market_summary(segments: DataFrame, customers: DataFrame, revenue: DataFrame
             F.coalesce("total_customers", F.lit(0)).cast("bigint").alias("ordering_customers"),
             F.coalesce("total_revenue", F.lit(0).cast(MONEY)).cast(MONEY).alias("total_revenue"),
         )
-        .withColumn("revenue_share", F.when(total != 0, (F.col("total_revenue") / total).cast("double")))
+        .withColumn("revenue_share", F.when(total != 0, F.col("total_revenue").cast("double") / total.cast("double")))
     )
 
 
@@ -225,9 +224,10 @@ def approx_order_value_percentiles(segments: DataFrame, current_items: DataFrame
     )
     orders = current_orders.where(F.col("customer_id").isNotNull()).select("order_number", "customer_id")
     q = F.percentile_approx("order_value", [0.5, 0.9, 0.99], accuracy)
-    regions = segments.select("customer_id", F.col("cluster_name").alias("region"))
+    # A customer may have several points in one market; its orders count once there.
+    regions = segments.select("customer_id", F.col("cluster_name").alias("region")).distinct()
     return (
-        join_dimension(values.join(orders, "order_number"), regions, "customer_id")
+        values.join(orders, "order_number").join(regions, "customer_id")
         .groupBy("region").agg(q.alias("q"))
         .select("region", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )

@@ -27,8 +27,10 @@ def ingest_raw_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     run = Run(spark, source_dir)
     counts = []
-    for name in EXTRACTS:
-        stored = replace_table(read_extract(spark, source_dir, name), run.path("raw", name))
+    # All schemas are checked before the first table is replaced.
+    extracts = {name: read_extract(spark, source_dir, name) for name in EXTRACTS}
+    for name, extract in extracts.items():
+        stored = replace_table(extract, run.path("raw", name))
         counts.append(stored.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows_loaded")))
     return reduce(DataFrame.unionByName, counts)
 

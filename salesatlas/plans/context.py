@@ -129,3 +129,9 @@ class Run:
 
     def materials(self, countries=COUNTRIES) -> DataFrame:
         return demand.material_facts(self.sales(countries), self.cleaned_bom)
+
+    def yearly_materials(self, countries=COUNTRIES, start_year=START_YEAR, end_year=END_YEAR) -> DataFrame:
+        return demand.yearly_material_needs(self.sales(countries), self.cleaned_bom, start_year, end_year)
+
+    def material_products(self, countries=COUNTRIES) -> DataFrame:
+        return demand.sold_material_products(self.sales(countries), self.cleaned_bom)

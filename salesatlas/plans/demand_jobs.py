@@ -33,12 +33,12 @@ def yearly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def yearly_materials(spark: SparkSession, source_dir: str) -> DataFrame:
     """Material demand per year and material in the training years."""
-    return demand.yearly_materials(Run(spark, source_dir).materials(COUNTRIES), START_YEAR, END_YEAR)
+    return Run(spark, source_dir).yearly_materials()
 
 
 def material_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Distinct (material, product description) pairs over all dates."""
-    return demand.material_products(Run(spark, source_dir).materials(COUNTRIES))
+    return Run(spark, source_dir).material_products()
 
 
 def sales_series_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,5 +55,5 @@ def yearly_sales_gap_filled(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def yearly_materials_gap_filled(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly material demand with missing inner years as zero."""
-    yearly = demand.yearly_materials(Run(spark, source_dir).materials(COUNTRIES), START_YEAR, END_YEAR)
+    yearly = Run(spark, source_dir).yearly_materials()
     return demand.fill_inner_years(yearly, "mat_id", "total_materials_required")

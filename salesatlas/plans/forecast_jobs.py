@@ -35,7 +35,7 @@ def _yearly_sales(run: Run) -> DataFrame:
 
 
 def _yearly_materials(run: Run) -> DataFrame:
-    return demand.yearly_materials(run.materials(COUNTRIES), START_YEAR, END_YEAR)
+    return run.yearly_materials()
 
 
 # Drift baseline.
@@ -71,7 +71,7 @@ def forecast_sales_drift_for_year(spark: SparkSession, source_dir: str) -> DataF
 def forecast_materials_by_product_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drift material forecasts listed under each product description; exported."""
     run = Run(spark, source_dir)
-    pairs = demand.material_products(run.materials(COUNTRIES))
+    pairs = run.material_products()
     out = (
         _materials_drift(run, PERIOD).join(pairs, "mat_id")
         .select(*MATERIAL_FORECAST_COLUMNS)
@@ -247,7 +247,7 @@ def forecast_sales_period(spark: SparkSession, source_dir: str) -> DataFrame:
 def forecast_materials_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five-year material forecasts under each product description."""
     run = Run(spark, source_dir)
-    pairs = demand.material_products(run.materials(COUNTRIES))
+    pairs = run.material_products()
     return material_forecast_by_product(_train(run, MATERIAL_MODEL), pairs, PERIOD)
 
 
@@ -263,7 +263,7 @@ def forecast_materials_for_year(spark: SparkSession, source_dir: str) -> DataFra
     """Material forecast for the target calendar year under each product description."""
     run = Run(spark, source_dir)
     horizon = drift.horizon_for_year(END_YEAR, FORECAST_YEAR)
-    pairs = demand.material_products(run.materials(COUNTRIES))
+    pairs = run.material_products()
     fc = material_forecast_by_product(_train(run, MATERIAL_MODEL), pairs, horizon)
     return drift.forecast_for_year(fc, END_YEAR, FORECAST_YEAR, time_col="year")
 

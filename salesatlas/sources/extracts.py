@@ -19,22 +19,14 @@ def extract_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-def _same_type(actual: T.DataType, declared: T.DataType) -> bool:
-    # Parquet timestamps written without a zone come back as TIMESTAMP_NTZ;
-    # both kinds denote the same instants in UTC for these extracts.
-    timestamps = (T.TimestampType, T.TimestampNTZType)
-    if isinstance(declared, T.TimestampType) and isinstance(actual, timestamps):
-        return True
-    return actual == declared
-
-
 def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> None:
-    """Raise ``SchemaMismatch`` unless names and types match the declaration."""
+    """Raise ``SchemaMismatch`` unless names and types match the declaration.
+
+    A timestamp without a zone does not match: it would be read in the zone of the session.
+    """
     got = [(f.name.lower(), f.dataType) for f in actual.fields]
     want = [(f.name, f.dataType) for f in declared.fields]
-    if [n for n, _ in got] != [n for n, _ in want] or not all(
-        _same_type(a, d) for (_, a), (_, d) in zip(got, want)
-    ):
+    if got != want:
         raise SchemaMismatch(
             f"{name}: expected {declared.simpleString()}, found {actual.simpleString()}"
         )

@@ -30,7 +30,9 @@ def workspace(spark: SparkSession, source_dir: str | None = None) -> str:
     root = os.path.join(root, "salesatlas")
     if source_dir is None:
         return root
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    # Only a local path depends on the working directory; an address such as s3a://... does not.
+    address = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(address.rstrip("/").encode()).hexdigest()[:12]
     return os.path.join(root, f"src-{tag}")
 
 
@@ -51,14 +53,15 @@ CSV_NULL = "\\N"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Export with a header row; executors write the part files."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL).csv(path)
+    """Export with a header row; executors write the part files. Text keeps its edge blanks."""
+    (df.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export of ``write_csv`` with its declared schema; bad rows fail."""
     return (spark.read.schema(schema).option("header", True).option("nullValue", CSV_NULL)
-            .option("mode", "FAILFAST").csv(path))
+            .option("mode", "FAILFAST").option("multiLine", True).csv(path))
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
@@ -73,6 +76,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has written itself."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     if not path_exists(spark, path):
         return None

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salesatlas.operators.changelog import LINE_KEY, ORDER_KEY, newest_version
+from salesatlas.sources.extracts import check_schema
 from salesatlas.sources.schemas import ORDER_ITEMS, SALES_ORDERS
 from salesatlas.sources.tables import path_exists, replace_table
 from salesatlas.streaming.versioned import VersionedTable
@@ -31,11 +32,17 @@ from salesatlas.streaming.versioned import VersionedTable
 
 def read_change_stream(spark: SparkSession, source_dir: str, name: str, schema: T.StructType,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of extract ``name`` (``<name>.parquet`` or ``<name>*.parquet``)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream extract ``name``: the files or folders ``<name>*.parquet``.
+
+    Files are read whatever their date. A schema that differs from the
+    declared one fails, as in the batch jobs.
+    """
+    path = os.path.join(source_dir, f"{name}*.parquet")
+    check_schema(name, spark.read.parquet(path).schema, schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return reader.parquet(path)
 
 
 # Newest version per order line -------------------------------------------------

@@ -2,9 +2,9 @@
 
 Changes are grouped into batches by the UTC calendar date of ``changed_at``
 and applied in date order with the newest-version upsert. A ledger records
-every applied batch date together with the table version it produced, so a
-restart resumes after the last recorded batch and a batch applied twice
-changes nothing.
+every applied batch date with the table version it produced and a checksum of
+its rows, so a restart resumes after the last recorded batch, rows that are
+added to an earlier day are noticed, and a batch applied twice changes nothing.
 
 Several consecutive daily batches may go into one table version
 (``batches_per_write``): the upsert keeps the newest version per key, which
@@ -29,50 +29,50 @@ from salesatlas.streaming.versioned import VersionedTable
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_date", T.DateType()),
     T.StructField("table_version", T.IntegerType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("checksum", T.DecimalType(38, 0)),
 ])
 
 
-def _ledger(spark: SparkSession, root: str) -> DataFrame | None:
+def applied_batches(spark: SparkSession, root: str) -> tuple[dict, int | None]:
+    """({batch date: (rows, checksum) when last applied}, newest table version) from the ledger."""
     path = os.path.join(root, "_ledger")
     if not path_exists(spark, path):
-        return None
-    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-
-
-def applied_state(spark: SparkSession, root: str):
-    """(last applied batch date, table version) from the ledger, or (None, None)."""
-    ledger = _ledger(spark, root)
-    if ledger is None:
-        return None, None
-    row = ledger.agg(F.max("batch_date").alias("d"), F.max("table_version").alias("v")).first()
-    return (row["d"], row["v"]) if row and row["d"] is not None else (None, None)
+        return {}, None
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(path)
+    newest = ledger.groupBy("batch_date").agg(F.max_by(F.struct("rows", "checksum"), "table_version").alias("last"),
+                                              F.max("table_version").alias("version")).collect()
+    return ({r["batch_date"]: (r["last"]["rows"], r["last"]["checksum"]) for r in newest},
+            max((r["version"] for r in newest), default=None))
 
 
 def merge_daily_batches(spark: SparkSession, changes: DataFrame, root: str, keys: list[str],
                         batches_per_write: int = 366, stop_after: int | None = None) -> DataFrame:
     """Apply pending daily batches of ``changes`` to the table under ``root``.
 
-    ``stop_after`` stops after that many table writes (used to exercise
-    restarts). Returns the current table after the last applied batch.
+    A day is pending while its number of rows or their checksum differs from
+    the ledger's, so rows that arrive late for a day already merged are applied
+    too. ``stop_after`` stops after that many table writes (used to exercise
+    restarts). Table versions that this call wrote and replaced are removed.
+    Returns the current table after the last applied batch.
     """
     dated = changes.withColumn("_batch", utc_date(F.col("changed_at")))
     table = VersionedTable(spark, os.path.join(root, "table"), _schema_of(changes))
-    last_date, version = applied_state(spark, root)
-    pending = dated if last_date is None else dated.where(F.col("_batch") > F.lit(last_date))
-    # The list of pending batch dates is one value per calendar day.
-    dates = [r["_batch"] for r in pending.select("_batch").distinct().orderBy("_batch").collect()
-             if r["_batch"] is not None]
-    writes = 0
-    for start in range(0, len(dates), batches_per_write):
+    applied, version = applied_batches(spark, root)
+    # One row per calendar day.
+    checksum = F.sum(F.xxhash64(*changes.columns).cast("decimal(38,0)")).cast("decimal(38,0)")
+    days = dated.where(F.col("_batch").isNotNull()).groupBy("_batch").agg(F.count(F.lit(1)).alias("n"), checksum.alias("c"))
+    found = {r["_batch"]: (r["n"], r["c"]) for r in days.collect()}
+    dates = sorted(d for d, state in found.items() if applied.get(d) != state)
+    for writes, start in enumerate(range(0, len(dates), batches_per_write), start=1):
         group = dates[start: start + batches_per_write]
-        batch = dated.where(F.col("_batch").between(group[0], group[-1])).drop("_batch")
+        batch = dated.where(F.col("_batch").isin(group)).drop("_batch")
         new_version = (version or 0) + 1
-        merged = upsert_newer(table.read(version), batch, keys)
-        table.write(merged, new_version)
-        ledger_rows = spark.createDataFrame([(d, new_version) for d in group], LEDGER_SCHEMA)
+        table.write(upsert_newer(table.read(version), batch, keys), new_version)
+        ledger_rows = spark.createDataFrame([(d, new_version, *found[d]) for d in group], LEDGER_SCHEMA)
         ledger_rows.coalesce(1).write.mode("append").parquet(os.path.join(root, "_ledger"))
+        table.remove(version)
         version = new_version
-        writes += 1
         if stop_after is not None and writes >= stop_after:
             break
     return table.read(version)

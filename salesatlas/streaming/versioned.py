@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from salesatlas.sources.tables import read_marker, write_marker
+from salesatlas.sources.tables import delete_path, read_marker, write_marker
 
 
 class VersionedTable:
@@ -22,6 +22,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root
         self.schema = schema
+        self._written: set[int] = set()
 
     def _marker(self) -> str:
         return os.path.join(self.root, "_latest")
@@ -44,3 +45,10 @@ class VersionedTable:
         path = os.path.join(self.root, f"version={version}")
         df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(path)
         write_marker(self.spark, self._marker(), str(version))
+        self._written.add(version)
+
+    def remove(self, version: int | None) -> None:
+        """Delete a replaced version if this object wrote it; others may still be read elsewhere."""
+        if version in self._written:
+            delete_path(self.spark, os.path.join(self.root, f"version={version}"))
+            self._written.discard(version)

@@ -1,46 +1,24 @@
-"""Dimension joins: broadcast when small, hot keys split when large."""
+"""Reports with a hot customer and a hot product, when nothing is small enough to broadcast."""
 
 from __future__ import annotations
 
-from salesatlas.functions.joins import join_dimension
+import pytest
 
-from helpers import as_multiset
+from salesatlas.plans import demand_jobs, market_jobs, sql_equivalents
 
+from helpers import as_multiset, duckdb_rows
 
-def _skewed(spark):
-    # One product carries a third of the lines; one product has two rows in the dimension.
-    lines = [(i, 1 if i % 3 == 0 else 2 + i % 50, i % 7) for i in range(3000)] + [(9999, None, 1)]
-    facts = spark.createDataFrame(lines, "line bigint, product_id bigint, qty bigint")
-    dim = spark.createDataFrame([(p, f"P{p}") for p in range(1, 40)] + [(5, "P5b")],
-                                "product_id bigint, prod_descr string")
-    return facts, dim
 
-
-def test_salted_join_equals_plain_join(spark):
-    facts, dim = _skewed(spark)
-    want = as_multiset(facts.join(dim, "product_id").collect())
-    salted = join_dimension(facts, dim, "product_id", max_rows=0, hot_share=0.05, salts=8)
-    assert as_multiset(salted.select(*facts.join(dim, "product_id").columns).collect()) == want
-    broadcast = join_dimension(facts, dim, "product_id")
-    assert as_multiset(broadcast.select(*facts.join(dim, "product_id").columns).collect()) == want
-
-
-def test_salted_join_spreads_the_hot_key(spark):
-    facts, dim = _skewed(spark)
-    salted = join_dimension(facts, dim, "product_id", max_rows=0, hot_share=0.05, salts=8)
-    plan = salted._jdf.queryExecution().executedPlan().toString()
-    assert "_salt" in plan
-
-
-def test_jobs_agree_when_dimensions_are_too_large_to_broadcast(spark, odd_dir):
-    from salesatlas.plans import demand_jobs, sql_equivalents
-
-    from helpers import duckdb_rows
-
-    spark.conf.set("salesatlas.maxBroadcastRows", "0")
+@pytest.mark.parametrize("job, sql", [
+    (demand_jobs.sales_facts, sql_equivalents.SALES_FACTS),
+    (demand_jobs.yearly_materials, sql_equivalents.YEARLY_MATERIALS),
+    (demand_jobs.material_products, sql_equivalents.MATERIAL_PRODUCTS),
+    (market_jobs.revenue_per_region, sql_equivalents.REVENUE_PER_REGION),
+])
+def test_jobs_agree_without_broadcasts(spark, odd_dir, job, sql):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        for job, sql in [(demand_jobs.sales_facts, sql_equivalents.SALES_FACTS),
-                         (demand_jobs.yearly_materials, sql_equivalents.YEARLY_MATERIALS)]:
-            assert as_multiset(job(spark, odd_dir).collect()) == as_multiset(duckdb_rows(odd_dir, sql))
+        assert as_multiset(job(spark, odd_dir).collect()) == as_multiset(duckdb_rows(odd_dir, sql))
     finally:
-        spark.conf.unset("salesatlas.maxBroadcastRows")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

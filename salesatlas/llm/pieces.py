@@ -63,6 +63,13 @@ def unigram_model(ranked: bytes) -> bytes:
     return b"".join(out) + UNIGRAM_TYPE
 
 
+def units_of(text: str) -> list[str]:
+    """The units of a normalized text. Splitting at blanks is much faster, and right without runs of marks."""
+    if "▁▁" in text or " " in text or text[:1] != "▁":
+        return UNIT.findall(text)
+    return text.replace("▁", " ▁").split(" ")[1:]
+
+
 class Vocabulary:
     """The pieces of a unigram SentencePiece model with their scores, and an automaton that finds them."""
 
@@ -91,7 +98,7 @@ class Vocabulary:
 
     def units(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """(units of each text, the distinct unit at each place of all texts in turn, distinct units)."""
-        found = [UNIT.findall(t) for t in self.processor.normalize(texts)] if texts else []
+        found = [units_of(t) for t in self.processor.normalize(texts)] if texts else []
         ids = {unit: i for i, unit in enumerate(dict.fromkeys(chain.from_iterable(found)))}
         counts = np.fromiter(map(len, found), np.int64, len(found))
         places = np.fromiter(map(ids.__getitem__, chain.from_iterable(found)), np.int64, int(counts.sum()))

@@ -238,14 +238,15 @@ def sample_encodings(
             keys = mixed(batch.column("key").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
             choices = Choices(vocab, units or [" "], smoothing)
             found = list(sampled_paths(choices, sizes, places, keys, k))
-            ids = [choices.ids(own).astype(np.int32) for _, _, own, _, _ in found]
-            ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+            chosen = np.concatenate([np.zeros(0, np.int64), *(own for _, _, own, _, _ in found)])
+            path_ends = np.cumsum([0, *(len(own) for _, _, own, _, _ in found)])
+            ends = np.concatenate([[0], np.cumsum(choices.n_ids[chosen], dtype=np.int32)])[path_ends].astype(np.int32)
             rows = pa.array([t for t, *_ in found], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id").take(rows),
                     pa.array([rank + 1 for _, rank, *_ in found], pa.int32()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else ends[:0])),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(choices.ids(chosen).astype(np.int32))),
                     pa.array([x[3] for x in found], pa.float64()),
                     pa.array([x[4] for x in found], pa.float64()),
                 ],

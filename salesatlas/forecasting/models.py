@@ -178,8 +178,8 @@ def forecast(models: DataFrame, id_col: str, horizon: int = 5, level: float = 0.
 
 
 def registry_version() -> str:
-    """A sortable version label for a newly published model."""
-    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    """The version of a newly published model: a number that grows with time."""
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")[:18]
 
 
 def backtest_one_step(series: DataFrame, id_col: str, value_col: str, holdout_year: int, level: float = 0.99,

@@ -55,6 +55,35 @@ def material_facts(sales: DataFrame, cleaned_bom: DataFrame) -> DataFrame:
     )
 
 
+def line_outcomes(customers: DataFrame, current_orders: DataFrame, current_items: DataFrame, products: DataFrame,
+                  countries, start_year: int, end_year: int) -> DataFrame:
+    """Lines, units and revenue by what becomes of an order line on its way into the yearly sales.
+
+    A line gets the first outcome that applies, and each line has one.
+    """
+    orders = current_orders.select("order_number", "customer_id", "order_date", F.lit(True).alias("_order"))
+    known = customers.select("customer_id", "country", F.lit(True).alias("_customer"))
+    sold = products.select("product_id", F.lit(True).alias("_product"))
+    lines = (
+        current_items.select("order_number", "product_id", "sales_quantity", "revenue_usd")
+        .join(orders.join(known, "customer_id", "left"), "order_number", "left").join(sold, "product_id", "left")
+    )
+    chosen = F.coalesce(F.col("country").isin(list(countries)), F.lit(False))
+    outcome = (
+        F.when(F.col("_order").isNull(), "unknown order")
+        .when(F.col("_customer").isNull(), "unknown customer")
+        .when(F.col("_product").isNull(), "unknown product")
+        .when(~chosen, "other country")
+        .when(F.col("order_date").isNull(), "no date")
+        .when(~in_years(F.col("order_date"), start_year, end_year), "other year")
+        .otherwise("used")
+    )
+    return lines.groupBy(outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("sales_quantity").alias("sales_quantity"),
+        F.sum("revenue_usd").cast("decimal(28,2)").alias("revenue_usd"),
+    )
+
+
 def yearly_sales(sales: DataFrame, start_year: int, end_year: int) -> DataFrame:
     """Quantity sold per year and product description within the window."""
     return (

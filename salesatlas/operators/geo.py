@@ -114,3 +114,20 @@ def customers_without_coordinates(enriched: DataFrame) -> DataFrame:
         .groupBy("city", "country")
         .agg(F.count_distinct("customer_id").alias("customers"))
     )
+
+
+def suggest_city_repairs(lost: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """The closest gazetteer city of the same country for each ``lost (city, country, customers)``.
+
+    Names are compared in lower case without edge blanks, by the number of
+    characters to insert, delete or replace. Ties go to the first spelling.
+    Places of a country without gazetteer cities get NULL.
+    """
+    known = gazetteer.select("country", F.col("city").alias("_known")).distinct()
+    distance = F.levenshtein(F.lower(F.trim("city")), F.lower(F.trim("_known")))
+    closest = F.min(F.when(F.col("_known").isNotNull(), F.struct(distance.alias("distance"), "_known"))).alias("_best")
+    return (
+        lost.where(F.col("city").isNotNull() & F.col("country").isNotNull())
+        .join(known, "country", "left").groupBy("city", "country", "customers").agg(closest)
+        .select("city", "country", "customers", F.col("_best._known").alias("suggested_city"), "_best.distance")
+    )

@@ -16,6 +16,13 @@ def sales_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored
 
 
+def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What becomes of every current order line on its way into the yearly sales."""
+    run = Run(spark, source_dir)
+    return demand.line_outcomes(run.extract("customer_attr"), run.current_orders, run.current_items,
+                                run.extract("product_text"), COUNTRIES, START_YEAR, END_YEAR)
+
+
 def material_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales facts exploded over the bill of materials; stored, exported, and
     bill rows that cannot be valued are quarantined."""

@@ -17,7 +17,7 @@ from salesatlas.forecasting import drift, models
 from salesatlas.functions.fingerprint import content_fingerprint
 from salesatlas.operators import demand
 from salesatlas.plans.context import COUNTRIES, END_YEAR, FORECAST_YEAR, LEVEL, PERIOD, START_YEAR, Run
-from salesatlas.sources.tables import read_marker, write_marker
+from salesatlas.sources.tables import path_exists, read_marker, write_marker
 
 SALES_MODEL = "sales_forecast"
 MATERIAL_MODEL = "material_forecast"
@@ -277,12 +277,29 @@ def model_metric_means(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_models(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the freshly trained sales model, then read it back by name."""
+    """The newest published sales model, read by name.
+
+    Reading publishes nothing, unless no version exists yet: the stored model
+    then becomes the first.
+    """
     run = Run(spark, source_dir)
-    publish_model(run, SALES_MODEL, _train(run, SALES_MODEL))
+    if not path_exists(spark, run.path("registry", SALES_MODEL)):
+        publish_model(run, SALES_MODEL, _train(run, SALES_MODEL))
     return latest_model(spark, run.path("registry"), SALES_MODEL)
 
 
+def register_forecast_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish both stored models as new versions, and read them back by name."""
+    run = Run(spark, source_dir)
+    rows = []
+    for model, name in ((SALES_MODEL, "Sales_Model"), (MATERIAL_MODEL, "Material_Model")):
+        publish_model(run, name, _train(run, model))
+        newest = latest_model(spark, run.path("registry"), name)
+        rows.append(newest.groupBy("model_name", F.col("version").cast("bigint").alias("version"))
+                    .agg(F.count(F.lit(1)).alias("series")))
+    return rows[0].unionByName(rows[1])
+
+
 # Report tables.
 def _report(actual: DataFrame, forecast: DataFrame, id_col: str, value_col: str) -> DataFrame:
     actual_rows = actual.select(

@@ -67,3 +67,9 @@ def score_customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     run.segment_model  # fits and stores the model
     model = segmentation.load_model(spark, run.path("models", "segments"))
     return run.publish("score_customer_segments", segmentation.score_customer_segments(run.enriched, model))
+
+
+def suggest_city_repairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The closest known city for every customer city that stays without coordinates."""
+    run = Run(spark, source_dir)
+    return geo.suggest_city_repairs(geo.customers_without_coordinates(run.enriched), run.extract("gazetteer"))

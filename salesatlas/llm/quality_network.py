@@ -80,7 +80,7 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(logit.astype(np.float64), -30, 30)))
 
 
-def fit(raw: np.ndarray, run: np.ndarray, sizes: np.ndarray, labels: np.ndarray, epochs: int = 12, batch: int = 64) -> Network:
+def fit(raw: np.ndarray, run: np.ndarray, sizes: np.ndarray, labels: np.ndarray, steps: int = 400, batch: int = 64) -> Network:
     """Train by Adam on the chunks of labelled texts; the gradient reaches a filter where its response was largest."""
     rng = np.random.default_rng(11)
 
@@ -91,6 +91,7 @@ def fit(raw: np.ndarray, run: np.ndarray, sizes: np.ndarray, labels: np.ndarray,
     names = [f.name for f in fields(net)]
     moments = {n: [np.zeros_like(getattr(net, n)), np.zeros_like(getattr(net, n))] for n in names}
     ends, step = np.cumsum(sizes), 0
+    epochs = -(-steps // -(-len(sizes) // batch))  # few texts are seen more often
     each = np.arange(FILTERS)
     for epoch in range(epochs):
         order = rng.permutation(len(sizes))

@@ -14,11 +14,12 @@ group never holds more than one row per year whatever the order volume.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,6 +183,18 @@ def registry_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")[:18]
 
 
+def publish_model(registry: str, name: str, models: DataFrame) -> None:
+    """Add a model table to the folder ``registry`` under ``name``, as its newest version."""
+    models.write.mode("overwrite").parquet(os.path.join(registry, name, f"version={registry_version()}"))
+
+
+def latest_model(spark: SparkSession, registry: str, name: str) -> DataFrame:
+    """All series of the newest published version of model ``name``."""
+    table = spark.read.parquet(os.path.join(registry, name))
+    newest = table.agg(F.max("version").alias("version"))
+    return table.join(newest, "version", "left_semi").withColumn("model_name", F.lit(name))
+
+
 def backtest_one_step(series: DataFrame, id_col: str, value_col: str, holdout_year: int, level: float = 0.99,
                       order=None, constant=None) -> DataFrame:
     """Fit on the years before ``holdout_year`` and score the one-step forecast.

@@ -116,14 +116,12 @@ def conflicting_customer_texts(spark: SparkSession, source_dir: str) -> DataFram
 
 def current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest version of every order header, stored as a table."""
-    run = Run(spark, source_dir)
-    return run.publish("current_orders", run.current_orders)
+    return Run(spark, source_dir).current_orders
 
 
 def current_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Newest version of every order line, stored as a table."""
-    run = Run(spark, source_dir)
-    return run.publish("current_order_items", run.current_items)
+    return Run(spark, source_dir).current_items
 
 
 def orphan_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:

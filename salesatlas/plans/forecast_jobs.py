@@ -8,19 +8,16 @@ folder under a name and a version, and read back by name.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesatlas.forecasting import drift, models
-from salesatlas.functions.fingerprint import content_fingerprint
 from salesatlas.operators import demand
-from salesatlas.plans.context import COUNTRIES, END_YEAR, FORECAST_YEAR, LEVEL, PERIOD, START_YEAR, Run
-from salesatlas.sources.tables import path_exists, read_marker, write_marker
+from salesatlas.plans.context import SALES_EXTRACTS, STANDARD_PLAN, Plan, Run
+from salesatlas.sources.tables import path_exists
 
-SALES_MODEL = "sales_forecast"
-MATERIAL_MODEL = "material_forecast"
+SALES_MODEL = "Sales_Model"
+MATERIAL_MODEL = "Material_Model"
 
 MATERIAL_FORECAST_COLUMNS = [
     "prod_descr", "mat_id", "year", "total_materials_required", "standard_error", "confidence_level",
@@ -29,51 +26,42 @@ MATERIAL_FORECAST_COLUMNS = [
 ]
 
 
-# Series.
-def _yearly_sales(run: Run) -> DataFrame:
-    return demand.yearly_sales(run.sales(COUNTRIES), START_YEAR, END_YEAR)
-
-
-def _yearly_materials(run: Run) -> DataFrame:
-    return run.yearly_materials()
-
-
 # Drift baseline.
 def _sales_drift(run: Run, horizon: int) -> DataFrame:
-    filled = demand.fill_inner_years(_yearly_sales(run), "prod_descr", "total_sales")
-    return drift.drift_forecast(drift.drift_models(filled, "prod_descr", "total_sales"), "prod_descr", horizon, LEVEL)
+    filled = demand.fill_inner_years(run.yearly_sales(), "prod_descr", "total_sales")
+    return drift.drift_forecast(drift.drift_models(filled, "prod_descr", "total_sales"), "prod_descr", horizon, run.plan.level)
 
 
 def _materials_drift(run: Run, horizon: int) -> DataFrame:
-    filled = demand.fill_inner_years(_yearly_materials(run), "mat_id", "total_materials_required")
+    filled = demand.fill_inner_years(run.yearly_materials(), "mat_id", "total_materials_required")
     fitted = drift.drift_models(filled, "mat_id", "total_materials_required")
-    return drift.drift_forecast(fitted, "mat_id", horizon, LEVEL, time_col="year",
+    return drift.drift_forecast(fitted, "mat_id", horizon, run.plan.level, time_col="year",
                                 value_col="total_materials_required")
 
 
-def forecast_sales_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_sales_drift(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Five-year random-walk-with-drift sales forecast per product description."""
-    return _sales_drift(Run(spark, source_dir), PERIOD)
+    return _sales_drift(Run(spark, source_dir, plan=plan), plan.period)
 
 
-def forecast_materials_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_materials_drift(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Five-year random-walk-with-drift demand forecast per material."""
-    return _materials_drift(Run(spark, source_dir), PERIOD)
+    return _materials_drift(Run(spark, source_dir, plan=plan), plan.period)
 
 
-def forecast_sales_drift_for_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_sales_drift_for_year(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Drift sales forecast for the target year per product description."""
-    run = Run(spark, source_dir)
-    horizon = drift.horizon_for_year(END_YEAR, FORECAST_YEAR)
-    return drift.forecast_for_year(_sales_drift(run, horizon), END_YEAR, FORECAST_YEAR)
+    run = Run(spark, source_dir, plan=plan)
+    horizon = drift.horizon_for_year(plan.end_year, plan.forecast_year)
+    return drift.forecast_for_year(_sales_drift(run, horizon), plan.end_year, plan.forecast_year)
 
 
-def forecast_materials_by_product_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_materials_by_product_drift(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Drift material forecasts listed under each product description; exported."""
-    run = Run(spark, source_dir)
-    pairs = run.material_products()
+    run = Run(spark, source_dir, plan=plan)
+    pairs = _material_products(run)
     out = (
-        _materials_drift(run, PERIOD).join(pairs, "mat_id")
+        _materials_drift(run, plan.period).join(pairs, "mat_id")
         .select(*MATERIAL_FORECAST_COLUMNS)
         .orderBy(F.col("prod_descr").asc_nulls_first(), "mat_id", "year")
     )
@@ -81,42 +69,42 @@ def forecast_materials_by_product_drift(spark: SparkSession, source_dir: str) ->
     return out
 
 
-def backtest_sales_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+def backtest_sales_drift(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """One-year-ahead drift forecast of the last training year, scored."""
-    run = Run(spark, source_dir)
-    filled = demand.fill_inner_years(_yearly_sales(run), "prod_descr", "total_sales")
-    return drift.backtest_one_step(filled, "prod_descr", "total_sales", END_YEAR, LEVEL)
+    run = Run(spark, source_dir, plan=plan)
+    filled = demand.fill_inner_years(run.yearly_sales(), "prod_descr", "total_sales")
+    return drift.backtest_one_step(filled, "prod_descr", "total_sales", plan.end_year, plan.level)
 
 
-def _backtest_both(filled: DataFrame, id_col: str, value_col: str) -> DataFrame:
+def _backtest_both(filled: DataFrame, id_col: str, value_col: str, plan: Plan) -> DataFrame:
     """ARIMA and drift one-step backtests of the last training year, side by side."""
-    arima = models.backtest_one_step(filled, id_col, value_col, END_YEAR, LEVEL)
-    baseline = drift.backtest_one_step(filled, id_col, value_col, END_YEAR, LEVEL).select(
+    arima = models.backtest_one_step(filled, id_col, value_col, plan.end_year, plan.level)
+    baseline = drift.backtest_one_step(filled, id_col, value_col, plan.end_year, plan.level).select(
         F.col(id_col).cast("string").alias("_id"), F.col("forecast").alias("drift_forecast"),
         F.col("abs_error").alias("drift_abs_error"),
     )
     return arima.join(baseline, arima[id_col].eqNullSafe(baseline["_id"]), "left").drop("_id")
 
 
-def backtest_sales_arima(spark: SparkSession, source_dir: str) -> DataFrame:
+def backtest_sales_arima(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Held-out accuracy of the automatic ARIMA sales model, beside the drift baseline.
 
     Both models are fitted on the training years before the last one and
     forecast that year; the table compares their errors per description.
     """
-    run = Run(spark, source_dir)
-    return _backtest_both(demand.fill_inner_years(_yearly_sales(run), "prod_descr", "total_sales"),
-                          "prod_descr", "total_sales")
+    run = Run(spark, source_dir, plan=plan)
+    return _backtest_both(demand.fill_inner_years(run.yearly_sales(), "prod_descr", "total_sales"),
+                          "prod_descr", "total_sales", plan)
 
 
-def backtest_materials_arima(spark: SparkSession, source_dir: str) -> DataFrame:
+def backtest_materials_arima(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Held-out accuracy of the automatic ARIMA material model, beside the drift baseline."""
-    run = Run(spark, source_dir)
-    filled = demand.fill_inner_years(_yearly_materials(run), "mat_id", "total_materials_required")
-    return _backtest_both(filled, "mat_id", "total_materials_required")
+    run = Run(spark, source_dir, plan=plan)
+    filled = demand.fill_inner_years(run.yearly_materials(), "mat_id", "total_materials_required")
+    return _backtest_both(filled, "mat_id", "total_materials_required", plan)
 
 
-def forecast_accuracy_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_accuracy_summary(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Mean absolute error and interval coverage of both forecasting methods.
 
     One row per series kind (sales, materials) and method (arima, drift)
@@ -124,18 +112,18 @@ def forecast_accuracy_summary(spark: SparkSession, source_dir: str) -> DataFrame
     series scored, their mean absolute error, and the share of actual
     values inside the 0.99 interval.
     """
-    run = Run(spark, source_dir)
+    run = Run(spark, source_dir, plan=plan)
     inputs = [
-        ("sales", demand.fill_inner_years(_yearly_sales(run), "prod_descr", "total_sales"),
+        ("sales", demand.fill_inner_years(run.yearly_sales(), "prod_descr", "total_sales"),
          "prod_descr", "total_sales"),
-        ("materials", demand.fill_inner_years(_yearly_materials(run), "mat_id", "total_materials_required"),
+        ("materials", demand.fill_inner_years(run.yearly_materials(), "mat_id", "total_materials_required"),
          "mat_id", "total_materials_required"),
     ]
     parts = []
     for kind, filled, id_col, value_col in inputs:
         for method, scored in (
-            ("arima", models.backtest_one_step(filled, id_col, value_col, END_YEAR, LEVEL)),
-            ("drift", drift.backtest_one_step(filled, id_col, value_col, END_YEAR, LEVEL)),
+            ("arima", models.backtest_one_step(filled, id_col, value_col, plan.end_year, plan.level)),
+            ("drift", drift.backtest_one_step(filled, id_col, value_col, plan.end_year, plan.level)),
         ):
             parts.append(scored.agg(
                 F.lit(kind).alias("series_kind"), F.lit(method).alias("method"),
@@ -150,87 +138,64 @@ def forecast_accuracy_summary(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 # ARIMA models.
-def _train(run: Run, name: str, refit: bool = False) -> DataFrame:
-    """The stored model table ``name``, trained and stored when needed.
+def _model(run: Run, name: str, refit: bool = False) -> DataFrame:
+    """The stored model table ``name``, fitted when there is none for these extracts and plan."""
+    plan = run.plan
 
-    The table is stored with a fingerprint of the yearly series it was
-    trained on. Jobs that use the model read the stored table while the
-    series are unchanged, so each model is fitted once; a change in the
-    series (or ``refit``) trains and stores it again.
-    """
-    if name == SALES_MODEL:
-        series, id_col, value_col = _yearly_sales(run), "prod_descr", "total_sales"
-    else:
-        series, id_col, value_col = _yearly_materials(run), "mat_id", "total_materials_required"
-    # The yearly series are tiny (one row per series and year) but expensive
-    # to derive; keep them for the fingerprint and the fit.
-    series = series.persist()
-    try:
-        fingerprint = content_fingerprint(series, name, "auto", models.MODEL_LAYOUT)
-        marker = run.path("tables", f"model_{name}_fingerprint")
-        if not refit and read_marker(run.spark, marker) == fingerprint:
-            return run.spark.read.parquet(run.path("tables", f"model_{name}"))
-        stored = run.publish(f"model_{name}", models.fit_models(series, id_col, value_col))
-        write_marker(run.spark, marker, fingerprint)
-        return stored
-    finally:
-        series.unpersist()
-
-
-def publish_model(run: Run, name: str, model_table: DataFrame, version: str | None = None) -> str:
-    """Add a model table to the registry under ``name`` and a new version."""
-    version = version or models.registry_version()
-    path = run.path("registry", name, f"version={version}")
-    model_table.write.mode("overwrite").parquet(path)
-    return version
-
-
-def latest_model(spark: SparkSession, registry: str, name: str) -> DataFrame:
-    """All series of the newest published version of model ``name``."""
-    table = spark.read.parquet(os.path.join(registry, name))
-    newest = table.agg(F.max("version").alias("version"))
-    return table.join(newest, "version", "left_semi").withColumn("model_name", F.lit(name))
-
-
-def train_sales_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    def fitted() -> DataFrame:
+        if name == SALES_MODEL:
+            return models.fit_models(run.yearly_sales(), "prod_descr", "total_sales")
+        return models.fit_models(run.yearly_materials(), "mat_id", "total_materials_required")
+
+    extracts = SALES_EXTRACTS if name == SALES_MODEL else [*SALES_EXTRACTS, "product_mat"]
+    return run.kept(name, extracts, fitted, plan.countries, plan.start_year, plan.end_year, models.MODEL_LAYOUT,
+                    renew=refit)
+
+
+def _material_products(run: Run) -> DataFrame:
+    """The stored pairs of material and product description."""
+    return run.kept("material_products", [*SALES_EXTRACTS, "product_mat"], run.material_products, run.plan.countries)
+
+
+def train_sales_forecast_model(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """One automatic ARIMA per product description; stored and published."""
-    run = Run(spark, source_dir)
-    stored = _train(run, SALES_MODEL, refit=True)
-    publish_model(run, SALES_MODEL, stored)
+    run = Run(spark, source_dir, plan=plan)
+    stored = _model(run, SALES_MODEL, refit=True)
+    models.publish_model(run.path("registry"), SALES_MODEL, stored)
     return stored
 
 
-def train_material_forecast_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def train_material_forecast_model(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """One automatic ARIMA per material; stored and published."""
-    run = Run(spark, source_dir)
-    stored = _train(run, MATERIAL_MODEL, refit=True)
-    publish_model(run, MATERIAL_MODEL, stored)
+    run = Run(spark, source_dir, plan=plan)
+    stored = _model(run, MATERIAL_MODEL, refit=True)
+    models.publish_model(run.path("registry"), MATERIAL_MODEL, stored)
     return stored
 
 
-def evaluate_sales_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def evaluate_sales_model(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Fit statistics of the stored sales model, exported as CSV."""
-    run = Run(spark, source_dir)
-    out = models.evaluate(_train(run, SALES_MODEL), "prod_descr")
+    run = Run(spark, source_dir, plan=plan)
+    out = models.evaluate(_model(run, SALES_MODEL), "prod_descr")
     run.export_csv("sales_evaluation", out)
     return out
 
 
-def evaluate_material_model(spark: SparkSession, source_dir: str) -> DataFrame:
+def evaluate_material_model(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Fit statistics of the stored material model, exported as CSV."""
-    run = Run(spark, source_dir)
-    out = models.evaluate(_train(run, MATERIAL_MODEL), "mat_id")
+    run = Run(spark, source_dir, plan=plan)
+    out = models.evaluate(_model(run, MATERIAL_MODEL), "mat_id")
     run.export_csv("material_evaluation", out)
     return out
 
 
-def sales_forecast(model_table: DataFrame, horizon: int) -> DataFrame:
-    return models.forecast(model_table, "prod_descr", horizon, LEVEL)
+def sales_forecast(model_table: DataFrame, horizon: int, level: float) -> DataFrame:
+    return models.forecast(model_table, "prod_descr", horizon, level)
 
 
-def material_forecast_by_product(model_table: DataFrame, pairs: DataFrame, horizon: int) -> DataFrame:
+def material_forecast_by_product(model_table: DataFrame, pairs: DataFrame, horizon: int, level: float) -> DataFrame:
     """Material forecasts repeated under every product description using the material."""
-    fc = models.forecast(model_table, "mat_id", horizon, LEVEL).withColumnsRenamed(
+    fc = models.forecast(model_table, "mat_id", horizon, level).withColumnsRenamed(
         {"forecast_timestamp": "year", "forecast_value": "total_materials_required"}
     )
     return fc.join(pairs, "mat_id").select(*MATERIAL_FORECAST_COLUMNS).orderBy(
@@ -238,63 +203,63 @@ def material_forecast_by_product(model_table: DataFrame, pairs: DataFrame, horiz
     )
 
 
-def forecast_sales_period(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_sales_period(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Sales forecasts for the planning period from the stored sales model."""
-    run = Run(spark, source_dir)
-    return sales_forecast(_train(run, SALES_MODEL), PERIOD)
+    run = Run(spark, source_dir, plan=plan)
+    return sales_forecast(_model(run, SALES_MODEL), plan.period, plan.level)
 
 
-def forecast_materials_period(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_materials_period(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Five-year material forecasts under each product description."""
-    run = Run(spark, source_dir)
-    pairs = run.material_products()
-    return material_forecast_by_product(_train(run, MATERIAL_MODEL), pairs, PERIOD)
+    run = Run(spark, source_dir, plan=plan)
+    pairs = _material_products(run)
+    return material_forecast_by_product(_model(run, MATERIAL_MODEL), pairs, plan.period, plan.level)
 
 
-def forecast_sales_for_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_sales_for_year(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Sales forecast for the target calendar year per product description."""
-    run = Run(spark, source_dir)
-    horizon = drift.horizon_for_year(END_YEAR, FORECAST_YEAR)
-    fc = sales_forecast(_train(run, SALES_MODEL), horizon)
-    return drift.forecast_for_year(fc, END_YEAR, FORECAST_YEAR)
+    run = Run(spark, source_dir, plan=plan)
+    horizon = drift.horizon_for_year(plan.end_year, plan.forecast_year)
+    fc = sales_forecast(_model(run, SALES_MODEL), horizon, plan.level)
+    return drift.forecast_for_year(fc, plan.end_year, plan.forecast_year)
 
 
-def forecast_materials_for_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def forecast_materials_for_year(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Material forecast for the target calendar year under each product description."""
-    run = Run(spark, source_dir)
-    horizon = drift.horizon_for_year(END_YEAR, FORECAST_YEAR)
-    pairs = run.material_products()
-    fc = material_forecast_by_product(_train(run, MATERIAL_MODEL), pairs, horizon)
-    return drift.forecast_for_year(fc, END_YEAR, FORECAST_YEAR, time_col="year")
+    run = Run(spark, source_dir, plan=plan)
+    horizon = drift.horizon_for_year(plan.end_year, plan.forecast_year)
+    pairs = _material_products(run)
+    fc = material_forecast_by_product(_model(run, MATERIAL_MODEL), pairs, horizon, plan.level)
+    return drift.forecast_for_year(fc, plan.end_year, plan.forecast_year, time_col="year")
 
 
-def model_metric_means(spark: SparkSession, source_dir: str) -> DataFrame:
+def model_metric_means(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Mean fit statistics of both models, named by model and statistic."""
-    run = Run(spark, source_dir)
-    sales = models.metric_means(models.evaluate(_train(run, SALES_MODEL), "prod_descr"), "sales")
-    mats = models.metric_means(models.evaluate(_train(run, MATERIAL_MODEL), "mat_id"), "materials")
+    run = Run(spark, source_dir, plan=plan)
+    sales = models.metric_means(models.evaluate(_model(run, SALES_MODEL), "prod_descr"), "sales")
+    mats = models.metric_means(models.evaluate(_model(run, MATERIAL_MODEL), "mat_id"), "materials")
     return sales.unionByName(mats)
 
 
-def latest_models(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The newest published sales model, read by name.
+def latest_models(spark: SparkSession, source_dir: str, name: str = SALES_MODEL) -> DataFrame:
+    """The newest published version of model ``name``.
 
     Reading publishes nothing, unless no version exists yet: the stored model
     then becomes the first.
     """
     run = Run(spark, source_dir)
-    if not path_exists(spark, run.path("registry", SALES_MODEL)):
-        publish_model(run, SALES_MODEL, _train(run, SALES_MODEL))
-    return latest_model(spark, run.path("registry"), SALES_MODEL)
+    if not path_exists(spark, run.path("registry", name)):
+        models.publish_model(run.path("registry"), name, _model(run, name))
+    return models.latest_model(spark, run.path("registry"), name)
 
 
-def register_forecast_models(spark: SparkSession, source_dir: str) -> DataFrame:
+def register_forecast_models(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Publish both stored models as new versions, and read them back by name."""
-    run = Run(spark, source_dir)
+    run = Run(spark, source_dir, plan=plan)
     rows = []
-    for model, name in ((SALES_MODEL, "Sales_Model"), (MATERIAL_MODEL, "Material_Model")):
-        publish_model(run, name, _train(run, model))
-        newest = latest_model(spark, run.path("registry"), name)
+    for name in (SALES_MODEL, MATERIAL_MODEL):
+        models.publish_model(run.path("registry"), name, _model(run, name))
+        newest = models.latest_model(spark, run.path("registry"), name)
         rows.append(newest.groupBy("model_name", F.col("version").cast("bigint").alias("version"))
                     .agg(F.count(F.lit(1)).alias("series")))
     return rows[0].unionByName(rows[1])
@@ -314,18 +279,18 @@ def _report(actual: DataFrame, forecast: DataFrame, id_col: str, value_col: str)
     return actual_rows.unionByName(forecast_rows, allowMissingColumns=True)
 
 
-def sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def sales_report(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Yearly actual sales and ARIMA forecasts with intervals per description."""
-    run = Run(spark, source_dir)
-    fc = sales_forecast(_train(run, SALES_MODEL), PERIOD)
-    out = _report(_yearly_sales(run), fc, "prod_descr", "total_sales")
+    run = Run(spark, source_dir, plan=plan)
+    fc = sales_forecast(_model(run, SALES_MODEL), plan.period, plan.level)
+    out = _report(run.yearly_sales(), fc, "prod_descr", "total_sales")
     return run.publish("sales_report", out)
 
 
-def material_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def material_report(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Yearly actual material needs and ARIMA forecasts per material (summable)."""
-    run = Run(spark, source_dir)
-    fc = models.forecast(_train(run, MATERIAL_MODEL), "mat_id", PERIOD, LEVEL)
-    out = _report(_yearly_materials(run), fc, "mat_id", "total_materials_required")
+    run = Run(spark, source_dir, plan=plan)
+    fc = models.forecast(_model(run, MATERIAL_MODEL), "mat_id", plan.period, plan.level)
+    out = _report(run.yearly_materials(), fc, "mat_id", "total_materials_required")
     return run.publish("material_report", out)
 

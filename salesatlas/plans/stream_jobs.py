@@ -1,48 +1,57 @@
 """Ready-to-run streaming jobs over the change logs.
 
-Each job drains the change stream of its source folder (``availableNow``),
-keeps its checkpoint under the workspace, and returns the result table.
-Running a job again resumes from its checkpoint: only new files are read.
+Each job reads what is new in a change log and renews its result table from
+the current state. All reports on order lines share one stream, so every file
+is read once; run them one after another.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesatlas.plans.context import COUNTRIES, END_YEAR, START_YEAR, Run
-from salesatlas.streaming import changes
+from salesatlas.operators import demand, markets
+from salesatlas.operators.changelog import LINE_KEY, ORDER_KEY
+from salesatlas.plans.context import STANDARD_PLAN, Plan, Run
+from salesatlas.streaming.changes import follow_changes
 
-# Part of every stream's folder name: a new layout of the stream state starts
+# Part of the streams' folder name: a new layout of the stream state starts
 # from a fresh checkpoint instead of failing on an old one.
-STATE_LAYOUT = "state-v2"
+STATE_LAYOUT = "state-v3"
+
+
+def _followed(run: Run, name: str, keys: list[str]) -> DataFrame:
+    return follow_changes(run.spark, run.source_dir, run.path("streams", STATE_LAYOUT, name), name, keys)
 
 
 def stream_current_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current order lines maintained from the order-line change stream."""
     run = Run(spark, source_dir)
-    return changes.stream_current_order_items(spark, source_dir, run.path("streams", STATE_LAYOUT, "current_order_items"))
+    return run.publish("streamed_order_items", _followed(run, "order_items", LINE_KEY))
 
 
-def stream_yearly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Yearly sales per description kept current from the order-line stream."""
-    run = Run(spark, source_dir)
-    return changes.stream_yearly_sales(
-        spark, source_dir, run.path("streams", STATE_LAYOUT, "yearly_sales"), run.current_orders,
-        run.extract("customer_attr"), run.extract("product_text"), COUNTRIES, START_YEAR, END_YEAR,
-    )
+def stream_yearly_sales(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
+    """Yearly sales per description kept current from the order-line stream.
+
+    Late corrections to closed years count like any other.
+    """
+    run = Run(spark, source_dir, plan=plan)
+    sales = demand.sales_facts(run.extract("customer_attr"), run.current_orders,
+                               _followed(run, "order_items", LINE_KEY), run.extract("product_text"), plan.countries)
+    return run.publish("streamed_yearly_sales", demand.yearly_sales(sales, plan.start_year, plan.end_year))
 
 
 def stream_revenue_per_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Market revenue kept current from the order-line stream."""
+    """Market revenue kept current from the order-line stream; corrections replace."""
     run = Run(spark, source_dir)
-    return changes.stream_revenue_per_region(
-        spark, source_dir, run.path("streams", STATE_LAYOUT, "revenue_per_region"), run.current_orders, run.segments
-    )
+    revenue = markets.customer_revenue(_followed(run, "order_items", LINE_KEY), run.current_orders)
+    return run.publish("streamed_revenue_per_region", markets.revenue_per_region(run.segments, revenue))
 
 
 def stream_customers_per_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Ordering customers per market kept current from the order-header stream."""
+    """Ordering customers per market kept current from the order-header stream.
+
+    An order counts for the customer of its newest version.
+    """
     run = Run(spark, source_dir)
-    return changes.stream_customers_per_region(
-        spark, source_dir, run.path("streams", STATE_LAYOUT, "customers_per_region"), run.segments
-    )
+    customers = markets.customers_per_region(run.segments, _followed(run, "sales_orders", ORDER_KEY))
+    return run.publish("streamed_customers_per_region", customers)

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from salesatlas.forecasting import drift, models
 from salesatlas.operators import changelog, cleaning, demand, geo, markets, segmentation
 from salesatlas.plans.context import COUNTRIES, END_YEAR, FORECAST_YEAR, LEVEL, PERIOD, SEGMENTS, START_YEAR
+from salesatlas.plans.forecast_jobs import MATERIAL_MODEL, SALES_MODEL
 from salesatlas.sources.extracts import read_extract
 from salesatlas.sources.schemas import COORDINATES
 from salesatlas.sources.tables import path_exists, read_csv, replace_table, workspace, write_csv
@@ -143,7 +144,9 @@ def forecasting_run(spark: SparkSession, source_dir: str, countries=COUNTRIES, s
 
     Everything goes under ``<out_dir>/run_id=<run_id>``: a rerun with the same
     id replaces only that run. The two model tables are trained once per run
-    and stored; parameters, metric means and a description are recorded.
+    and stored; parameters, metric means and a description are recorded. Both
+    models are published by name in the folder ``registry`` of the workspace or
+    ``out_dir``.
     """
     horizon_year = drift.horizon_for_year(end_year, forecast_year)
     base = out_dir or os.path.join(workspace(spark, source_dir), "forecasting_runs")
@@ -208,4 +211,9 @@ def forecasting_run(spark: SparkSession, source_dir: str, countries=COUNTRIES, s
         ], "name string, value string, kind string"))
     )
     replace_table(record, os.path.join(root, "_record"))
+    registry = os.path.join(out_dir or workspace(spark, source_dir), "registry")
+    for name, fitted in ((SALES_MODEL, sales_model), (MATERIAL_MODEL, material_model)):
+        if name not in ledger.done:
+            models.publish_model(registry, name, fitted)
+            ledger.record(name, 1)
     return _summary(spark, ledger, FORECASTING_OUTPUTS)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesatlas.functions.fingerprint import content_fingerprint
 from salesatlas.sources.schemas import EXTRACTS
 
 
@@ -19,6 +20,14 @@ def extract_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
+def extracts_state(spark: SparkSession, source_dir: str, names: list[str]) -> str:
+    """Checksum of the extracts' file names, sizes and times; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+        [extract_path(source_dir, n) for n in names]
+    )
+    return content_fingerprint(files.select("path", "length", "modificationTime"))
+
+
 def check_schema(name: str, actual: T.StructType, declared: T.StructType) -> None:
     """Raise ``SchemaMismatch`` unless names and types match the declaration.
 

@@ -2,32 +2,24 @@
 
 Change rows arrive in any order and micro-batches of any size, with
 corrections hundreds of days late, so nothing may be dropped for lateness and
-no watermark applies. A stateful step keyed by the record key
-(``applyInPandasWithState``) remembers the newest version seen so far and
-emits only what changes: the new version, and for totals a retraction of
-the previous version's contribution. Older and repeated rows emit nothing.
-
-Sinks use ``foreachBatch``. Each micro-batch writes to a location named by
-its batch id (log partitions, or a new version of a small totals table), so
-a batch replayed after a failure rewrites the same content: with Spark's
-checkpointed offsets and state this gives exactly-once results.
+no watermark applies. A streaming aggregate keeps the newest version per key
+in Spark's state store; each micro-batch writes the keys it changed to a folder
+named by its batch id, so a batch replayed after a failure writes the same
+content again. The newest version per key of these folders is the current state.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from salesatlas.operators.changelog import LINE_KEY, ORDER_KEY, newest_version
+from salesatlas.operators.changelog import newest_version
 from salesatlas.sources.extracts import check_schema
-from salesatlas.sources.schemas import ORDER_ITEMS, SALES_ORDERS
-from salesatlas.sources.tables import path_exists, replace_table
-from salesatlas.streaming.versioned import VersionedTable
+from salesatlas.sources.schemas import EXTRACTS
+from salesatlas.sources.tables import path_exists
 
 
 def read_change_stream(spark: SparkSession, source_dir: str, name: str, schema: T.StructType,
@@ -45,310 +37,30 @@ def read_change_stream(spark: SparkSession, source_dir: str, name: str, schema:
     return reader.parquet(path)
 
 
-# Newest version per order line -------------------------------------------------
-
-# State per order: its lines' newest versions, as parallel arrays. Keying the
-# state by order rather than by line makes one Python call per order.
-LINE_STATE = T.StructType([
-    T.StructField("item_number", T.ArrayType(T.IntegerType())),
-    T.StructField("changed_at", T.ArrayType(T.TimestampType())),
-    T.StructField("product_id", T.ArrayType(T.LongType())),
-    T.StructField("sales_quantity", T.ArrayType(T.LongType())),
-    T.StructField("revenue_cents", T.ArrayType(T.LongType())),
-])
-
-LINE_VERSION = T.StructType([
-    T.StructField("order_number", T.LongType()),
-    T.StructField("item_number", T.IntegerType()),
-    T.StructField("product_id", T.LongType()),
-    T.StructField("sales_quantity", T.LongType()),
-    T.StructField("revenue_cents", T.LongType()),
-    T.StructField("changed_at", T.TimestampType()),
-    T.StructField("sign", T.IntegerType()),
-])
-
-
-def _opt_int(v):
-    return None if v is None or v is pd.NA or (isinstance(v, float) and v != v) else int(v)
-
-
-def _line_versions(with_retractions: bool):
-    """Stateful function per order: emit each line's new version and, for
-    totals, a retraction of the version it replaces."""
-    cols = [f.name for f in LINE_VERSION.fields]
-
-    def step(key, batches, state):
-        order_number = int(key[0])
-        known = {}
-        if state.exists:
-            items, ats, prods, qtys, cents = state.get
-            for i, item in enumerate(items):
-                known[item] = (ats[i], prods[i], qtys[i], cents[i])
-        incoming = {}
-        for pdf in batches:
-            for item, at, prod, qty, cent in zip(
-                pdf["item_number"].tolist(), pdf["changed_at"].tolist(), pdf["product_id"].tolist(),
-                pdf["sales_quantity"].tolist(), pdf["revenue_cents"].tolist(),
-            ):
-                at = pd.Timestamp(at).to_pydatetime()
-                if item not in incoming or at > incoming[item][0]:
-                    incoming[item] = (at, _opt_int(prod), _opt_int(qty), _opt_int(cent))
-        rows = []
-        for item, new in incoming.items():
-            old = known.get(item)
-            if old is not None and not new[0] > old[0]:
-                continue
-            rows.append((order_number, int(item), new[1], new[2], new[3], new[0], 1))
-            if old is not None and with_retractions:
-                rows.append((order_number, int(item), old[1], old[2], old[3], old[0], -1))
-            known[item] = new
-        if not rows:
-            return
-        items = sorted(known)
-        state.update((items, [known[i][0] for i in items], [known[i][1] for i in items],
-                      [known[i][2] for i in items], [known[i][3] for i in items]))
-        yield pd.DataFrame(rows, columns=cols, dtype=object)
-
-    return step
-
-
-def line_changes(items: DataFrame, with_retractions: bool = True) -> DataFrame:
-    """Stream of new line versions (sign +1) and retractions (-1)."""
-    prepared = items.select(
-        "order_number", "item_number", "product_id", "sales_quantity",
-        (F.col("revenue_usd") * 100).cast("long").alias("revenue_cents"), "changed_at",
-    )
-    return prepared.groupBy("order_number").applyInPandasWithState(
-        _line_versions(with_retractions), LINE_VERSION, LINE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _cents_to_usd(col):
-    return (col.cast("decimal(28,0)") / 100).cast("decimal(28,2)")
-
-
-def _run(query_writer, checkpoint: str, trigger_once: bool = True):
-    writer = query_writer.option("checkpointLocation", checkpoint)
-    q = writer.trigger(availableNow=True).start() if trigger_once else writer.start()
-    q.awaitTermination()
-    return q
+def follow_changes(spark: SparkSession, source_dir: str, root: str, name: str, keys: list[str],
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read what is new in change log ``name`` and return its current state.
 
-
-def stream_current_order_items(spark: SparkSession, source_dir: str, root: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Current order lines maintained from the order-line change stream.
-
-    A streaming aggregation keeps the newest version per line in Spark's
-    state store (no Python); in update mode each micro-batch emits only the
-    lines it changed, which are written to a log partition named by the
-    batch id. After the run the log is compacted, newest version per line,
-    into the current-lines table.
-    """
-    log = os.path.join(root, "log")
-    items = read_change_stream(spark, source_dir, "order_items", ORDER_ITEMS, max_files_per_trigger)
-    newest = items.groupBy(*LINE_KEY).agg(
-        F.max(F.struct("changed_at", "product_id", "sales_quantity", "revenue_usd")).alias("v")
-    ).select(
-        *LINE_KEY, "v.product_id", "v.sales_quantity",
-        (F.col("v.revenue_usd") * 100).cast("long").alias("revenue_cents"), "v.changed_at",
-    )
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(log, f"batch_id={batch_id}"))
-
-    _run(newest.writeStream.outputMode("update").foreachBatch(sink), os.path.join(root, "checkpoint"))
-    # Compact the log into the current-lines table after the run.
-    return replace_table(current_lines_from_log(spark, log), os.path.join(root, "current_lines"))
-
-
-def current_lines_from_log(spark: SparkSession, log: str) -> DataFrame:
-    schema = T.StructType([f for f in LINE_VERSION.fields if f.name != "sign"])
-    if path_exists(spark, log):
-        versions = spark.read.schema(schema).parquet(log)
-    else:
-        versions = spark.createDataFrame([], schema)
-    return newest_version(versions, LINE_KEY, partition_on=["order_number"]).select(
-        "order_number", "item_number", "product_id", "sales_quantity",
-        _cents_to_usd(F.col("revenue_cents")).cast("decimal(18,2)").alias("revenue_usd"), "changed_at",
-    )
-
-
-# Totals kept from signed contributions --------------------------------------------
-
-def _apply_totals(table: VersionedTable, keys: list[str], measures: list[str], delta: DataFrame,
-                  batch_id: int, keep: str) -> None:
-    """Add a batch's signed contributions to the totals, as version ``batch_id + 1``.
-
-    Micro-batch ids are consecutive and every batch writes a version, so the
-    totals before batch ``n`` are version ``n``; a replayed batch therefore
-    starts from the same totals and writes the same version again. Groups
-    whose ``keep`` measure falls to zero disappear.
+    Progress and state are kept under ``root``: the next call reads only files
+    that came since. Several reports may follow the same ``root`` one after
+    another; what an earlier call returned stays readable.
     """
-    previous = table.read(batch_id)
-    summed = (
-        previous.select(*keys, *measures).unionByName(delta.select(*keys, *measures))
-        .groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])
-        .where(F.col(keep) != 0)
+    schema = EXTRACTS[name]
+    versions = os.path.join(root, "versions")
+    values = [c for c in schema.names if c not in keys and c != "changed_at"]
+    newest = (
+        read_change_stream(spark, source_dir, name, schema, max_files_per_trigger)
+        .groupBy(*keys).agg(F.max(F.struct("changed_at", *values)).alias("newest"))
+        .select(*keys, "newest.*")
     )
-    table.write(summed, batch_id + 1)
-
-
-SALES_TOTALS = T.StructType([
-    T.StructField("year", T.DateType()),
-    T.StructField("prod_descr", T.StringType()),
-    T.StructField("lines", T.LongType()),
-    T.StructField("qty_sum", T.LongType()),
-    T.StructField("qty_known", T.LongType()),
-])
-
 
-def stream_yearly_sales(spark: SparkSession, source_dir: str, root: str, orders: DataFrame,
-                        customers: DataFrame, products: DataFrame, countries, start_year: int,
-                        end_year: int, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Yearly sales per product description kept current from the line stream.
-
-    ``orders`` (current headers), ``customers`` and ``products`` are fixed
-    inputs. Late corrections to closed years are applied like any other.
-    """
-    table = VersionedTable(spark, os.path.join(root, "totals"), SALES_TOTALS)
-    dims = (
-        orders.where(F.col("order_date").isNotNull()).select("order_number", "customer_id", "order_date")
-        .join(customers.where(F.col("country").isin(list(countries))).select("customer_id"), "customer_id")
-        .where((F.col("order_date") >= F.lit(f"{start_year:04d}-01-01").cast("date"))
-               & (F.col("order_date") < F.lit(f"{end_year + 1:04d}-01-01").cast("date")))
-        .select("order_number", F.trunc("order_date", "year").alias("year"))
-    )
-    # The fixed inputs are materialized once per run, so micro-batches read
-    # a stored table instead of merging the header change log again.
-    dims = replace_table(dims, os.path.join(root, "fixed_orders"))
-    prods = products.select("product_id", "prod_descr")
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        delta = (
-            df.join(dims, "order_number").join(prods, "product_id")
-            .groupBy("year", "prod_descr")
-            .agg(F.sum("sign").alias("lines"),
-                 F.sum(F.col("sign") * F.coalesce("sales_quantity", F.lit(0))).alias("qty_sum"),
-                 F.sum(F.col("sign") * F.col("sales_quantity").isNotNull().cast("long")).alias("qty_known"))
-        )
-        _apply_totals(table, ["year", "prod_descr"], ["lines", "qty_sum", "qty_known"], delta, batch_id, "lines")
-
-    items = read_change_stream(spark, source_dir, "order_items", ORDER_ITEMS, max_files_per_trigger)
-    _run(line_changes(items, with_retractions=True).writeStream.foreachBatch(sink), os.path.join(root, "checkpoint"))
-    return table.latest().select(
-        "year", F.when(F.col("qty_known") > 0, F.col("qty_sum")).alias("total_sales"), "prod_descr"
-    )
-
-
-REVENUE_TOTALS = T.StructType([
-    T.StructField("region", T.StringType()),
-    T.StructField("lines", T.LongType()),
-    T.StructField("cents", T.LongType()),
-    T.StructField("cents_known", T.LongType()),
-])
-
-
-def stream_revenue_per_region(spark: SparkSession, source_dir: str, root: str, orders: DataFrame,
-                              segments: DataFrame, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Market revenue kept current from the line stream; corrections replace."""
-    table = VersionedTable(spark, os.path.join(root, "totals"), REVENUE_TOTALS)
-    owners = orders.where(F.col("customer_id").isNotNull()).select("order_number", "customer_id").join(
-        segments.select("customer_id", F.col("cluster_name").alias("region")), "customer_id"
-    )
-    owners = replace_table(owners, os.path.join(root, "fixed_owners"))
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        delta = (
-            df.join(owners, "order_number")
-            .groupBy("region")
-            .agg(F.sum("sign").alias("lines"),
-                 F.sum(F.col("sign") * F.coalesce("revenue_cents", F.lit(0))).alias("cents"),
-                 F.sum(F.col("sign") * F.col("revenue_cents").isNotNull().cast("long")).alias("cents_known"))
-        )
-        _apply_totals(table, ["region"], ["lines", "cents", "cents_known"], delta, batch_id, "lines")
-
-    items = read_change_stream(spark, source_dir, "order_items", ORDER_ITEMS, max_files_per_trigger)
-    _run(line_changes(items, with_retractions=True).writeStream.foreachBatch(sink), os.path.join(root, "checkpoint"))
-    return table.latest().select(
-        "region", F.when(F.col("cents_known") > 0, _cents_to_usd(F.col("cents"))).alias("total_revenue")
-    )
-
-
-# Ordering customers kept from the header stream ------------------------------------
-
-ORDER_STATE = T.StructType([
-    T.StructField("changed_at", T.TimestampType()),
-    T.StructField("customer_id", T.LongType()),
-])
-
-ORDER_MOVE = T.StructType([
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("sign", T.IntegerType()),
-])
-
-
-def _newest(batches, columns: list[str]):
-    """Values of ``columns`` in the row with the greatest ``changed_at``."""
-    best, best_at = None, None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        at = pdf["changed_at"].values
-        i = int(at.argmax())
-        if best_at is None or at[i] > best_at:
-            best_at = at[i]
-            best = [pdf[c].values[i] for c in columns]
-    return best_at, best
-
-
-def _order_owner(key, batches, state):
-    at, values = _newest(batches, ["customer_id"])
-    if values is None:
-        return
-    changed_at = pd.Timestamp(at).to_pydatetime()
-    old = state.get if state.exists else None
-    if old is not None and not changed_at > old[0]:
-        return
-    rows = []
-    if old is not None and old[1] is not None:
-        rows.append((int(old[1]), -1))
-    customer = _opt_int(values[0])
-    if customer is not None:
-        rows.append((customer, 1))
-    state.update((changed_at, customer))
-    if rows:
-        yield pd.DataFrame(rows, columns=["customer_id", "sign"], dtype=object)
-
-
-CUSTOMER_ORDERS = T.StructType([
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("orders", T.LongType()),
-])
-
-
-def stream_customers_per_region(spark: SparkSession, source_dir: str, root: str, segments: DataFrame,
-                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Ordering customers per market kept current from the header stream.
-
-    An order counts for the customer of its newest version; a correction that
-    moves it retracts it from the old customer. Per-customer order counts
-    are kept as a versioned table, customer-sized rather than order-sized.
-    """
-    table = VersionedTable(spark, os.path.join(root, "customer_orders"), CUSTOMER_ORDERS)
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        delta = df.groupBy("customer_id").agg(F.sum("sign").alias("orders"))
-        _apply_totals(table, ["customer_id"], ["orders"], delta, batch_id, "orders")
-
-    headers = read_change_stream(spark, source_dir, "sales_orders", SALES_ORDERS, max_files_per_trigger)
-    moves = headers.groupBy(*ORDER_KEY).applyInPandasWithState(
-        _order_owner, ORDER_MOVE, ORDER_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    _run(moves.writeStream.foreachBatch(sink), os.path.join(root, "checkpoint"))
-    ordering = table.latest().where(F.col("orders") > 0).select("customer_id")
-    return (
-        segments.select("customer_id", F.col("cluster_name").alias("region"))
-        .join(ordering, "customer_id")
-        .groupBy("region").agg(F.count_distinct("customer_id").alias("total_customers"))
-    )
+    def write_batch(changed: DataFrame, batch_id: int) -> None:
+        changed.write.mode("overwrite").parquet(os.path.join(versions, f"batch_id={batch_id}"))
 
+    (newest.writeStream.outputMode("update").foreachBatch(write_batch)
+     .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start()
+     .awaitTermination())
+    if not path_exists(spark, versions):
+        return spark.createDataFrame([], schema)
+    seen = spark.read.schema(schema).parquet(versions).select(*schema.names)
+    return newest_version(seen, keys, partition_on=keys[:1])

@@ -56,6 +56,5 @@ def test_country_filter_and_pruning_reach_the_scans(spark, small_dir):
     plan = _formatted_plan(demand.yearly_sales(Run(spark, small_dir).sales(), 2015, 2023))
     assert "PushedFilters: [In(country, [DE,FR])" in plan
     # Only the needed columns of the order lines are read.
-    assert ("ReadSchema: struct<order_number:bigint,item_number:int,product_id:bigint,sales_quantity:bigint,"
-            "changed_at:timestamp>") in plan
+    assert "ReadSchema: struct<order_number:bigint,product_id:bigint,sales_quantity:bigint>" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

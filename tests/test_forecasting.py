@@ -175,3 +175,62 @@ def test_accuracy_summary_aggregates_the_backtests(spark, small_dir):
         assert arima.coverage == pytest.approx(sum(r.inside for r in rows) / len(rows))
         drift_errors = [r.drift_abs_error for r in rows if r.drift_abs_error is not None]
         assert summary[("sales", "drift")].mean_abs_error == pytest.approx(sum(drift_errors) / len(drift_errors))
+
+
+# Made-up extracts: pumps sold in Peru, one more each year, each needing two bolts.
+def _write_peru(spark, folder):
+    import datetime
+    from decimal import Decimal
+
+    from salesatlas.sources.schemas import EXTRACTS
+
+    at = datetime.datetime(2024, 1, 1)
+    rows = {
+        "customer_attr": [(1, "Lima", "PE10", "PE", "USD")], "product_text": [(5, "Pump")],
+        "product_mat": [(5, "BOLT", 1, "2")],
+        "sales_orders": [(y, 1, dt.date(y, 3, 1), at) for y in range(2012, 2021)],
+        "order_items": [(y, 10, 5, y - 2002, Decimal("1.00"), at) for y in range(2012, 2021)],
+    }
+    for name, schema in EXTRACTS.items():
+        spark.createDataFrame(rows.get(name, []), schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_forecast_jobs_follow_their_plan(spark, scratch):
+    from salesatlas.plans import forecast_jobs
+    from salesatlas.plans.context import Plan
+
+    _write_peru(spark, scratch)
+    plan = Plan(countries=("PE",), start_year=2013, end_year=2019, period=2, forecast_year=2022)
+    [model] = forecast_jobs.train_sales_forecast_model(spark, scratch, plan).collect()
+    assert (model.prod_descr, model.first_year, model.last_year, model.n_obs) == ("Pump", 2013, 2019, 7)
+    sales = {r.forecast_timestamp.year: r.forecast_value for r in
+             forecast_jobs.forecast_sales_period(spark, scratch, plan).collect()}
+    assert sales == pytest.approx({2020: 18.0, 2021: 19.0})
+    files = forecast_jobs.evaluate_sales_model(spark, scratch, plan).inputFiles()
+    assert files and all("/kept/Sales_Model/" in f for f in files)  # no order lines are read
+    [target] = forecast_jobs.forecast_sales_for_year(spark, scratch, plan).collect()
+    assert (target.forecast_timestamp.year, target.forecast_value) == (2022, pytest.approx(20.0))
+    mats = forecast_jobs.forecast_materials_period(spark, scratch, plan).collect()
+    assert [(r.prod_descr, r.mat_id, r.year.year, r.total_materials_required) for r in mats] == [
+        ("Pump", "BOLT", 2020, 2.0), ("Pump", "BOLT", 2021, 2.0)]
+    [bolts] = forecast_jobs.forecast_materials_for_year(spark, scratch, plan).collect()
+    assert (bolts.year.year, bolts.total_materials_required) == (2022, 2.0)
+    report = {(r.year, r.kind): r.total_sales for r in forecast_jobs.sales_report(spark, scratch, plan).collect()}
+    assert report == pytest.approx({(y, "actual"): y - 2002 for y in range(2013, 2020)}
+                                   | {(2020, "forecast"): 18.0, (2021, "forecast"): 19.0})
+    needs = {(r.year, r.kind): r.total_materials_required for r in
+             forecast_jobs.material_report(spark, scratch, plan).collect()}
+    assert needs == {(y, "actual" if y < 2020 else "forecast"): 2.0 for y in range(2013, 2022)}
+
+
+def test_workflow_registers_both_models_once(spark, scratch):
+    from salesatlas.plans import workflows
+
+    _write_peru(spark, scratch)
+    for resume in (False, True):
+        workflows.forecasting_run(spark, scratch, countries=["PE"], start_year=2013, end_year=2019, forecast_year=2022,
+                                  out_dir=f"{scratch}/runs", resume=resume)
+    for name, key in (("Sales_Model", "prod_descr"), ("Material_Model", "mat_id")):
+        [row] = models.latest_model(spark, f"{scratch}/runs/registry", name).collect()
+        assert row[key] in ("Pump", "BOLT") and row.model_name == name
+        assert spark.read.parquet(f"{scratch}/runs/registry/{name}").count() == 1

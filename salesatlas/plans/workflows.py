@@ -145,8 +145,7 @@ def forecasting_run(spark: SparkSession, source_dir: str, countries=COUNTRIES, s
     Everything goes under ``<out_dir>/run_id=<run_id>``: a rerun with the same
     id replaces only that run. The two model tables are trained once per run
     and stored; parameters, metric means and a description are recorded. Both
-    models are published by name in the folder ``registry`` of the workspace or
-    ``out_dir``.
+    models are published by name; ``latest_models`` reads them.
     """
     horizon_year = drift.horizon_for_year(end_year, forecast_year)
     base = out_dir or os.path.join(workspace(spark, source_dir), "forecasting_runs")
@@ -211,7 +210,7 @@ def forecasting_run(spark: SparkSession, source_dir: str, countries=COUNTRIES, s
         ], "name string, value string, kind string"))
     )
     replace_table(record, os.path.join(root, "_record"))
-    registry = os.path.join(out_dir or workspace(spark, source_dir), "registry")
+    registry = os.path.join(workspace(spark, source_dir), "registry")
     for name, fitted in ((SALES_MODEL, sales_model), (MATERIAL_MODEL, material_model)):
         if name not in ledger.done:
             models.publish_model(registry, name, fitted)

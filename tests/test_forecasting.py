@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from salesatlas.forecasting import arima_kernel, drift, models
+from salesatlas.sources.tables import workspace
 
 SERIES = [100, 110, 125, 130, 145, 150]
 
@@ -224,13 +225,13 @@ def test_forecast_jobs_follow_their_plan(spark, scratch):
 
 
 def test_workflow_registers_both_models_once(spark, scratch):
-    from salesatlas.plans import workflows
+    from salesatlas.plans import forecast_jobs, workflows
 
     _write_peru(spark, scratch)
     for resume in (False, True):
         workflows.forecasting_run(spark, scratch, countries=["PE"], start_year=2013, end_year=2019, forecast_year=2022,
                                   out_dir=f"{scratch}/runs", resume=resume)
     for name, key in (("Sales_Model", "prod_descr"), ("Material_Model", "mat_id")):
-        [row] = models.latest_model(spark, f"{scratch}/runs/registry", name).collect()
+        [row] = forecast_jobs.latest_models(spark, scratch, name).collect()
         assert row[key] in ("Pump", "BOLT") and row.model_name == name
-        assert spark.read.parquet(f"{scratch}/runs/registry/{name}").count() == 1
+        assert spark.read.parquet(f"{workspace(spark, scratch)}/registry/{name}").count() == 1

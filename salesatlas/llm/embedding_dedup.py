@@ -24,12 +24,35 @@ from salesatlas.llm.tiles import tiled
 TILE = 2048
 
 
-def pivots_of(vectors: DataFrame, most: int) -> np.ndarray:
-    """Reference points: vectors chosen by hash, about eight times the root of their number, at most ``most``."""
+def well_apart(points: np.ndarray, limit: float) -> np.ndarray:
+    """The points without those whose cosine to one kept before is ``limit`` or more; those in crowds come first."""
+    kept = points[:0]
+    for at in range(0, len(points), 512):
+        some = points[at : at + 512]
+        some = some[(some @ kept.T < limit).all(axis=1)]
+        near, free = some @ some.T >= limit, np.ones(len(some), bool)
+        for i in range(len(some)):
+            if free[i]:
+                free[i + 1 :] &= ~near[i, i + 1 :]
+        kept = np.concatenate([kept, some[free]])
+    crowd = np.zeros(len(kept), np.int64)
+    for at in range(0, len(points), 512):
+        crowd += (points[at : at + 512] @ kept.T >= limit).sum(axis=0)
+    return kept[np.argsort(-crowd, kind="stable")]
+
+
+def pivots_of(vectors: DataFrame, most: int, threshold: float) -> np.ndarray:
+    """Reference points: vectors chosen by hash, about eight times the root of their number, at most ``most``.
+
+    Points within twice the angle of ``threshold`` of another are left out.
+    Else a crowd of near-equal vectors would have so many pivots that its
+    members seldom share one; now they share the same few.
+    """
     n = vectors.count()
     wanted = min(most, math.ceil(8 * math.sqrt(n)))
     rows = vectors.orderBy(F.xxhash64("node", F.lit(1)), "node").limit(wanted).select("unit").collect()
-    return np.array([np.frombuffer(r.unit, np.float64) for r in rows], np.float32)
+    points = np.array([np.frombuffer(r.unit, np.float64) for r in rows], np.float32)
+    return well_apart(points, 2 * max(threshold, 0.0) ** 2 - 1)
 
 
 def similar_vectors(
@@ -46,8 +69,9 @@ def similar_vectors(
     A vector is listed under its ``nearest`` pivots; pairs that share at least
     ``shared`` of them are verified, in the list of the first pivot they share,
     so that none counts twice. Pivots are a bounded sample of the vectors
-    (``most_pivots``), the lists hold every vector. Equal vectors are compared
-    once; a long list is compared in tiles, which return counts and one link a
+    (``most_pivots``) that lie well apart, the lists hold every vector. So a
+    group of near-equal vectors is compared whole, whatever its size. Equal
+    vectors are compared once; a long list is compared in tiles, which return counts and one link a
     vector, never all pairs.
 
     Vectors that are null, zero or hold null or non-finite components, and
@@ -80,7 +104,7 @@ def similar_vectors(
     nodes = written(units.groupBy("label", "unit").agg(node, F.count("*").alias("copies")))
     by_length = {}
     for (size,) in nodes.select(F.length("unit")).distinct().collect():  # as a rule one length
-        by_length[size] = pivots_of(nodes.where(F.length("unit") == size), most_pivots)
+        by_length[size] = pivots_of(nodes.where(F.length("unit") == size), most_pivots, threshold)
     shipped = vectors.sparkSession.sparkContext.broadcast(by_length)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,18 +156,27 @@ def tile_pairs(keys: tuple, rows: dict[str, np.ndarray], threshold: float, share
     node, copies, part = rows["node"], rows["copies"], rows["part"]
     x = np.frombuffer(b"".join(rows["unit"].tolist())).reshape(len(node), -1)
     described = np.stack(rows["pivots"].tolist())
+    lowest = described[:, 0]  # the pivots are sorted
     left, right = np.flatnonzero(part == keys[2]), np.flatnonzero(part == keys[3])
+    left = left[np.argsort(lowest[left], kind="stable")]
     found = []
     for at in range(0, len(left), 128):
-        some = left[at : at + 128]
-        a, b = np.nonzero(x[some] @ x[right].T >= threshold - 1e-9)
-        a, b = some[a], right[b]
+        some, others = left[at : at + 128], right
+        if lowest[some[0]] == lowest[some[-1]] != keys[1]:  # rows with the same lowest pivot meet in its list
+            others = right[lowest[right] != lowest[some[0]]]
+        cosine = x[some] @ x[others].T
+        i, j = np.nonzero(cosine >= threshold - 1e-9)
+        a, b, cosine = some[i], others[j], cosine[i, j]
         if keys[2] == keys[3]:
-            a, b = a[a < b], b[a < b]
-        common = described[a][:, :, None] == described[b][:, None, :]
-        first = np.where(common.any(axis=2), described[a], np.iinfo(np.int32).max).min(axis=1)
-        exact = np.einsum("ij,ij->i", x[a], x[b]) >= threshold
-        counted = (first == keys[1]) & (common.sum(axis=(1, 2)) >= shared) & exact
+            once = a < b
+            a, b, cosine = a[once], b[once], cosine[once]
+        counted = np.ones(len(a), bool)
+        close = np.flatnonzero(cosine < threshold + 1e-9)
+        counted[close] = np.einsum("ij,ij->i", x[a[close]], x[b[close]]) >= threshold
+        open_ = np.flatnonzero((lowest[a] != keys[1]) | (lowest[b] != keys[1]) | (shared > 1))
+        common = described[a[open_]][:, :, None] == described[b[open_]][:, None, :]
+        first = np.where(common.any(axis=2), described[a[open_]], np.iinfo(np.int32).max).min(axis=1)
+        counted[open_] &= (first == keys[1]) & (common.sum(axis=(1, 2)) >= shared)
         found.append((a[counted], b[counted]))
     a, b = (np.concatenate([pair[i] for pair in found]) for i in (0, 1))
     links = np.zeros(len(node), np.int64)
@@ -152,9 +185,9 @@ def tile_pairs(keys: tuple, rows: dict[str, np.ndarray], threshold: float, share
     reached, before = np.arange(len(node)), None
     while before is None or (reached != before).any():
         before = reached.copy()
-        lowest = np.minimum(reached[a], reached[b])
-        np.minimum.at(reached, a, lowest)
-        np.minimum.at(reached, b, lowest)
+        least = np.minimum(reached[a], reached[b])
+        np.minimum.at(reached, a, least)
+        np.minimum.at(reached, b, least)
         reached = reached[reached]
     some = np.flatnonzero(links)
     columns = [pa.array(node[some]), pa.array(links[some]), pa.array(node[reached[some]])]

@@ -56,6 +56,20 @@ def test_recall_of_links_at_the_threshold(spark):
     assert out.where("n_links > 0").count() / (2 * n) >= 0.98
 
 
+def test_recall_of_links_in_a_large_group(spark):
+    rng = np.random.default_rng(7)
+    noise = rng.normal(size=(3000, 64))
+    noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+    vectors = noise.copy()
+    vectors[::3] = np.sqrt(0.94) * noise[1] + np.sqrt(0.06) * noise[::3]  # a third lies around one point
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = int((vectors @ vectors.T >= 0.93).sum()) - len(vectors)
+    assert links > 500_000
+    rows = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = similar_vectors(rows).agg({"n_links": "sum"}).first()[0]
+    assert 0.98 * links <= found <= links
+
+
 def test_odd_rows(spark):
     rows = [(None, [1.0, 0.0], 1), (4, [1.0, 0.01], 1), (4, [1.0, 0.01], 1), (None, [0.0, 1.0], 1)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")

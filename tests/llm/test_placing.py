@@ -41,6 +41,20 @@ def test_rules_and_templates(spark):
     assert empty.count() == 0
 
 
+@pytest.mark.parametrize("users", [20, 80])
+def test_bad_pages_of_many_users_are_judged_together(spark, users):
+    names = ["".join("abcdefghij"[int(c)] for c in f"{i:03d}") for i in range(users)]
+    urls = [f"https://host.test/{name}/post/{i}" for name in names for i in range(25)]
+    bad = len(urls)
+    urls += [f"https://host.test/docs/{i}" for i in range(4 * bad)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = [(i, int(i >= bad)) for i in range(len(urls)) if i >= bad or i % 25 < 14]
+    out = judge_urls(pages, {}, spark.createDataFrame(labels, "id long, good int"))
+    assert {(r.bad, r.verdict) for r in out.selectExpr(f"page_id < {bad} as bad", "verdict").distinct().collect()} == {
+        (True, "block"), (False, "allow")
+    }
+
+
 @pytest.mark.parametrize("mean", [0.0, 0.2, 3.0, 900.0])
 def test_cumulative_poisson(mean):
     steps = cumulative_poisson(mean)

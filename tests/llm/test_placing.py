@@ -55,6 +55,15 @@ def test_bad_pages_of_many_users_are_judged_together(spark, users):
     }
 
 
+def test_deep_branches_have_verdicts_of_their_own(spark):
+    names = ["".join("abcdefghij"[int(c)] for c in f"{i:03d}") for i in range(60)]
+    urls = [f"https://host.test/a/b/c/d/e/f/{kind}/{name}" for kind in ("good", "bad") for name in names]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(i < 60)) for i in range(120)], "id long, good int")
+    out = judge_urls(pages, {}, labels).select("template", "verdict").distinct().collect()
+    assert {tuple(r) for r in out} == {("/a/b/c/d/e/f/good/*", "allow"), ("/a/b/c/d/e/f/bad/*", "block")}
+
+
 @pytest.mark.parametrize("mean", [0.0, 0.2, 3.0, 900.0])
 def test_cumulative_poisson(mean):
     steps = cumulative_poisson(mean)

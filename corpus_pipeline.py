@@ -33,7 +33,7 @@ def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with all sources at equal shares."""
-    return source_mixing.mix(docs, jobs.SOURCE_WEIGHTS)
+    return source_mixing.mix(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,8 +22,6 @@ from salesatlas.llm import (
 from salesatlas.llm.pieces import unigram_model
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-#: Every source has the same share of the mixed corpus; sources that aren't named here share one more.
-SOURCE_WEIGHTS = {f"src{i}": 1.0 for i in range(20)} | {source_mixing.OTHER: 1.0}
 SHARDS = [f"shard-{i:03d}" for i in range(128)]
 
 
@@ -53,7 +51,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents with all sources at equal shares."""
-    return source_mixing.mix(table(spark, folder, "documents"), SOURCE_WEIGHTS)
+    return source_mixing.mix(table(spark, folder, "documents"))
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

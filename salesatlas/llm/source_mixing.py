@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesatlas.llm.shared import written
+
 #: The weight of all sources without one of their own.
 OTHER = "other"
 
@@ -24,11 +26,14 @@ def cumulative_poisson(mean: float) -> list[float]:
 
 
 def mix(
-    docs: DataFrame, weights: dict[str, float], size: float = 1.0, seed: int = 0,
+    docs: DataFrame, weights: dict[str, float] | None = None, size: float = 1.0, seed: int = 0,
     id_column: str = "doc_id", source_column: str = "source",
 ) -> DataFrame:
     """The documents drawn so that sources have shares in proportion to ``weights``, in random order.
 
+    Without ``weights`` all sources that the documents have get equal shares;
+    documents without a source count as one more.
+
     The expected result has ``size`` times as many rows as the input. A
     source's documents each come a Poisson-distributed number of times, with
     the rate that gives its share as the mean: a hash of ``seed`` and the id is
@@ -42,25 +47,28 @@ def mix(
     documents are passed over. Rows with equal ids and texts come equally
     often. The columns are those of ``docs``.
     """
-    names = [s for s in weights if s != OTHER]
-    group = F.when(F.col(source_column).isin(names), F.col(source_column)).otherwise(F.lit(None))
-    counted = docs.groupBy(group.alias("name")).count().collect()  # one row for each weight at most
-    counts = {OTHER if r["name"] is None else r["name"]: r["count"] for r in counted}
-    total = sum(weights.get(s, 0) for s in counts)
-    rows = size * sum(counts.values())
-    rates = {s: weights.get(s, 0) / total * rows / n if total else 0.0 for s, n in counts.items()}
-
-    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 12) + F.lit(0.5)) * F.lit(2.0**-52)
-    copies = F.lit(0)
-    for name, rate in rates.items():
-        steps = F.split(F.lit(",".join(map(repr, cumulative_poisson(rate)))), ",").cast("array<double>")
-        drawn = F.size(F.filter(steps, lambda x: x < u))
-        chosen = group.isNull() if name == OTHER else group == name
-        copies = F.when(chosen, drawn).otherwise(copies)
+    source, weight = F.col(source_column), F.lit(1.0)
+    if weights is not None:
+        names = [s for s in weights if s != OTHER]
+        source = F.when(source.isin(names), source)
+        weight = F.lit(float(weights.get(OTHER, 0)))
+        if names:
+            given = F.create_map(*(F.lit(x) for s in names for x in (s, float(weights[s]))))
+            weight = F.when(F.col("name").isNull(), weight).otherwise(F.element_at(given, F.col("name")))
+    counts = written(docs.groupBy(source.alias("name")).agg(F.count("*").alias("n")).withColumn("weight", weight))
+    rows, total = counts.agg(F.sum("n"), F.sum("weight")).first()
     number = "_copy"
-    while number in docs.columns:
+    while any(c.startswith(number) for c in docs.columns):
         number += "_"
-    every = docs.withColumn(number, copies).where(F.col(number) > 0)
+    rate = F.col("weight") / F.lit(total or 1.0) * F.lit(size * (rows or 0)) / F.col("n")
+    steps = F.udf(lambda mean: cumulative_poisson(mean), "array<double>")(rate)
+    # Written, so that Spark knows how small the table is
+    rates = written(counts.select(F.col("name").alias(f"{number}source"), steps.alias(f"{number}steps")))
+
+    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 12) + F.lit(0.5)) * F.lit(2.0**-52)
+    copies = F.size(F.filter(f"{number}steps", lambda x: x < u))
+    drawn = docs.join(rates, source.eqNullSafe(F.col(f"{number}source"))).withColumn(number, copies)
+    every = drawn.select(*docs.columns, number).where(F.col(number) > 0)
     every = every.withColumn(number, F.explode(F.sequence(F.lit(1), F.col(number))))
     place = F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col(number))
     return every.repartition(place).sortWithinPartitions(place).drop(number)

@@ -92,6 +92,12 @@ def test_sources_get_their_shares(spark):
     assert mix(odd, {"a": 1.0}).where("source is null").count() == 0 and mix(odd.limit(0), {"a": 1.0}).count() == 0
 
 
+def test_all_sources_get_equal_shares_without_weights(spark):
+    docs = spark.range(30000).selectExpr("id as doc_id", "case when id % 2 = 0 then 'large' when id % 30 > 1 then concat('site', id % 30) end as source")
+    counts = [r["count"] for r in mix(docs).groupBy("source").count().collect()]
+    assert len(counts) == 16 and all(abs(n - 30000 / 16) < 250 for n in counts)
+
+
 def test_shards_are_even_and_stay(spark):
     names = [f"s{i}" for i in range(12)]
     table = lookup_table(names)

@@ -55,8 +55,8 @@ def cuts(data: bytes, reach: int = 3) -> np.ndarray:
     return np.append(ends[ends < len(raw)], len(raw))
 
 
-def passages(places: list[int], data: bytes, min_words: int) -> list[tuple[int, int]]:
-    """Spans of repeated chunks in a row that hold ``min_words`` words; a place is start and size."""
+def passages(places: list[int], data: bytes, min_words: int, min_chars: int) -> list[tuple[int, int]]:
+    """Spans of repeated chunks in a row that hold enough words or characters; a place is start and size."""
     spans: list[list[int]] = []
     for place in sorted(places):
         start, size = place >> 32, place & 0xFFFFFFFF
@@ -64,17 +64,19 @@ def passages(places: list[int], data: bytes, min_words: int) -> list[tuple[int,
             spans[-1][1] = start + size
         else:
             spans.append([start, start + size])
-    return [(a, b) for a, b in spans if len(data[a:b].split()) >= min_words]
+    found = [(a, b, data[a:b].split()) for a, b in spans]
+    return [(a, b) for a, b, words in found if len(words) >= min_words or len(b"".join(words).decode()) >= min_chars]
 
 
 def without_repeated_passages(
-    docs: DataFrame, min_words: int = 20, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, min_words: int = 20, id_column: str = "doc_id", text_column: str = "text", min_chars: int = 200
 ) -> DataFrame:
     """The documents without the passages that an earlier document, or an earlier place, holds already.
 
     Texts are cut into chunks of seven words or so. Of equal chunks the first
     stays, by id and then by place in the text. Repeated chunks in a row are a
-    repeated passage if they hold ``min_words`` words, and are cut out; what a passage shares with its neighbours' chunks stays. All columns
+    repeated passage if they hold ``min_words`` words, and are cut out; what a passage shares with its neighbours' chunks stays.
+    Scripts without blanks have no such words, so ``min_chars`` characters besides white space are enough too. All columns
     are kept, with the text shortened, and two are added: ``removed_bytes`` and
     ``removed_spans``, an array of the start and end of each cut in the UTF-8
     text; columns that have these names are replaced.
@@ -127,7 +129,7 @@ def without_repeated_passages(
                 found = []
                 if places:
                     data = text.encode()
-                    found = passages(places, data, min_words)
+                    found = passages(places, data, min_words, min_chars)
                     if found:
                         edges = [0, *(x for span in found for x in span), len(data)]
                         text = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)).decode()

@@ -62,6 +62,14 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
     assert without_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_without_blanks_go_too(spark):
+    rng = random.Random(5)
+    text, new = ("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(800)) for _ in range(2))  # made-up text
+    docs = spark.createDataFrame([(1, text), (2, text), (3, new + text)], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in without_repeated_passages(docs).collect()}
+    assert out[1] == text and out[2] == "" and out[3].startswith(new) and len(out[3]) < 900
+
+
 def test_rows_without_or_with_equal_ids(spark):
     text, other = words(random.Random(3), 80), words(random.Random(4), 80)
     docs = spark.createDataFrame([(None, text), (1, text), (1, text), (1, other), (None, other)], "doc_id long, text string")

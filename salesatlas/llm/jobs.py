@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from salesatlas.llm import (
     embedding_dedup,
+    fill_in_middle,
+    filter_audit,
     quality_network,
     quality_rules,
     sampled_encoding,
@@ -18,6 +20,7 @@ from salesatlas.llm import (
     substring_dedup,
     token_counts,
     url_templates,
+    web_archives,
 )
 from salesatlas.llm.pieces import unigram_model
 
@@ -92,3 +95,24 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of near-copies of every document."""
     return simhash_dedup.near_copies(table(spark, folder, "documents"), shingle=4, radius=4)
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged to fill in its middle, with digests of the result and of the text rebuilt from it."""
+    found = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    original = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(original, 256).alias("restored_sha256"),
+    )
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record as read back from the archives that hold all pages."""
+    archives = web_archives.write_archives(table(spark, folder, "pages"))
+    return web_archives.archived_pages(web_archives.read_archives(archives))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove at each step of every order, for each source."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -14,19 +15,28 @@ from pyspark.sql import DataFrame, SparkSession
 SLICE_BYTES = 4_000_000
 
 
-def written(df: DataFrame) -> DataFrame:
-    """``df`` written once as Parquet to the shared checkpoint folder, and read from there.
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path for a new folder that the driver and all executors share.
 
-    Later steps start from these files, also after executors are lost. The
-    folder is the session's ``spark.checkpoint.dir``; only where that is unset
-    (a local session) a temporary folder takes its place.
+    It lies in the session's ``spark.checkpoint.dir``. Only a local session,
+    which has no other machines, may leave that unset and gets a temporary folder.
     """
-    spark = df.sparkSession
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
         folder = spark.sparkContext.getCheckpointDir()
-    path = f"{folder}/step-{uuid.uuid4().hex}"
+    return f"{folder}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet to the shared checkpoint folder, and read from there.
+
+    Later steps start from these files, also after executors are lost.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, "step")
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -34,6 +34,19 @@ def components(links: DataFrame) -> DataFrame:
     )
 
 
+def smallest_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, component_id)`` for every row of ``nodes (node, id)``: the smallest id that it reaches by links.
+
+    It is null if no node of the component has an id. Nodes are numbers of
+    their own, so an id may have any value. The ids of components are written
+    before they meet the nodes, so that adaptive execution can split a large one.
+    """
+    grouped = nodes.join(components(links), "node", "left")
+    grouped = written(grouped.select("node", "id", F.coalesce("component", "node").alias("component")))
+    lowest = written(grouped.groupBy("component").agg(F.min("id").alias("component_id")))
+    return grouped.join(lowest, "component").select("node", "component_id")
+
+
 def state(pairs: DataFrame) -> tuple:
     """A checksum of the rows, whatever their order."""
     return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())

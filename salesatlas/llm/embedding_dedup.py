@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesatlas.llm.components import components
+from salesatlas.llm.components import smallest_ids
 from salesatlas.llm.shared import written
 from salesatlas.llm.simhash_dedup import runs
 from salesatlas.llm.tiles import tiled
@@ -50,7 +50,7 @@ def pivots_of(vectors: DataFrame, most: int, threshold: float) -> np.ndarray:
     """
     n = vectors.count()
     wanted = min(most, math.ceil(8 * math.sqrt(n)))
-    rows = vectors.orderBy(F.xxhash64("node", F.lit(1)), "node").limit(wanted).select("unit").collect()
+    rows = vectors.orderBy(F.xxhash64("label", "unit"), "unit", "label").limit(wanted).select("unit").collect()
     points = np.array([np.frombuffer(r.unit, np.float64) for r in rows], np.float32)
     return well_apart(points, 2 * max(threshold, 0.0) ** 2 - 1)
 
@@ -98,10 +98,9 @@ def similar_vectors(
             yield pa.RecordBatch.from_arrays(columns, names=["id", "label", "unit"])
 
     units = written(usable.mapInArrow(scaled, "id long, label string, unit binary"))
-    # Rows with equal vectors are one node, named by its smallest id, or above all ids if it has none.
-    spare = F.lit(1 << 62).bitwiseOR(F.shiftrightunsigned(F.xxhash64("label", "unit"), 2))
-    node = F.coalesce(F.min("id"), spare).alias("node")
-    nodes = written(units.groupBy("label", "unit").agg(node, F.count("*").alias("copies")))
+    # Rows with equal vectors are one node.
+    nodes = units.groupBy("label", "unit").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    nodes = written(nodes.withColumn("node", F.monotonically_increasing_id()))
     by_length = {}
     for (size,) in nodes.select(F.length("unit")).distinct().collect():  # as a rule one length
         by_length[size] = pivots_of(nodes.where(F.length("unit") == size), most_pivots, threshold)
@@ -134,11 +133,9 @@ def similar_vectors(
 
     pairs = written(compared.mapInArrow(verified, "node long, links long, other long"))
     totals = pairs.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = components(pairs.select(F.col("node").alias("a"), F.col("other").alias("b")))
-    group = F.coalesce("component", "node")
-    nodes = nodes.join(totals, "node", "left").join(linked, "node", "left").select(
-        "label", "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.when(group < 1 << 62, group).alias("component_id"),
+    groups = smallest_ids(nodes.select("node", "id"), pairs.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    nodes = nodes.join(totals, "node", "left").join(groups, "node").select(
+        "label", "unit", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
     )
     linked = units.join(nodes, ["label", "unit"]).select("id", "n_links", "component_id")
     alone = rows.where(F.col("label").isNull() | ~F.coalesce(fine, F.lit(False)))
@@ -178,7 +175,7 @@ def tile_pairs(keys: tuple, rows: dict[str, np.ndarray], threshold: float, share
         first = np.where(common.any(axis=2), described[a[open_]], np.iinfo(np.int32).max).min(axis=1)
         counted[open_] &= (first == keys[1]) & (common.sum(axis=(1, 2)) >= shared)
         found.append((a[counted], b[counted]))
-    a, b = (np.concatenate([pair[i] for pair in found]) for i in (0, 1))
+    a, b = (np.concatenate([np.zeros(0, np.int64), *(pair[i] for pair in found)]) for i in (0, 1))
     links = np.zeros(len(node), np.int64)
     np.add.at(links, a, copies[b])
     np.add.at(links, b, copies[a])

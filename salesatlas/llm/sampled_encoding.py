@@ -16,14 +16,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesatlas.llm.pieces import Vocabulary, by_distance, edges, groups, vocabulary
 from salesatlas.llm.shared import text_slices, texts_of
 
-#: Bytes of text whose lattices a worker holds at once.
-SLICE = 3_000_000
+#: Bytes of text that a worker samples at once.
+SLICE = 400_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -45,12 +45,39 @@ def gumbel(x: np.ndarray) -> np.ndarray:
 
 
 class Choices:
-    """At each position of the units: the pieces to go on with, and their probabilities."""
+    """At each position of the units met so far: the pieces to go on with, and their probabilities.
 
-    def __init__(self, vocab: Vocabulary, units: list[str], smoothing: float):
-        lattice = edges(vocab, units)
+    Units stay for the next slices of text, so that common words are solved
+    once. When there are ``limit`` edges, those that the next slice lacks go.
+    """
+
+    def __init__(self, vocab: Vocabulary, smoothing: float, limit: int = 1_500_000):
+        self.vocab, self.smoothing, self.limit = vocab, smoothing, limit
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.text = ""
+        # For each edge, in order of its start
+        self.start, self.end, self.piece = (np.zeros(0, np.int32) for _ in range(3))
+        self.n_ids, self.log_p, self.upto = np.zeros(0, np.int8), np.zeros(0), np.zeros(0)
+        # For each position: its first edge and how many there are. For each unit: where it starts and ends
+        self.at, self.size, self.first, self.last = (np.zeros(0, np.int32) for _ in range(4))
+
+    def places(self, units: list[str]) -> np.ndarray:
+        """The number of each unit here; new ones are added."""
+        new = [u for u in units if u not in self.known]
+        if new:
+            if len(self.start) > self.limit:
+                self.forget()
+                new = units
+            self.add(new)
+        return np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+
+    def add(self, units: list[str]) -> None:
+        lattice = edges(self.vocab, units)
         unit_end = np.repeat(lattice.last, lattice.last - lattice.first + 1)
-        weight = smoothing * vocab.scores[lattice.piece]
+        weight = self.smoothing * self.vocab.scores[lattice.piece]
         mass = np.zeros(lattice.nodes)  # log of the summed weight of all ways from a position to its unit's end
         log_p = np.zeros(len(weight))
         for at in by_distance(unit_end[lattice.start] - lattice.start):
@@ -62,23 +89,28 @@ class Choices:
             total = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, sizes)), begins))
             mass[start[begins]] = total
             log_p[at] = value - np.repeat(total, sizes)
-        del weight, mass
-        order = np.argsort(lattice.start, kind="stable").astype(np.int32)
-        self.start, self.end, self.log_p = lattice.start[order], lattice.end[order], np.minimum(log_p[order], 0.0)
-        self.piece, self.n_ids = lattice.piece[order], lattice.n_ids[order]
-        del log_p, order
-        begins = groups(self.start)
-        sizes = np.diff(np.append(begins, len(self.start)))
-        self.log_p[begins[sizes == 1]] = 0.0
-        p = np.exp(self.log_p)
-        self.upto = np.cumsum(p)
-        self.upto -= np.repeat(self.upto[begins] - p[begins], sizes)
-        self.upto[begins + sizes - 1] = 2.0
-        self.at = np.zeros(lattice.nodes, np.int32)
-        self.at[self.start[begins]] = begins
-        self.size = np.zeros(lattice.nodes, np.int32)
-        self.size[self.start[begins]] = sizes
-        self.first, self.last, self.text, self.vocab = lattice.first, lattice.last, lattice.text, vocab
+        order = np.argsort(lattice.start, kind="stable")
+        start, log_p = lattice.start[order], np.minimum(log_p[order], 0.0)
+        begins = groups(start)
+        sizes = np.diff(np.append(begins, len(start)))
+        log_p[begins[sizes == 1]] = 0.0
+        p = np.exp(log_p)
+        upto = np.cumsum(p)
+        upto -= np.repeat(upto[begins] - p[begins], sizes)
+        upto[begins + sizes - 1] = 2.0
+        at, size = np.zeros(lattice.nodes, np.int32), np.zeros(lattice.nodes, np.int32)
+        at[start[begins]] = begins + len(self.start)
+        size[start[begins]] = sizes
+        shift = len(self.at)
+        self.known.update(zip(units, range(len(self.first), len(self.first) + len(units)), strict=True))
+        self.text += lattice.text + self.vocab.separator  # one character for each position
+        for name, more in {
+            "start": start + shift, "end": lattice.end[order] + shift, "piece": lattice.piece[order],
+            "n_ids": lattice.n_ids[order], "log_p": log_p, "upto": upto, "at": at, "size": size,
+            "first": lattice.first + shift, "last": lattice.last + shift,
+        }.items():
+            old = getattr(self, name)
+            setattr(self, name, np.concatenate([old, more.astype(old.dtype)]))
 
     def pick(self, node: np.ndarray, u: np.ndarray) -> np.ndarray:
         edge = self.at[node]
@@ -123,8 +155,13 @@ class Choices:
         return out
 
 
-def sampled_paths(choices: Choices, sizes: np.ndarray, places: np.ndarray, keys: np.ndarray, k: int) -> Iterator[tuple]:
-    """Up to ``k`` paths of each text as ``(text, rank, edges, log-probability, log inclusion probability)``."""
+def sampled_paths(
+    choices: Choices, sizes: np.ndarray, places: np.ndarray, keys: np.ndarray, wanted: list[int]
+) -> Iterator[tuple]:
+    """The ``wanted`` number of paths of each text, or all it has, with the best first.
+
+    A path is ``(text, rank, edges, log-probability, log inclusion probability)``.
+    """
     n = len(sizes)
     offsets = np.cumsum(sizes) - sizes
     number = np.arange(len(places)) - np.repeat(offsets, sizes)
@@ -133,7 +170,7 @@ def sampled_paths(choices: Choices, sizes: np.ndarray, places: np.ndarray, keys:
     # A text's next path: perturbed value; edges before the fork; edge and unit of the fork; log-probability before it
     root = gumbel(keys)
     todo = {t: (float(root[t]), None, -1, -1, 0.0) for t in range(n)}
-    for rank in range(k):
+    for rank in range(max(wanted, default=0)):
         if not todo:
             break
         texts = np.fromiter(todo, np.int64, len(todo))
@@ -171,14 +208,15 @@ def sampled_paths(choices: Choices, sizes: np.ndarray, places: np.ndarray, keys:
             if b > a:
                 # The other edges at each step are a subtree, whose value lies below that of this path.
                 other = upto - log_p[a:b] + log_rest[a:b] + noise[a:b]
-                best = np.argpartition(-other, k - rank)[: k - rank + 1] if b - a > k - rank + 1 else np.arange(b - a)
+                more = wanted[t] - rank
+                best = np.argpartition(-other, more)[: more + 1] if b - a > more + 1 else np.arange(b - a)
                 for j in best.tolist():
                     if other[j] > -np.inf:
                         edge, log_before = int(walked[a + j]), float(upto[j] - log_p[a + j])
                         step = len(own) - int(b - a) + j
                         heapq.heappush(agenda[t], (below(value, float(other[j])), rank, step, (edge,), log_before))
         draws = uniform(mixed(keys ^ np.uint64(rank + 1))[:, None] + np.arange(2, dtype=np.uint64) * GOLDEN).tolist()
-        again = texts.tolist() if rank + 1 < k else []
+        again = [t for t in texts.tolist() if rank + 1 < wanted[t]]
         todo = {t: forked_path(choices, agenda[t], paths[t], draws[t]) for t in again if agenda[t]}
     for t in range(n):
         bound = -agenda[t][0][0] if agenda[t] else -np.inf
@@ -213,9 +251,32 @@ def below(bound: float, value: float) -> float:
     return max(-bound, -value) + math.log1p(math.exp(-abs(bound - value)))
 
 
+def refilled(found: list[tuple], wanted: list[int]) -> list[tuple]:
+    """The paths, with those of a text repeated in turn until it has the wanted number."""
+    own: dict[int, list[tuple]] = {}
+    for path in found:
+        own.setdefault(path[0], []).append(path)
+    return [(t, rank, *paths[rank % len(paths)][2:]) for t, paths in own.items() for rank in range(wanted[t])]
+
+
+def copies_encoded(docs: DataFrame, model: bytes, most: int = 16) -> DataFrame:
+    """One sampled encoding for every row, where copies of a document get different ones.
+
+    Copies are rows with equal ``doc_id`` and ``text``. Samples are drawn
+    without replacement for up to ``most`` copies at once, so no task holds all
+    copies of a document that is repeated very often; copies of a text with
+    fewer segmentations share them. Returns what ``sample_encodings`` does.
+    """
+    counted = docs.groupBy("doc_id", "text").count()
+    group = F.explode(F.sequence(F.lit(0), F.floor((F.col("count") - 1) / most)))
+    groups = counted.select("*", group.alias("group"))
+    k = F.least(F.lit(most), F.col("count") - F.col("group") * most)
+    return sample_encodings(groups, model, k=k, seed=F.col("group").cast("int"), refill=True)
+
+
 def sample_encodings(
-    docs: DataFrame, model: bytes, k: int = 2, smoothing: float = 1.0, seed: int = 0,
-    id_column: str = "doc_id", text_column: str = "text",
+    docs: DataFrame, model: bytes, k: int | Column = 2, smoothing: float = 1.0, seed: int | Column = 0,
+    id_column: str = "doc_id", text_column: str = "text", refill: bool = False,
 ) -> DataFrame:
     """``k`` distinct random segmentations of every whole text, drawn without replacement.
 
@@ -226,18 +287,23 @@ def sample_encodings(
     log-probabilities: below 1 evens them out. ``model`` is a unigram model file. The noise depends on ``seed``
     and the id alone, so a lost task gives the same sample again.
 
-    A text with fewer than ``k`` segmentations returns all of them; an empty or
-    null text has one, without tokens. Rows with equal ids and texts get equal
+    ``k`` (1 at least) and ``seed`` may be columns. A text with fewer than ``k``
+    segmentations returns all of them, or repeats them up to ``k`` with
+    ``refill``; an empty or null text has one, without tokens. Rows with equal ids and texts get equal
     samples. Other columns are ignored.
     """
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(model)
+        choices = Choices(vocab, smoothing)
         for batch in text_slices(batches, limit=SLICE):
             sizes, places, units = vocab.units(texts_of(batch))
+            places = choices.places(units)[places]
             keys = mixed(batch.column("key").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
-            choices = Choices(vocab, units or [" "], smoothing)
-            found = list(sampled_paths(choices, sizes, places, keys, k))
+            wanted = batch.column("k").to_pylist()
+            found = list(sampled_paths(choices, sizes, places, keys, wanted))
+            if refill:
+                found = refilled(found, wanted)
             chosen = np.concatenate([np.zeros(0, np.int64), *(own for _, _, own, _, _ in found)])
             path_ends = np.cumsum([0, *(len(own) for _, _, own, _, _ in found)])
             ends = np.concatenate([[0], np.cumsum(choices.n_ids[chosen], dtype=np.int32)])[path_ends].astype(np.int32)
@@ -254,7 +320,8 @@ def sample_encodings(
             )
 
     key = F.xxhash64(F.lit(seed), F.col(id_column))
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), key.alias("key"))
+    text, number = F.col(text_column).alias("text"), F.lit(k).cast("int").alias("k")
+    rows = docs.select(F.col(id_column).alias("id"), text, key.alias("key"), number)
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
         sampled, f"`{id_column}` {kind}, sample int, ids array<int>, log_prob double, log_inclusion double"

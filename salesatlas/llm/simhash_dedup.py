@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesatlas.llm.components import components
+from salesatlas.llm.components import smallest_ids
 from salesatlas.llm.shared import text_slices, written
 from salesatlas.llm.tiles import tiled
 
@@ -115,7 +115,7 @@ def tile_links(values: list[int], parts: list[int], within_one: bool, radius: in
 
 
 def links(values: DataFrame, radius: int) -> DataFrame:
-    """Links ``(a, b)`` between the nodes of ``values (fingerprint, node)`` that tie all near ones together.
+    """Links ``(a, b)`` between the distinct ``values (fingerprint)`` that tie all near ones together.
 
     The 64 bits are cut into ``radius + 2`` blocks. Fingerprints at most
     ``radius`` bits apart agree in two whole blocks at least, so the trees are
@@ -127,15 +127,14 @@ def links(values: DataFrame, radius: int) -> DataFrame:
     masks = [((1 << b) - 1) ^ ((1 << a) - 1) for a, b in zip(edges, edges[1:], strict=False)]
     pairs = [int(np.uint64(a | b).view(np.int64)) for a, b in combinations(masks, 2)]
     shards = F.posexplode(F.array(*(F.col("fingerprint").bitwiseAND(F.lit(m)) for m in pairs))).alias("mask", "kept")
-    rows = tiled(values.select("fingerprint", "node", shards), ["mask", "kept"], "fingerprint", TILE)
+    rows = tiled(values.select("fingerprint", shards), ["mask", "kept"], "fingerprint", TILE)
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, columns in runs(batches, ["mask", "kept", "tile_a", "tile_b"], ["fingerprint", "node", "part"]):
+        for keys, columns in runs(batches, ["mask", "kept", "tile_a", "tile_b"], ["fingerprint", "part"]):
             values = columns["fingerprint"].view(np.uint64).tolist()
-            node = dict(zip(values, columns["node"].tolist(), strict=True))
             found = list(tile_links(values, columns["part"].tolist(), keys[2] == keys[3], radius))
             if found:
-                ends = [pa.array([node[x[i]] for x in found], pa.int64()) for i in (0, 1)]
+                ends = [pa.array(np.array([x[i] for x in found], np.uint64).view(np.int64)) for i in (0, 1)]
                 yield pa.RecordBatch.from_arrays(ends, names=["a", "b"])
 
     return rows.mapInArrow(linked, "a long, b long")
@@ -177,12 +176,9 @@ def near_copies(
     no linked row has an id. Repeated rows come back as often as they came.
     """
     found = written(fingerprints(docs, shingle, id_column, text_column))
-    # A fingerprint that only rows without an id have gets a node of its own above all ids.
-    spare = F.lit(1 << 62).bitwiseOR(F.shiftrightunsigned("fingerprint", 2))
-    values = written(found.groupBy("fingerprint").agg(F.coalesce(F.min("id"), spare).alias("node")))
-    grouped = values.join(components(links(values, radius)), "node", "left")
-    component = F.coalesce("component", "node")
-    grouped = grouped.select("fingerprint", F.when(component < 1 << 62, component).alias("component_id"))
+    values = written(found.groupBy("fingerprint").agg(F.min("id").alias("id")))
+    nodes = values.select(F.col("fingerprint").alias("node"), "id")
+    grouped = smallest_ids(nodes, links(values, radius)).withColumnRenamed("node", "fingerprint")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return found.join(grouped, "fingerprint").select(
         F.col("id").alias(id_column), digits.alias("fingerprint"), "component_id"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesatlas.llm.shared import text_slices
+from salesatlas.llm.shared import text_slices, written
 
 #: A random number for each byte value.
 GEAR = np.random.default_rng(7).integers(0, 1 << 16, 256).astype(np.uint16)
@@ -106,26 +106,30 @@ def without_repeated_passages(
                 names=["digest", "id", "version", "place"],
             )
 
-    named = docs.withColumnsRenamed({id_column: "id", text_column: "text"}).select("id", "text")
+    named = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = named.schema["id"].dataType.simpleString()
     version = F.hash("text").alias("version")
     chunks = named.where("text <> ''").select("id", "text", version)
     chunks = chunks.mapInArrow(chunked, f"digest long, id {kind}, version int, place long")
     occurrence = F.struct("id", "version", "place")
     firsts = chunks.groupBy("digest").agg(F.min(occurrence).alias("first"), F.max(occurrence).alias("last"))
-    firsts = firsts.where("first <> last").select("digest", "first")
+    # Written, so that both sides of the join are plain tables and adaptive execution can split a very common chunk.
+    firsts = written(firsts.where("first <> last").select("digest", "first"))
     repeats = chunks.join(firsts, "digest").where(~occurrence.eqNullSafe(F.col("first")))
-    repeats = repeats.groupBy("id", "version").agg(F.collect_set("place").alias("_places"))
-    repeats = repeats.select(F.col("id").alias("_id"), F.col("version").alias("_version"), "_places")
+    repeats = repeats.groupBy("id", "version").agg(F.collect_set("place").alias("places"))
     rest = [c for c in docs.columns if c not in ("removed_bytes", "removed_spans")]
-    same = F.col(id_column).eqNullSafe(F.col("_id")) & (F.hash(text_column) == F.col("_version"))
-    joined = docs.select(*rest).join(repeats, same, "left").select(*rest, "_places")
+    # The table's own columns lie in a struct, so they may have any name.
+    own = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in rest)).alias("own"), F.col(id_column).alias("doc"), F.hash(text_column).alias("hash")
+    )
+    same = F.col("doc").eqNullSafe(F.col("id")) & (F.col("hash") == F.col("version"))
+    joined = own.join(repeats, same, "left").select("own.*", "places").toDF(*(f"c{i}" for i in range(len(rest) + 1)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = rest.index(text_column)
-        for batch in text_slices(batches, text_column):
+        for batch in text_slices(batches, f"c{at}"):
             texts, removed, spans = [], [], []
-            for text, places in zip(batch.column(at).to_pylist(), batch.column("_places").to_pylist(), strict=True):
+            for text, places in zip(batch.column(at).to_pylist(), batch.column(len(rest)).to_pylist(), strict=True):
                 found = []
                 if places:
                     data = text.encode()

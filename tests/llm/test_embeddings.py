@@ -33,6 +33,8 @@ def test_links_equal_brute_force(spark, monkeypatch):
             rows.append((len(rows) * 3, (base + noise).astype(np.float32).tolist(), int(i % 3)))
     rows += [(1001, None, 1), (1002, [0.0] * 16, 1), (1003, [float("nan")] * 16, 1), (1004, [None] * 16, 1)]
     rows += [(1005, rows[0][1], None), (1006, rows[0][1], 0), (1007, rows[0][1], 0), (1008, [1.0, 2.0], 0), (1009, [], 0)]
+    far = 2**62 - 90  # ids on both sides of zero and far beyond it
+    rows = [(i - 90 if i % 2 else i + far, *rest) for i, *rest in rows]
     expected = brute_force(rows, 0.93)
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
     for tile in (2048, 5):

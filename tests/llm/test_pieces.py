@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from salesatlas.llm.pieces import UNIGRAM_TYPE, unigram_model, vocabulary
-from salesatlas.llm.sampled_encoding import Choices, decode, mixed, sample_encodings, sampled_paths
+from salesatlas.llm.sampled_encoding import Choices, copies_encoded, decode, mixed, sample_encodings, sampled_paths
 from salesatlas.llm.token_counts import best_segmentations, count_tokens
 
 with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
@@ -76,14 +76,16 @@ def all_paths(choices: Choices, unit: int) -> dict[tuple, float]:
 def test_samples_are_distinct_and_follow_sampling_without_replacement():
     vocab = vocabulary(MODEL)
     sizes, places, units = vocab.units(["in on"])
-    choices = Choices(vocab, units, 0.3)
+    choices = Choices(vocab, 0.3)
+    choices.places(["other", "on"])
+    places = choices.places(units)[places]
     whole = {a + b: p + q for a, p in all_paths(choices, places[0]).items() for b, q in all_paths(choices, places[1]).items()}
     assert math.isclose(sum(map(math.exp, whole.values())), 1, rel_tol=1e-9)
     n, k = 20000, 3
     keys = mixed(np.arange(n, dtype=np.uint64))
     drawn: dict[int, list] = {}
     included = Counter()
-    for text, _, own, log_p, inclusion in sampled_paths(choices, np.repeat(sizes, n), np.tile(places, n), keys, k):
+    for text, _, own, log_p, inclusion in sampled_paths(choices, np.repeat(sizes, n), np.tile(places, n), keys, [k] * n):
         path = tuple(own.tolist())
         assert math.isclose(log_p, whole[path], abs_tol=1e-9)
         drawn.setdefault(text, []).append(path)
@@ -123,6 +125,30 @@ def test_sampled_encodings_decode_to_the_text(spark):
     assert again == {(r.doc_id, r.sample, tuple(r.ids)) for r in out}
 
 
+def test_forgotten_lattices_change_nothing():
+    vocab = vocabulary(MODEL)
+    sizes, places, units = vocab.units(["The cat sat on the mat.", "on the other hand"])
+    keys = mixed(np.arange(2, dtype=np.uint64))
+    found = []
+    for limit in (10, 10**6):
+        choices = Choices(vocab, 1.0, limit)
+        for some in (["▁cat", "▁dog"], ["▁sat", "▁mat."], units):
+            at = choices.places(some)
+        paths = sampled_paths(choices, sizes, at[places], keys, [3, 2])
+        found.append([(t, rank, choices.ids(own).tolist(), total) for t, rank, own, total, _ in paths])
+        assert len(choices.known) == (len(units) if limit == 10 else len({"▁dog", *units}))
+    assert found[0] == found[1] and len(found[0]) == 5
+
+
+def test_copies_of_a_document_get_different_samples(spark):
+    rows = [(1, "The cat sat on the mat.")] * 7 + [(2, "a")] * 5 + [(3, "once")] + [(None, None)] * 2 + [(4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = decode(copies_encoded(docs, MODEL, most=4), MODEL).collect()
+    assert Counter((r.doc_id, r.text) for r in out) == Counter((i, t or "") for i, t in rows)
+    assert len({tuple(r.ids) for r in out if r.doc_id == 1}) >= 4
+    assert copies_encoded(docs.limit(0), MODEL).count() == 0
+
+
 def test_counts_of_odd_rows(spark):
     docs = spark.createDataFrame([(i, t, 1.0) for i, t in ODD], "doc_id long, text string, score double")
     out = [(r.doc_id, r.n_tokens) for r in count_tokens(docs, MODEL).collect()]

@@ -43,7 +43,8 @@ def texts() -> list[tuple[int, str | None]]:
 
 
 def test_groups_equal_brute_force(spark, monkeypatch):
-    rows = texts()
+    far = 2**62 - 60  # ids on both sides of zero and far beyond it
+    rows = [(i - 30 if i % 2 else i + far, t) for i, t in texts()]
     values = {i: plain_fingerprint(t) for i, t in rows}
     expected = smallest_reachable(values, 4)
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, fingerprint string")

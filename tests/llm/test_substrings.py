@@ -75,3 +75,34 @@ def test_rows_without_or_with_equal_ids(spark):
     docs = spark.createDataFrame([(None, text), (1, text), (1, text), (1, other), (None, other)], "doc_id long, text string")
     out = sorted(((r.doc_id, len(r.text)) for r in without_repeated_passages(docs).collect()), key=str)
     assert out == sorted([(None, len(text)), (None, len(other)), (1, 0), (1, 0), (1, 0)], key=str)
+
+
+def brute_force(texts: dict[int, str], min_words: int) -> dict[int, list[tuple[int, int]]]:
+    """Runs of chunks that stand earlier in some text, if they hold enough words."""
+    seen, found = set(), {}
+    for key in sorted(texts):
+        data = texts[key].encode()
+        ends = [0, *cuts(data).tolist()] if data else []
+        spans: list[tuple[int, int]] = []
+        for a, b in zip(ends, ends[1:], strict=False):
+            if data[a:b] in seen:
+                joined = spans and spans[-1][1] == a
+                spans[-1:] = [(spans[-1][0], b)] if joined else [*spans[-1:], (a, b)]
+            seen.add(data[a:b])
+        found[key] = [(a, b) for a, b in spans if len(data[a:b].split()) >= min_words]
+    return found
+
+
+def test_same_as_going_through_all_chunks_in_order(spark):
+    rng = random.Random(8)
+    passages = [words(rng, rng.randint(5, 60)) for _ in range(12)]
+    texts = {i: " ".join(rng.choice(passages) if rng.random() < 0.5 else words(rng, 20) for _ in range(rng.randint(0, 6))) for i in range(-30, 90)}
+    names = ["id", "_id", "places", "version", "own", "hash", "c1", "a.b"]
+    schema = "doc_id long, text string, " + ", ".join(f"`{n}` int" for n in names)
+    docs = spark.createDataFrame([(i, t, *range(len(names))) for i, t in texts.items()], schema)
+    out = without_repeated_passages(docs, min_chars=10**6)
+    assert out.columns == [*docs.columns, "removed_bytes", "removed_spans"]
+    rows = out.collect()
+    assert {r.doc_id: [tuple(s) for s in r.removed_spans] for r in rows} == brute_force(texts, 20)
+    assert any(r.removed_spans for r in rows) and all(tuple(r)[2:10] == tuple(range(8)) for r in rows)
+    assert without_repeated_passages(docs.limit(0)).count() == 0

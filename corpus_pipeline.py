@@ -27,7 +27,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without passages that others hold already; those of which nothing is left go."""
     found = substring_dedup.without_repeated_passages(docs)
-    left = found.where((F.col("removed_bytes") == 0) | (F.trim("text") != ""))
+    left = found.where((F.col("removed_bytes") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
@@ -37,8 +37,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """A sampled encoding of every document."""
-    return sampled_encoding.sample_encodings(docs, jobs.tokenizer(), k=1)
+    """A sampled encoding of every document; the copies that mixing made get different ones."""
+    return sampled_encoding.copies_encoded(docs, jobs.tokenizer())
 
 
 STAGES = [

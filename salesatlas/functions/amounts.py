@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 # with an optional point and digits (or a point and digits), an optional
 # exponent, optional blanks. It rejects 'NaN', 'inf', '5d', '2,5' and
 # full-width digits, all of which Spark's own cast would accept or misread.
-NUMBER_PATTERN = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*$"
+NUMBER_PATTERN = r"^[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
 
 # Exact types used to average amounts without binary rounding: amounts with a
 # fraction, and larger ones that have none left.

@@ -128,6 +128,34 @@ def sold_material_products(sales: DataFrame, cleaned_bom: DataFrame) -> DataFram
     return sold.join(cleaned_bom.select("product_id", "mat_id"), "product_id").select("mat_id", "prod_descr").distinct()
 
 
+def usage_rates(sales: DataFrame, cleaned_bom: DataFrame, start_year: int, end_year: int) -> DataFrame:
+    """``(prod_descr, mat_id, rate)``: material needed for each unit sold of a description within the years.
+
+    Order lines are counted per product first, as one line needs the same
+    material whatever its quantity. Pairs without a known need, and
+    descriptions that sold nothing in sum, have no rate. A NULL description is one of its own.
+    """
+    sold = sales.where(in_years(F.col("order_date"), start_year, end_year)).groupBy("product_id", "prod_descr").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("sales_quantity").alias("units"))
+    units = sold.groupBy(F.col("prod_descr").alias("_descr")).agg(F.sum("units").alias("units")).where("units > 0")
+    needs = sold.join(valued_bom(cleaned_bom), "product_id").groupBy("prod_descr", "mat_id").agg(
+        F.sum(F.col("_lines") * F.col("total_materials_required")).alias("needed"))
+    return (
+        needs.where("needed is not null").join(units, F.col("prod_descr").eqNullSafe(F.col("_descr")))
+        .select("prod_descr", "mat_id", (F.col("needed") / F.col("units")).alias("rate"))
+    )
+
+
+def implied_needs(rates: DataFrame, forecasts: DataFrame, values: list[str]) -> DataFrame:
+    """Material needs ``(mat_id, year, *values)`` that follow from sales forecasts ``(prod_descr, year, *values)``.
+
+    This multiplies the sparse matrix of rates with the forecasts. A NULL forecast adds nothing.
+    """
+    sold = forecasts.withColumnRenamed("prod_descr", "_descr")
+    joined = rates.join(sold, F.col("prod_descr").eqNullSafe(F.col("_descr")))
+    return joined.groupBy("mat_id", "year").agg(*(F.sum(F.col("rate") * F.col(v)).alias(v) for v in values))
+
+
 def material_products(materials: DataFrame) -> DataFrame:
     """Distinct (material, product description) pairs over all dates."""
     return materials.select("mat_id", "prod_descr").distinct()

@@ -8,6 +8,8 @@ folder under a name and a version, and read back by name.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -233,6 +235,38 @@ def forecast_materials_for_year(spark: SparkSession, source_dir: str, plan: Plan
     return drift.forecast_for_year(fc, plan.end_year, plan.forecast_year, time_col="year")
 
 
+def material_needs_from_sales_forecast(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
+    """Material needs that follow from the sales forecasts, beside the forecasts of the materials themselves.
+
+    One row per material and year of the period after its last year, for the
+    drift baseline and for the stored models. A large gap between the two
+    numbers of a method tells that sales and supply plans disagree.
+    """
+    run = Run(spark, source_dir, plan=plan)
+
+    def values(forecasts: DataFrame, key: str, time: str, value: str, name: str) -> DataFrame:
+        return forecasts.select(key, F.to_date(time).alias("year"), F.col(value).cast("double").alias(name))
+
+    sales = values(_sales_drift(run, plan.period), "prod_descr", "forecast_timestamp", "forecast_value", "drift").unionByName(
+        values(sales_forecast(_model(run, SALES_MODEL), plan.period, plan.level), "prod_descr", "forecast_timestamp",
+               "forecast_value", "model"), allowMissingColumns=True)
+    rates = demand.usage_rates(run.sales(), run.cleaned_bom, plan.start_year, plan.end_year)
+    implied = demand.implied_needs(rates, sales, ["drift", "model"])
+    found = [
+        implied.withColumnsRenamed({"drift": "drift_implied_need", "model": "model_implied_need"}),
+        values(_materials_drift(run, plan.period), "mat_id", "year", "total_materials_required", "drift_forecast"),
+        values(models.forecast(_model(run, MATERIAL_MODEL), "mat_id", plan.period, plan.level), "mat_id",
+               "forecast_timestamp", "forecast_value", "model_forecast"),
+    ]
+    columns = ["drift_implied_need", "drift_forecast", "model_implied_need", "model_forecast"]
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+    both = both.groupBy("mat_id", "year").agg(*(F.sum(c).alias(c) for c in columns))
+    last = run.yearly_materials().groupBy("mat_id").agg(F.max("year").alias("last"))
+    ahead = F.explode(F.sequence(F.lit(12), F.lit(12 * plan.period), F.lit(12)))
+    years = last.select("mat_id", "last", ahead.alias("months")).select("mat_id", F.add_months("last", F.col("months")).alias("year"))
+    return years.join(both, ["mat_id", "year"], "left").select("mat_id", "year", *columns)
+
+
 def model_metric_means(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Mean fit statistics of both models, named by model and statistic."""
     run = Run(spark, source_dir, plan=plan)

@@ -463,3 +463,25 @@ SELECT a.prod_descr, a.actual, f.forecast_value AS forecast, abs(a.actual - f.fo
        a.actual >= f.prediction_interval_lower_bound AND a.actual <= f.prediction_interval_upper_bound AS inside
 FROM fc f JOIN actual a ON f.prod_descr IS NOT DISTINCT FROM a.prod_descr
 WHERE year(f.forecast_timestamp) = 2023"""
+
+# Columns of the drift baseline alone; the models' numbers have no statement.
+MATERIAL_NEEDS_BY_DRIFT = f"""
+WITH {_MATERIAL_FACTS.strip()}, {_YEARLY_SALES}, {_YEARLY_MATERIALS},
+sales_fc AS ({SALES_DRIFT_FORECAST}),
+material_fc AS ({MATERIAL_DRIFT_FORECAST}),
+units AS (SELECT prod_descr, sum(total_sales) AS units FROM yearly_sales GROUP BY ALL HAVING sum(total_sales) > 0),
+rates AS (
+    SELECT f.prod_descr, f.mat_id, sum(f.total_materials_required) / any_value(u.units) AS rate
+    FROM material_facts f JOIN units u ON f.prod_descr IS NOT DISTINCT FROM u.prod_descr
+    WHERE year(f.order_date) BETWEEN 2015 AND 2023 GROUP BY ALL
+),
+implied AS (
+    SELECT r.mat_id, year(s.forecast_timestamp) AS y, sum(r.rate * s.forecast_value) AS need
+    FROM rates r JOIN sales_fc s ON r.prod_descr IS NOT DISTINCT FROM s.prod_descr GROUP BY ALL
+),
+years AS (SELECT mat_id, max(year(year)) + h AS y FROM yearly_materials, range(1, 6) t(h) GROUP BY mat_id, h)
+SELECT y.mat_id, make_date(y.y, 1, 1) AS year, i.need AS drift_implied_need,
+       f.total_materials_required AS drift_forecast
+FROM years y LEFT JOIN implied i USING (mat_id, y)
+LEFT JOIN material_fc f ON f.mat_id = y.mat_id AND year(f.year) = y.y
+"""

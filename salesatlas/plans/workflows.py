@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesatlas.forecasting import drift, models
-from salesatlas.operators import changelog, cleaning, demand, geo, markets, segmentation
-from salesatlas.plans.context import COUNTRIES, END_YEAR, FORECAST_YEAR, LEVEL, PERIOD, SEGMENTS, START_YEAR
+from salesatlas.operators import cleaning, demand, geo, markets, segmentation
+from salesatlas.plans.context import COUNTRIES, END_YEAR, FORECAST_YEAR, LEVEL, PERIOD, SEGMENTS, START_YEAR, Run
 from salesatlas.plans.forecast_jobs import MATERIAL_MODEL, SALES_MODEL
 from salesatlas.sources.extracts import read_extract
 from salesatlas.sources.schemas import COORDINATES
@@ -115,8 +115,8 @@ def market_segmentation_run(spark: SparkSession, source_dir: str, out_dir: str |
         return segmentation.segment_customers(points, model)
 
     segs = step("segment_customers", segments)
-    orders = changelog.current_orders(extract("sales_orders"))
-    items = changelog.current_order_items(extract("order_items"))
+    merged = Run(spark, source_dir)
+    orders, items = merged.current_orders, merged.current_items
     customers = step("customers_per_region", lambda: markets.customers_per_region(segs, orders))
     revenue = step("revenue_per_region",
                    lambda: markets.revenue_per_region(segs, markets.customer_revenue(items, orders)))
@@ -139,9 +139,13 @@ MATERIAL_COLUMNS = [
 def forecasting_run(spark: SparkSession, source_dir: str, countries=COUNTRIES, start_year: int = START_YEAR,
                     end_year: int = END_YEAR, period: int = PERIOD, forecast_year: int = FORECAST_YEAR,
                     run_id: str = "standard", out_dir: str | None = None, resume: bool = False,
-                    stop_before: str | None = None) -> DataFrame:
+                    stop_before: str | None = None, material_period: int = PERIOD,
+                    notes: dict[str, str] | None = None) -> DataFrame:
     """Prepare facts, train and evaluate both models, forecast, and record the run.
 
+    ``period`` years of sales and ``material_period`` years of material needs
+    are forecast. ``notes`` are recorded with the run's parameters.
+
     Everything goes under ``<out_dir>/run_id=<run_id>``: a rerun with the same
     id replaces only that run. The two model tables are trained once per run
     and stored; parameters, metric means and a description are recorded. Both
@@ -160,13 +164,12 @@ def forecasting_run(spark: SparkSession, source_dir: str, countries=COUNTRIES, s
     def step(name, build):
         return _step(spark, ledger, root, name, build, stop_before)
 
-    orders = changelog.current_orders(extract("sales_orders"))
-    items = changelog.current_order_items(extract("order_items"))
+    merged = Run(spark, source_dir)
+    bom = merged.cleaned_bom
     sales = step("sales_facts", lambda: demand.sales_facts(
-        extract("customer_attr"), orders, items, extract("product_text"), countries))
+        extract("customer_attr"), merged.current_orders, merged.current_items, extract("product_text"), countries))
     write_csv(sales, os.path.join(root, "exports", "sales_facts"))
-    mats = step("material_facts", lambda: demand.material_facts(
-        sales, cleaning.clean_material_amounts(extract("product_mat"))))
+    mats = step("material_facts", lambda: demand.material_facts(sales, bom))
     write_csv(mats, os.path.join(root, "exports", "material_facts"))
 
     def model(name, build):
@@ -181,10 +184,10 @@ def forecasting_run(spark: SparkSession, source_dir: str, countries=COUNTRIES, s
     sales_model = model("sales_model", lambda: models.fit_models(
         demand.yearly_sales(sales, start_year, end_year), "prod_descr", "total_sales"))
     material_model = model("material_model", lambda: models.fit_models(
-        demand.yearly_materials(mats, start_year, end_year), "mat_id", "total_materials_required"))
+        demand.yearly_material_needs(sales, bom, start_year, end_year), "mat_id", "total_materials_required"))
     sales_eval = step("sales_evaluation", lambda: models.evaluate(sales_model, "prod_descr"))
     mat_eval = step("material_evaluation", lambda: models.evaluate(material_model, "mat_id"))
-    pairs = demand.material_products(mats)
+    pairs = demand.sold_material_products(sales, bom)
 
     def material_forecast(h):
         fc = models.forecast(material_model, "mat_id", h, LEVEL).withColumnsRenamed(
@@ -192,7 +195,7 @@ def forecasting_run(spark: SparkSession, source_dir: str, countries=COUNTRIES, s
         return fc.join(pairs, "mat_id").select(*MATERIAL_COLUMNS)
 
     step("sales_forecast_period", lambda: models.forecast(sales_model, "prod_descr", period, LEVEL))
-    step("material_forecast_period", lambda: material_forecast(period))
+    step("material_forecast_period", lambda: material_forecast(material_period))
     step("sales_forecast_year", lambda: drift.forecast_for_year(
         models.forecast(sales_model, "prod_descr", horizon_year, LEVEL), end_year, forecast_year))
     step("material_forecast_year", lambda: drift.forecast_for_year(
@@ -206,6 +209,9 @@ def forecasting_run(spark: SparkSession, source_dir: str, countries=COUNTRIES, s
             ("model_type", "ARIMA", "param"), ("auto_arima", "True", "param"), ("time_series", "Year", "param"),
             ("countries", ",".join(countries), "param"), ("training_start_year", str(start_year), "param"),
             ("training_end_year", str(end_year), "param"),
+            ("sales_period", str(period), "param"), ("material_period", str(material_period), "param"),
+            ("forecast_year", str(forecast_year), "param"),
+            *((name, value, "param") for name, value in (notes or {}).items()),
             ("description", "Forecasting workflow using automatic ARIMA models", "tag"),
         ], "name string, value string, kind string"))
     )
@@ -216,3 +222,40 @@ def forecasting_run(spark: SparkSession, source_dir: str, countries=COUNTRIES, s
             models.publish_model(registry, name, fitted)
             ledger.record(name, 1)
     return _summary(spark, ledger, FORECASTING_OUTPUTS)
+
+
+def countries_of_market(coordinates: DataFrame, model: segmentation.SegmentModel, region: str) -> list[str]:
+    """Countries of the geocoded places that lie in a market, in ascending order.
+
+    The place's own country counts, so a customer of a namesake city abroad adds none.
+    """
+    placed = coordinates.where(segmentation.assign_segments(coordinates, model) == region)
+    return [r.country for r in placed.select("country").distinct().orderBy("country").collect()]
+
+
+def market_planning_run(spark: SparkSession, source_dir: str, start_year: int = START_YEAR, end_year: int = END_YEAR,
+                        period: int = 7, forecast_year: int = FORECAST_YEAR, run_id: str = "standard",
+                        out_dir: str | None = None, resume: bool = False, stop_before: str | None = None) -> DataFrame:
+    """Find the primary market, take its countries, and forecast their sales and material needs.
+
+    Segmentation and forecasts write their outputs to one folder,
+    ``<out_dir>/run_id=<run_id>``, with one ledger: a restart after a stop in
+    either resumes at the first unfinished output, with the market that was
+    found before. Market, countries and parameters are recorded with the run.
+    Returns one row per forecasting output; without a primary market there are none.
+    """
+    base = out_dir or os.path.join(workspace(spark, source_dir), "planning_runs")
+    root = os.path.join(base, f"run_id={run_id}")
+    market_segmentation_run(spark, source_dir, root, resume=resume, stop_before=stop_before)
+    best = spark.read.parquet(os.path.join(root, "primary_market")).first()
+    if best is None:
+        return spark.createDataFrame([], "region string, countries string, output_name string, row_count bigint")
+    model = segmentation.load_model(spark, os.path.join(root, "models", "segments"))
+    countries = countries_of_market(spark.read.parquet(os.path.join(root, "geocode_places")), model, best.region)
+    # The segmentation has begun the ledger; its outputs are done in any case.
+    outputs = forecasting_run(
+        spark, source_dir, countries, start_year, end_year, period, forecast_year, run_id, base, resume=True,
+        stop_before=stop_before, notes={"market": best.region},
+    )
+    named = [F.lit(best.region).alias("region"), F.lit(",".join(countries)).alias("countries")]
+    return outputs.select(*named, "output_name", "row_count")

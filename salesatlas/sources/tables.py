@@ -76,6 +76,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()).exists(hadoop_path))
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(sc._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in system.listStatus(folder)] if system.exists(folder) else []
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller has written itself."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,24 +2,23 @@
 
 Change rows arrive in any order and micro-batches of any size, with
 corrections hundreds of days late, so nothing may be dropped for lateness and
-no watermark applies. A streaming aggregate keeps the newest version per key
-in Spark's state store; each micro-batch writes the keys it changed to a folder
-named by its batch id, so a batch replayed after a failure writes the same
-content again. The newest version per key of these folders is the current state.
+no watermark applies. Each micro-batch is merged into a table of current rows
+that is stored part by part. The batch's number is the table's version, so a
+batch that is replayed after a failure is merged once.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesatlas.operators.changelog import newest_version
 from salesatlas.sources.extracts import check_schema
 from salesatlas.sources.schemas import EXTRACTS
-from salesatlas.sources.tables import path_exists
+from salesatlas.streaming.parts import BLOCK, PartTable
 
 
 def read_change_stream(spark: SparkSession, source_dir: str, name: str, schema: T.StructType,
@@ -37,30 +36,30 @@ def read_change_stream(spark: SparkSession, source_dir: str, name: str, schema:
     return reader.parquet(path)
 
 
-def follow_changes(spark: SparkSession, source_dir: str, root: str, name: str, keys: list[str],
-                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read what is new in change log ``name`` and return its current state.
+def follow_changes(spark: SparkSession, source_dir: str, root: str, logs: dict[str, list[str]],
+                   max_files_per_trigger: int | None = None, block: int = BLOCK) -> dict[str, PartTable]:
+    """Read what is new in the change logs and return a table of current rows for each.
 
-    Progress and state are kept under ``root``: the next call reads only files
-    that came since. Several reports may follow the same ``root`` one after
-    another; what an earlier call returned stays readable.
+    ``logs`` names the logs with the keys of their rows. They are followed by
+    one streaming query, whose checkpoint under ``root`` covers the progress of
+    all: the next call reads only files that came since. Several reports may
+    follow the same ``root`` one after another; what an earlier call returned
+    stays readable.
     """
-    schema = EXTRACTS[name]
-    versions = os.path.join(root, "versions")
-    values = [c for c in schema.names if c not in keys and c != "changed_at"]
-    newest = (
-        read_change_stream(spark, source_dir, name, schema, max_files_per_trigger)
-        .groupBy(*keys).agg(F.max(F.struct("changed_at", *values)).alias("newest"))
-        .select(*keys, "newest.*")
-    )
+    tables = {name: PartTable(spark, os.path.join(root, name), EXTRACTS[name], block) for name in logs}
+    streams = [
+        read_change_stream(spark, source_dir, name, EXTRACTS[name], max_files_per_trigger)
+        .select(F.lit(name).alias("log"), F.struct("*").alias(name))
+        for name in logs
+    ]
 
-    def write_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(os.path.join(versions, f"batch_id={batch_id}"))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        for name, keys in logs.items():
+            if tables[name].newest() <= batch_id:
+                tables[name].upsert(batch.where(F.col("log") == name).select(f"{name}.*"), keys, batch_id + 1)
+                tables[name].clear()
 
-    (newest.writeStream.outputMode("update").foreachBatch(write_batch)
-     .option("checkpointLocation", os.path.join(root, "checkpoint")).trigger(availableNow=True).start()
-     .awaitTermination())
-    if not path_exists(spark, versions):
-        return spark.createDataFrame([], schema)
-    seen = spark.read.schema(schema).parquet(versions).select(*schema.names)
-    return newest_version(seen, keys, partition_on=keys[:1])
+    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+    (both.writeStream.foreachBatch(merge).option("checkpointLocation", os.path.join(root, "checkpoint"))
+     .trigger(availableNow=True).start().awaitTermination())
+    return tables

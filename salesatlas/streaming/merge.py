@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesatlas.functions.dates import utc_date
-from salesatlas.operators.changelog import upsert_newer
 from salesatlas.sources.tables import path_exists
-from salesatlas.streaming.versioned import VersionedTable
+from salesatlas.streaming.parts import PartTable
 
 LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_date", T.DateType()),
@@ -34,16 +33,14 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
-def applied_batches(spark: SparkSession, root: str) -> tuple[dict, int | None]:
-    """({batch date: (rows, checksum) when last applied}, newest table version) from the ledger."""
+def applied_batches(spark: SparkSession, root: str) -> dict:
+    """{batch date: (rows, checksum) when last applied} from the ledger."""
     path = os.path.join(root, "_ledger")
     if not path_exists(spark, path):
-        return {}, None
+        return {}
     ledger = spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    newest = ledger.groupBy("batch_date").agg(F.max_by(F.struct("rows", "checksum"), "table_version").alias("last"),
-                                              F.max("table_version").alias("version")).collect()
-    return ({r["batch_date"]: (r["last"]["rows"], r["last"]["checksum"]) for r in newest},
-            max((r["version"] for r in newest), default=None))
+    newest = ledger.groupBy("batch_date").agg(F.max_by(F.struct("rows", "checksum"), "table_version").alias("last"))
+    return {r["batch_date"]: (r["last"]["rows"], r["last"]["checksum"]) for r in newest.collect()}
 
 
 def merge_daily_batches(spark: SparkSession, changes: DataFrame, root: str, keys: list[str],
@@ -53,12 +50,12 @@ def merge_daily_batches(spark: SparkSession, changes: DataFrame, root: str, keys
     A day is pending while its number of rows or their checksum differs from
     the ledger's, so rows that arrive late for a day already merged are applied
     too. ``stop_after`` stops after that many table writes (used to exercise
-    restarts). Table versions that this call wrote and replaced are removed.
+    restarts). Only the parts of the table that a write touches are written again.
     Returns the current table after the last applied batch.
     """
     dated = changes.withColumn("_batch", utc_date(F.col("changed_at")))
-    table = VersionedTable(spark, os.path.join(root, "table"), _schema_of(changes))
-    applied, version = applied_batches(spark, root)
+    table = PartTable(spark, os.path.join(root, "table"), changes.schema)
+    applied = applied_batches(spark, root)
     # One row per calendar day.
     checksum = F.sum(F.xxhash64(*changes.columns).cast("decimal(38,0)")).cast("decimal(38,0)")
     days = dated.where(F.col("_batch").isNotNull()).groupBy("_batch").agg(F.count(F.lit(1)).alias("n"), checksum.alias("c"))
@@ -67,16 +64,11 @@ def merge_daily_batches(spark: SparkSession, changes: DataFrame, root: str, keys
     for writes, start in enumerate(range(0, len(dates), batches_per_write), start=1):
         group = dates[start: start + batches_per_write]
         batch = dated.where(F.col("_batch").isin(group)).drop("_batch")
-        new_version = (version or 0) + 1
-        table.write(upsert_newer(table.read(version), batch, keys), new_version)
+        new_version = table.newest() + 1
+        table.upsert(batch, keys, new_version)
+        table.clear()
         ledger_rows = spark.createDataFrame([(d, new_version, *found[d]) for d in group], LEDGER_SCHEMA)
         ledger_rows.coalesce(1).write.mode("append").parquet(os.path.join(root, "_ledger"))
-        table.remove(version)
-        version = new_version
         if stop_after is not None and writes >= stop_after:
             break
-    return table.read(version)
-
-
-def _schema_of(df: DataFrame) -> T.StructType:
-    return T.StructType([f for f in df.schema.fields])
+    return table.read()

@@ -15,10 +15,11 @@ from salesatlas.plans import (
     forecast_jobs,
     geo_jobs,
     market_jobs,
+    stream_jobs,
     sql_equivalents as sql,
 )
 
-from helpers import as_multiset, duckdb_rows
+from helpers import assert_same_rows, duckdb_rows
 
 CASES = [
     (cleaning_jobs.clean_material_amounts, sql.CLEANED_BILL_OF_MATERIALS),
@@ -68,6 +69,11 @@ CASES = [
     (forecast_jobs.forecast_sales_drift_for_year, sql.SALES_DRIFT_FORECAST_FOR_YEAR),
     (forecast_jobs.forecast_materials_by_product_drift, sql.MATERIAL_DRIFT_FORECAST_BY_PRODUCT),
     (forecast_jobs.backtest_sales_drift, sql.SALES_DRIFT_BACKTEST),
+    (stream_jobs.stream_sales_facts, sql.SALES_FACTS),
+    (stream_jobs.stream_current_order_items, sql.CURRENT_ORDER_ITEMS),
+    (stream_jobs.stream_yearly_sales, sql.YEARLY_SALES),
+    (stream_jobs.stream_revenue_per_region, sql.REVENUE_PER_REGION),
+    (stream_jobs.stream_customers_per_region, sql.CUSTOMERS_PER_REGION),
 ]
 
 
@@ -75,6 +81,13 @@ CASES = [
 @pytest.mark.parametrize("job,statement", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_equals_sql(spark, data_root, folder, job, statement):
     source = f"{data_root}/{folder}"
-    got = as_multiset(job(spark, source).collect())
-    want = as_multiset(duckdb_rows(source, statement))
-    assert got == want
+    assert_same_rows(job(spark, source).collect(), duckdb_rows(source, statement))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_implied_needs_of_the_baseline_equal_sql(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    got = forecast_jobs.material_needs_from_sales_forecast(spark, source).select(
+        "mat_id", "year", "drift_implied_need", "drift_forecast").collect()
+    assert got
+    assert_same_rows(got, duckdb_rows(source, sql.MATERIAL_NEEDS_BY_DRIFT))

@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 
 from salesatlas.operators import segmentation
-from salesatlas.plans import workflows
+from salesatlas.plans import sql_equivalents as sql, workflows
 
-from helpers import as_multiset
+from helpers import as_multiset, duckdb_rows
 
 
 def _planted_points(spark, seed=1):
@@ -91,6 +91,31 @@ def test_forecasting_run_replaces_only_its_run(spark, small_dir, scratch):
         workflows.forecasting_run(spark, small_dir, run_id="c", out_dir=out, end_year=2023, forecast_year=2023)
 
 
+def test_planning_run_forecasts_for_the_best_market(spark, small_dir, scratch):
+    out = os.path.join(scratch, "plan")
+    with pytest.raises(InterruptedError):
+        workflows.market_planning_run(spark, small_dir, out_dir=out, stop_before="revenue_per_region")
+    with pytest.raises(InterruptedError):
+        workflows.market_planning_run(spark, small_dir, out_dir=out, resume=True, stop_before="material_forecast_period")
+    rows = workflows.market_planning_run(spark, small_dir, out_dir=out, resume=True).collect()
+    best = duckdb_rows(small_dir, sql.PRIMARY_MARKET)[0][0]
+    countries = duckdb_rows(small_dir, f"""
+        SELECT string_agg(DISTINCT p.country, ',' ORDER BY p.country) FROM ({sql.GEOCODED_PLACES}) p
+        JOIN ({sql.SEGMENTED_POINTS}) s USING (latitude, longitude) WHERE s.cluster_name = '{best}'""")[0][0]
+    assert {(r.region, r.countries) for r in rows} == {(best, countries)}
+    counts = {r.output_name: r.row_count for r in rows}
+    assert list(counts) == workflows.FORECASTING_OUTPUTS
+    assert counts["sales_forecast_period"] == 7 * counts["sales_evaluation"] > 0
+    root = os.path.join(out, "run_id=standard")
+    pairs = spark.read.parquet(os.path.join(root, "material_forecast_period")).groupBy("mat_id", "prod_descr").count()
+    assert {r["count"] for r in pairs.collect()} == {5}
+    record = {r.name: r.value for r in spark.read.parquet(os.path.join(root, "_record")).collect()}
+    assert (record["market"], record["countries"], record["sales_period"]) == (best, countries, "7")
+    # Both workflows keep one ledger, and no output was made twice.
+    progress = [r.output_name for r in spark.read.parquet(os.path.join(root, "_progress")).collect()]
+    assert len(progress) == len(set(progress)) and set(workflows.SEGMENTATION_OUTPUTS) | set(counts) <= set(progress)
+
+
 def test_z_scores_without_spread_are_null(spark):
     one = spark.createDataFrame([(1, 50.0, 10.0)], "customer_id bigint, latitude double, longitude double")
     same = spark.createDataFrame([(1, 50.0, 10.0), (2, 50.0, 11.0)], "customer_id bigint, latitude double, longitude double")

@@ -1,112 +1,138 @@
 """Automatic ARIMA per series on Spark: fit, evaluate, forecast, store.
 
-A panel of yearly series (one row per id and year) is shuffled on the series
-id and each group, one short series, is fitted by the NumPy kernel inside an
-``applyInPandas`` task. The result is a model table with one row per series
-and no pickled objects, so it round-trips through Parquet. Evaluation is a
-projection of that table; forecasting maps over it with ``mapInPandas`` and
-adds the interval bounds as column arithmetic.
-
-Series are aggregated to one row per year before they reach Python, so a
-group never holds more than one row per year whatever the order volume.
+A panel of yearly series becomes one row per series with its values, and then
+one row per series and candidate order. Spark spreads these rows over all cores,
+a small function fits each, and an aggregate keeps the best candidate of every
+series. The result is a model table with one row per series and no pickled
+objects, so it round-trips through Parquet. Evaluation is a projection of that
+table; forecasts follow each row's path and add the intervals as columns.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from salesatlas.forecasting import arima_kernel
+from salesatlas.forecasting import arima
 from salesatlas.forecasting.drift import with_intervals
 from salesatlas.functions.dates import year_start_timestamp
 
-# Executors import nothing from this package: the kernel travels with the
+# Executors import nothing from this package: the arithmetic travels with the
 # task, whatever working directory the Python workers start in.
-cloudpickle.register_pickle_by_value(arima_kernel)
+cloudpickle.register_pickle_by_value(arima)
 
 # Layout of the model table; stored models of another layout are refitted.
-MODEL_LAYOUT = "arima-table-v2"
+MODEL_LAYOUT = "arima-table-v3"
 # Status of a series whose values are all unknown.
 NO_VALUES = "no_values"
 
-def model_schema(id_col: str) -> T.StructType:
-    return T.StructType([
-        T.StructField(id_col, T.StringType()),
-        T.StructField("non_seasonal_p", T.IntegerType()),
-        T.StructField("non_seasonal_d", T.IntegerType()),
-        T.StructField("non_seasonal_q", T.IntegerType()),
-        T.StructField("has_constant", T.BooleanType()),
-        T.StructField("constant", T.DoubleType()),
-        T.StructField("ar", T.ArrayType(T.DoubleType())),
-        T.StructField("ma", T.ArrayType(T.DoubleType())),
-        T.StructField("state", T.ArrayType(T.DoubleType())),
-        T.StructField("tail", T.ArrayType(T.DoubleType())),
-        T.StructField("variance", T.DoubleType()),
-        T.StructField("log_likelihood", T.DoubleType()),
-        T.StructField("aic", T.DoubleType()),
-        T.StructField("aicc", T.DoubleType()),
-        T.StructField("n_obs", T.IntegerType()),
-        T.StructField("first_year", T.IntegerType()),
-        T.StructField("last_year", T.IntegerType()),
-        T.StructField("status", T.StringType()),
-    ])
+# What the fit of a candidate tells. ``rank`` sorts candidates before their AICc.
+FITTED = {
+    "rank": "int", "d": "int", "constant": "double", "ar": "array<double>", "ma": "array<double>", "tail": "array<double>",
+    "recent": "array<double>", "shocks": "array<double>", "variance": "double", "log_likelihood": "double",
+    "aic": "double", "aicc": "double", "status": "string",
+}
+
 
+def series_rows(series: DataFrame, id_col: str, value_col: str) -> DataFrame:
+    """``(id, first_year, last_year, y)``: each series as one row with a value for every year.
 
-def _fit_group(id_col: str, order, constant):
-    def fit_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_year")
-        years = pdf["_year"].astype(int).tolist()
-        values = pdf["_value"].astype(float)
-        if values.isna().all():
-            empty = dict.fromkeys(model_schema(id_col).names)
-            return pd.DataFrame([empty | {id_col: pdf[id_col].iloc[0], "n_obs": 0, "first_year": years[0],
-                                          "last_year": years[-1], "status": NO_VALUES}])
-        # A year with an unknown value lies between its known neighbours.
-        known = ~values.isna().to_numpy()
-        values = np.interp(years, np.array(years)[known], values.to_numpy()[known]).tolist()
-        # Fill inner gaps with zero: no orders in a year means no demand.
-        by_year = dict(zip(years, values))
-        span = range(years[0], years[-1] + 1)
-        y = [by_year.get(t, 0.0) for t in span]
-        m = arima_kernel.fit(y, order=order, constant=constant)
-        return pd.DataFrame([{
-            id_col: pdf[id_col].iloc[0],
-            "non_seasonal_p": m["p"], "non_seasonal_d": m["d"], "non_seasonal_q": m["q"],
-            "has_constant": m["has_constant"], "constant": m["constant"],
-            "ar": m["ar"], "ma": m["ma"], "state": m["state"], "tail": m["tail"],
-            "variance": m["variance"], "log_likelihood": m["log_likelihood"], "aic": m["aic"],
-            "aicc": m["aicc"], "n_obs": m["n_obs"], "first_year": years[0], "last_year": years[-1],
-            "status": m["status"],
-        }])
-    return fit_series
-
-
-def fit_models(series: DataFrame, id_col: str, value_col: str, order=None, constant=None) -> DataFrame:
-    """One ARIMA model per series id; ``order`` pins (p, d, q), else automatic.
-
-    Every series gets a row. Inner years without a row count as zero; a NULL
-    value is unknown and is interpolated between its neighbours. A series with
-    NULL values alone has the status ``no_values`` and NULL statistics.
+    Inner years without a row count as zero. A NULL value is unknown and lies on
+    the line between its known neighbours; a series with NULL values alone has no ``y``.
     """
     panel = series.where(F.col("year").isNotNull()).select(
-        F.col(id_col).cast("string").alias(id_col),
-        F.year("year").alias("_year"),
-        F.col(value_col).cast("double").alias("_value"),
+        F.col(id_col).cast("string").alias("id"), F.year("year").alias("year"), F.col(value_col).cast("double").alias("v"))
+    known = F.when(F.col("v").isNotNull(), F.struct("year", "v"))
+    ordered = Window.partitionBy("id").orderBy("year")
+    before = F.last(known, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    after = F.first(known, ignorenulls=True).over(ordered.rowsBetween(0, Window.unboundedFollowing))
+    share = (F.col("year") - F.col("b.year")) / (F.col("a.year") - F.col("b.year"))
+    between = F.col("b.v") + (F.col("a.v") - F.col("b.v")) * share
+    value = F.coalesce("v", between, "b.v", "a.v").alias("value")
+    years = panel.withColumns({"b": before, "a": after}).select("id", "year", value).groupBy("id").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), F.count("value").alias("n"),
+        F.map_from_entries(F.collect_list(F.struct("year", "value"))).alias("values"),
     )
-    # Fitting is CPU-bound Python while the panel is tiny in bytes: an explicit
-    # partition count keeps adaptive execution from coalescing every series
-    # into one task, and the grouping reuses this hash partitioning.
+    y = F.transform(F.sequence("first_year", "last_year"), lambda t: F.coalesce(F.element_at("values", t), F.lit(0.0)))
+    return years.select("id", "first_year", "last_year", F.when(F.col("n") > 0, y).alias("y"))
+
+
+def candidate(y: list[float], p: int, q: int, constant: bool, d: int | None = None) -> dict | None:
+    """One row of ``FITTED``; None if the series is too short for the candidate or its level rules it out.
+
+    ``d`` pins the order of differencing. Without it, a moving level is
+    differenced away. A random walk ranks behind all others: it is left for series that nothing else fits.
+    """
+    if len(y) < 3:
+        plain = {"rank": 0, "d": 0, "constant": 0.0, "ar": [], "ma": [], "tail": y[-1:], "recent": [], "shocks": []}
+        return plain | {"status": "too_short"} if (p, q) == (0, 0) else None
+    pinned, rank = d is not None, 0
+    if not pinned:
+        d = arima.differences_needed(np.array(y))
+    n, k = len(y) - d, p + q + constant + 1
+    if not pinned and (n - k - 1 <= 0 or constant and d == 2 or not constant and d == 0):
+        if (p, q, constant) != (0, 0, False):
+            return None
+        d, rank, n = 1, 1, len(y) - 1
+    found = arima.fit(y, p, d, q, constant)
+    row = {"rank": rank, "d": d, **found, "status": "fallback_random_walk" if rank else "ok"}
+    if found["variance"] <= 1e-12 * max(1.0, float(np.var(y))):
+        return row | {"variance": 0.0, "aicc": -math.inf, "status": "perfect_fit"}
+    log_likelihood = -n / 2 * (math.log(2 * math.pi * found["variance"]) + 1)
+    aic = 2 * k - 2 * log_likelihood
+    aicc = aic + 2 * k * (k + 1) / (n - k - 1) if n > k + 1 else math.inf
+    return row | {"log_likelihood": log_likelihood, "aic": aic, "aicc": aicc}
+
+
+def fit_models(series: DataFrame, id_col: str, value_col: str, order: tuple[int, int, int] | None = None,
+               constant: bool | None = None, most: int = 3) -> DataFrame:
+    """One ARIMA model per series id: of all orders with ``p + q <= most``, the one with the lowest AICc.
+
+    ``order`` pins (p, d, q), and ``constant`` whether there is a mean or drift.
+    Every series gets a row; see ``series_rows`` for missing years and values. A
+    series with NULL values alone has the status ``no_values`` and NULL statistics.
+    """
+    orders = [(order[0], order[2])] if order else [(p, q) for p in range(most + 1) for q in range(most + 1 - p)]
+    tried = [(p, q, c) for p, q in orders for c in ([constant] if constant is not None else [True, False])]
+    d = order[1] if order else None
+
+    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in FITTED.items()))
+    def fitted(y: pd.Series, p: pd.Series, q: pd.Series, c: pd.Series) -> pd.DataFrame:
+        rows = [candidate([float(v) for v in own], *tried, d) or {} for own, *tried in zip(y, p, q, map(bool, c))]
+        return pd.DataFrame(rows, columns=list(FITTED)).astype(object).where(lambda t: t.notna(), None)
+
+    # Spark may evaluate a deterministic function again for each use of its result.
+    fitted = fitted.asNondeterministic()
+    # The rows are tiny but fitting them is not: a number of partitions of their own keeps them spread.
     spark = series.sparkSession
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
-    return panel.repartition(parts, id_col).groupBy(id_col).applyInPandas(
-        _fit_group(id_col, order, constant), model_schema(id_col)
+    rows = series_rows(series, id_col, value_col)
+    choices = F.explode(F.array(*(F.struct(F.lit(p).alias("p"), F.lit(q).alias("q"), F.lit(c).alias("c")) for p, q, c in tried)))
+    spread = rows.where("y is not null").select("*", choices.alias("try")).select("*", "try.*").repartition(parts, "id", "p", "q", "c")
+    best = (
+        spread.withColumn("m", fitted("y", "p", "q", "c")).where("m.rank is not null")
+        .groupBy("id", "first_year", "last_year")
+        .agg(F.min_by(F.struct("p", "q", "c", "m", F.size("y").alias("n")),
+                      F.struct("m.rank", "m.aicc", F.col("p") + F.col("q") + F.col("c").cast("int"), "p", "c")).alias("best"))
+        .select("id", "first_year", "last_year", "best.*")
+    )
+    best = best.unionByName(rows.where("y is null").select(
+        "id", "first_year", "last_year", F.lit(0).alias("n"), F.struct(F.lit(NO_VALUES).alias("status")).alias("none")
+    ), allowMissingColumns=True)
+    finite = F.when(F.abs("m.aicc") < float("inf"), F.col("m.aicc"))
+    return best.select(
+        F.col("id").alias(id_col), F.col("p").alias("non_seasonal_p"), F.col("m.d").alias("non_seasonal_d"),
+        F.col("q").alias("non_seasonal_q"), F.col("c").alias("has_constant"),
+        *(f"m.{name}" for name in ("constant", "ar", "ma", "tail", "recent", "shocks", "variance", "log_likelihood", "aic")),
+        finite.alias("aicc"), F.col("n").alias("n_obs"), "first_year", "last_year",
+        F.coalesce("m.status", "none.status").alias("status"),
     )
 
 
@@ -133,48 +159,30 @@ def metric_means(evaluation: DataFrame, prefix: str) -> DataFrame:
     return means.unpivot([], [f"{prefix}_mean_{c}" for c in present], "metric", "value")
 
 
-_STEP_SCHEMA = "h int, forecast_value double, standard_error double"
-
-
-def _forecast_rows(id_col: str, horizon: int):
-    def run(batches):
-        for pdf in batches:
-            rows = []
-            for rec in pdf.to_dict("records"):
-                model = {
-                    "p": rec["non_seasonal_p"], "d": rec["non_seasonal_d"], "q": rec["non_seasonal_q"],
-                    "constant": rec["constant"], "ar": list(rec["ar"]), "ma": list(rec["ma"]),
-                    "state": list(rec["state"]), "tail": list(rec["tail"]),
-                    "variance": None if pd.isna(rec["variance"]) else rec["variance"],
-                    "status": rec["status"],
-                }
-                values, errors = arima_kernel.forecast(model, horizon)
-                for h, (v, se) in enumerate(zip(values, errors), start=1):
-                    rows.append({id_col: rec[id_col], "last_year": rec["last_year"], "h": h,
-                                 "forecast_value": v, "standard_error": se})
-            yield pd.DataFrame(rows, columns=[id_col, "last_year", "h", "forecast_value", "standard_error"])
-    return run
-
-
 def forecast(models: DataFrame, id_col: str, horizon: int = 5, level: float = 0.99) -> DataFrame:
     """``horizon`` yearly forecasts per series with standard errors and intervals.
 
-    The forecasts of a series without any value are NULL.
+    A series that was too short for a model keeps its last value, without
+    standard errors. The forecasts of a series without any value are NULL.
     """
-    schema = f"`{id_col}` string, last_year int, {_STEP_SCHEMA}"
-    known = F.col("status") != NO_VALUES
-    steps = models.where(known).select(
-        id_col, "non_seasonal_p", "non_seasonal_d", "non_seasonal_q", "constant", "ar", "ma", "state",
-        "tail", "variance", "status", "last_year",
-    ).mapInPandas(_forecast_rows(id_col, horizon), schema)
-    steps = steps.union(models.where(~known).select(
-        id_col, "last_year", F.explode(F.sequence(F.lit(1), F.lit(horizon))), F.lit(None), F.lit(None)
-    ))
+
+    @F.pandas_udf("array<struct<forecast_value double, standard_error double>>")
+    def ahead(constant: pd.Series, ar: pd.Series, ma: pd.Series, tail: pd.Series, recent: pd.Series, shocks: pd.Series,
+              variance: pd.Series) -> pd.Series:
+        steps = []
+        for c, a, m, t, r, s, v in zip(constant, ar, ma, tail, recent, shocks, variance):
+            if pd.isna(c):
+                steps.append([(None, None)] * horizon)
+            elif pd.isna(v):
+                steps.append([(float(t[-1]), None)] * horizon)
+            else:
+                steps.append(list(zip(arima.path(horizon, a, m, c, t, r, s), arima.spread(horizon, a, m, len(t), v))))
+        return pd.Series(steps)
+
+    columns = ["constant", "ar", "ma", "tail", "recent", "shocks", "variance"]
+    steps = models.select(id_col, "last_year", F.posexplode(ahead(*columns)).alias("_step", "_ahead"))
     out = steps.select(
-        id_col,
-        year_start_timestamp(F.col("last_year") + F.col("h")).alias("forecast_timestamp"),
-        "forecast_value", "standard_error",
-    )
+        id_col, year_start_timestamp(F.col("last_year") + F.col("_step") + 1).alias("forecast_timestamp"), "_ahead.*")
     return with_intervals(out, "forecast_value", level)
 
 

@@ -21,6 +21,8 @@ from salesatlas.sources.tables import child_names, delete_path, path_exists
 
 #: Order numbers of one part: some 1.6 million order lines.
 BLOCK = 1 << 18
+#: Files of a part.
+SLICES = 16
 
 
 class PartTable:
@@ -90,8 +92,10 @@ class PartTable:
         touched = [r.part for r in changes.select(self.part().alias("part")).distinct().collect()]
         before = self.newest()
         stored = self.rows({p: v for p, v in self.parts(before).items() if p in touched})
-        both = stored.unionByName(changes).withColumn("_part", self.part())
-        self.replace(newest_version(both, ["_part", *keys], partition_on=["_part"]), touched, version, before)
+        # Slices of a part are merged side by side, each into one file.
+        piece = F.floor(F.col("order_number") * SLICES / self.block)
+        both = stored.unionByName(changes).withColumns({"_part": self.part(), "_slice": piece})
+        self.replace(newest_version(both, ["_part", "_slice", *keys], partition_on=["_part", "_slice"]), touched, version, before)
 
 
 def kept_totals(table: PartTable, root: str, contributions: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:

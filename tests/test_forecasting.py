@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 
-from salesatlas.forecasting import arima_kernel, drift, models
+from salesatlas.forecasting import arima, drift, models
 from salesatlas.sources.tables import workspace
 
 SERIES = [100, 110, 125, 130, 145, 150]
@@ -20,14 +20,13 @@ def _panel(spark, rows):
 
 
 def test_random_walk_with_drift_closed_form():
-    m = arima_kernel.fit(SERIES, order=(0, 1, 0), constant=True)
+    m = models.candidate(SERIES, 0, 0, True, 1)
     assert m["constant"] == pytest.approx(10.0)
     assert m["variance"] == pytest.approx(20.0)
     assert m["log_likelihood"] == pytest.approx(-14.584023, abs=1e-6)
     assert m["aic"] == pytest.approx(33.168047, abs=1e-6)
-    values, errors = arima_kernel.forecast(m, 3)
-    assert values == pytest.approx([160, 170, 180])
-    assert errors == pytest.approx([4.4721, 6.3246, 7.7460], abs=1e-4)
+    assert arima.path(3, m["ar"], m["ma"], m["constant"], m["tail"], m["recent"], m["shocks"]) == pytest.approx([160, 170, 180])
+    assert arima.spread(3, m["ar"], m["ma"], 1, m["variance"]) == pytest.approx([4.4721, 6.3246, 7.7460], abs=1e-4)
 
 
 def test_drift_jobs_in_spark_match_the_closed_form(spark):
@@ -100,41 +99,48 @@ def _simulate(seed, n=200):
 @pytest.mark.parametrize("seed", [0, 2, 3])
 def test_pinned_orders_recover_coefficients(seed):
     ar, ma, ari = _simulate(seed)
-    assert arima_kernel.fit(ar, order=(1, 0, 0))["ar"][0] == pytest.approx(0.7, abs=0.2)
-    assert arima_kernel.fit(ma, order=(0, 0, 1))["ma"][0] == pytest.approx(0.5, abs=0.2)
-    assert arima_kernel.fit(ari, order=(1, 1, 0))["ar"][0] == pytest.approx(0.5, abs=0.2)
-
-
-def test_exact_likelihood_matches_dense_gaussian():
-    rng = np.random.default_rng(3)
-    x = rng.normal(size=15)
-    for phi, theta in [([0.5], []), ([], [0.4]), ([0.3, -0.2], [0.5]), ([0.6], [0.3, 0.2])]:
-        phi, theta = np.array(phi), np.array(theta)
-        dense = arima_kernel.dense_likelihood(x, phi, theta)
-        kalman = arima_kernel.kalman(x, phi, theta)
-        assert dense[0] == pytest.approx(kalman[0], abs=1e-9)
-        assert dense[1] == pytest.approx(kalman[1], rel=1e-9)
-
-
-def test_search_is_no_worse_than_candidates_at_its_d():
-    _, _, ari = _simulate(0)
-    best = arima_kernel.fit(ari)
-    d = best["d"]
-    for p in range(3):
-        for q in range(3):
-            cand = arima_kernel.fit(ari, order=(p, d, q), constant=best["has_constant"])
-            if cand["aicc"] is not None:
-                assert best["aicc"] <= cand["aicc"] + 1e-3 or (p, q) == (best["p"], best["q"])
-
-
-def test_levinson_likelihood_matches_kalman():
-    rng = np.random.default_rng(5)
-    x = rng.normal(size=11)
-    for phi, theta in [([0.5], []), ([], [0.4]), ([0.3, -0.2], [0.5]), ([0.9, -0.5], [0.7, 0.3]), ([], [])]:
-        fast = arima_kernel.levinson_likelihood(list(x), phi, theta)
-        kalman = arima_kernel.kalman(x, np.array(phi), np.array(theta))
-        assert fast[0] == pytest.approx(kalman[0], abs=1e-9)
-        assert fast[1] == pytest.approx(kalman[1], rel=1e-9)
+    assert arima.fit(ar, 1, 0, 0, True)["ar"][0] == pytest.approx(0.7, abs=0.2)
+    assert arima.fit(ma, 0, 0, 1, True)["ma"][0] == pytest.approx(0.5, abs=0.2)
+    assert arima.fit(ari, 1, 1, 0, False)["ar"][0] == pytest.approx(0.5, abs=0.2)
+
+
+def test_fit_has_the_least_squared_errors():
+    x = (np.random.default_rng(3).normal(size=25) + np.arange(25) % 3).tolist()
+    grid = np.linspace(-0.99, 0.99, 67)
+    for p, q in [(1, 0), (0, 1), (1, 1)]:
+        found = arima.fit(x, p, 0, q, False)
+        least = min(
+            (arima.errors(np.array(x)[:, None], np.full((p, 1), a), np.full((q, 1), m)) ** 2).sum() for a in (grid if p else [0]) for m in (grid if q else [0])
+        )
+        assert found["variance"] * len(x) <= least * (1 + 1e-6)
+
+
+def test_path_and_spread_of_integrated_models():
+    # (1 - B)(1 - 0.5 B) y = (1 + 0.4 B) e: weights by hand are 1, 1.9, 2.35
+    assert arima.spread(3, [0.5], [0.4], 1, 4.0) == pytest.approx([2.0, 2 * math.sqrt(1 + 1.9**2), 2 * math.sqrt(1 + 1.9**2 + 2.35**2)])
+    # Twice differenced without a mean: the last slope goes on.
+    assert arima.path(3, [], [], 0.0, [10.0, 2.0], [], []) == pytest.approx([12, 14, 16])
+
+
+def test_best_order_has_the_lowest_aicc_of_all(spark):
+    rng = np.random.default_rng(1)
+    rows = [(f"s{k}", 1990 + i, float(v)) for k in range(3) for i, v in enumerate(np.cumsum(rng.normal(2, 5, size=14 + k)))]
+    fitted = {r.sid: r for r in models.fit_models(_panel(spark, rows), "sid", "total", most=3).collect()}
+    for sid, row in fitted.items():
+        y = [v for s, _, v in rows if s == sid]
+        tried = [models.candidate(y, p, q, c) for p in range(4) for q in range(4 - p) for c in (True, False)]
+        assert row.aicc == pytest.approx(min(m["aicc"] for m in tried if m and m["rank"] == 0))
+
+
+def test_unknown_values_lie_between_their_neighbours(spark):
+    rows = [("a", 2015, 1.0), ("a", 2016, None), ("a", 2018, 4.0), ("a", 2019, None), ("b", 2015, None), (None, 2015, 2.0)]
+    panel = spark.createDataFrame([(dt.date(y, 1, 1), v, s) for s, y, v in rows], "year date, total double, sid string")
+    found = {r.id: r.y for r in models.series_rows(panel, "sid", "total").collect()}
+    assert found == {"a": [1.0, 2.0, 0.0, 4.0, 4.0], "b": None, None: [2.0]}
+    fitted = models.fit_models(panel, "sid", "total")
+    assert {r.sid: r.status for r in fitted.collect()} == {"a": "ok", "b": "no_values", None: "too_short"}
+    steps = models.forecast(fitted, "sid", 2).collect()
+    assert len(steps) == 6 and all((r.forecast_value is None) == (r.sid == "b") for r in steps)
 
 
 def test_arima_backtest_with_drift_order_equals_the_drift_backtest(spark):

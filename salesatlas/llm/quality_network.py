@@ -125,12 +125,11 @@ def fit(raw: np.ndarray, run: np.ndarray, sizes: np.ndarray, labels: np.ndarray,
     return net
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 2000, most_chunks: int = 24) -> Network | None:
+def train(docs: DataFrame, labels: DataFrame, most: int = 2000) -> Network | None:
     """A network that tells ``quality`` 1 from 0.
 
-    It learns from at most ``most`` labelled documents, chosen by hash of the
-    id, and from at most ``most_chunks`` chunks of each, spread evenly over the
-    whole text. Without labelled documents the result is None.
+    It learns from the whole texts of at most ``most`` labelled documents, chosen
+    by hash of the id. Without labelled documents the result is None.
     """
     chosen = labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "quality").limit(most)
@@ -140,8 +139,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 2000, most_chunks: int
             found = []
             for data in batch.column("text").cast(pa.binary()).to_pylist():
                 raw, run = chunks(data or b"")
-                some = np.unique(np.linspace(0, len(raw) - 1, most_chunks).astype(int))
-                found.append((raw[some].tobytes(), run[some].tobytes()))
+                found.append((raw.tobytes(), run.tobytes()))
             columns = [batch.column("doc_id"), batch.column("quality")]
             columns += [pa.array([x[i] for x in found], pa.binary()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "quality", "raw", "run"])

@@ -23,7 +23,7 @@ from salesatlas.llm.pieces import Vocabulary, by_distance, edges, groups, vocabu
 from salesatlas.llm.shared import text_slices, texts_of
 
 #: Bytes of text that a worker samples at once.
-SLICE = 400_000
+SLICE = 800_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -50,16 +50,6 @@ def customers_per_region(segments: DataFrame, current_orders: DataFrame) -> Data
     )
 
 
-def approx_customers_per_region(segments: DataFrame, current_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of ordering customers per market."""
-    return (
-        segments.select("customer_id", F.col("cluster_name").alias("region"))
-        .join(ordering_customers(current_orders), "customer_id")
-        .groupBy("region")
-        .agg(F.greatest(F.approx_count_distinct("customer_id", rsd), F.lit(1)).cast("bigint").alias("approx_customers"))
-    )
-
-
 def revenue_per_region(segments: DataFrame, cust_revenue: DataFrame) -> DataFrame:
     """Exact revenue per market over all dates, in USD.
 
@@ -168,9 +158,8 @@ def top_n(df: DataFrame, group: str, order: list, n: int, rank_col: str = "rank"
     return pruned.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= n)
 
 
-def top_products_per_region(segments: DataFrame, current_items: DataFrame, current_orders: DataFrame,
-                            products: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` products with the highest revenue in each market."""
+def product_revenue(segments: DataFrame, current_items: DataFrame, current_orders: DataFrame) -> DataFrame:
+    """Exact revenue of each product in each market; NULL if no line has a known one."""
     per_order_product = (
         current_items.where(F.col("product_id").isNotNull())
         .groupBy("order_number", "product_id").agg(F.sum("revenue_usd").alias("revenue"))
@@ -180,12 +169,35 @@ def top_products_per_region(segments: DataFrame, current_items: DataFrame, curre
         per_order_product.join(orders, "order_number")
         .groupBy("customer_id", "product_id").agg(F.sum("revenue").alias("revenue"))
     )
-    per_region_product = (
+    return (
         segments.select("customer_id", F.col("cluster_name").alias("region"))
         .join(per_customer_product, "customer_id")
         .groupBy("region", "product_id").agg(F.sum("revenue").cast(MONEY).alias("revenue"))
-        .where(F.col("revenue").isNotNull())
     )
+
+
+def revenue_depending_on_materials(per_product: DataFrame, bom: DataFrame, region_revenue: DataFrame) -> DataFrame:
+    """Revenue of each market that would be lost without each material, and its share of the market.
+
+    ``per_product`` comes from ``product_revenue``, so the bill of materials
+    meets one row for each market and product instead of every order line. A
+    product counts in full for each of its materials, once for repeated bill rows.
+    """
+    needs = bom.select("product_id", "mat_id").distinct()
+    total = F.col("total_revenue")
+    return (
+        per_product.join(needs, "product_id").groupBy("region", "mat_id")
+        .agg(F.count(F.lit(1)).alias("products"), F.sum("revenue").cast(MONEY).alias("revenue_usd"))
+        .join(region_revenue, "region")
+        .select("region", "mat_id", "products", "revenue_usd",
+                F.when(total != 0, F.col("revenue_usd").cast("double") / total.cast("double")).alias("revenue_share"))
+    )
+
+
+def top_products_per_region(segments: DataFrame, current_items: DataFrame, current_orders: DataFrame,
+                            products: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` products with the highest revenue in each market."""
+    per_region_product = product_revenue(segments, current_items, current_orders).where(F.col("revenue").isNotNull())
     ranked = top_n(per_region_product, "region", [F.col("revenue").desc(), F.col("product_id").asc()], n,
                    bucket_key="product_id")
     return ranked.join(products.select("product_id", "prod_descr"), "product_id", "left").select(
@@ -210,29 +222,6 @@ def top_customers_in_region(segments: DataFrame, cust_revenue: DataFrame, custom
     )
 
 
-def approx_order_value_percentiles(segments: DataFrame, current_items: DataFrame, current_orders: DataFrame,
-                                   accuracy: int = 10_000) -> DataFrame:
-    """Approximate p50, p90 and p99 of order value per market.
-
-    ``percentile_approx`` keeps a mergeable sketch per market, so a market's
-    orders are summarized map-side instead of gathered; its rank error is at
-    most ``1 / accuracy`` of the market's orders.
-    """
-    values = (
-        current_items.where(F.col("revenue_usd").isNotNull())
-        .groupBy("order_number").agg(F.sum("revenue_usd").cast("double").alias("order_value"))
-    )
-    orders = current_orders.where(F.col("customer_id").isNotNull()).select("order_number", "customer_id")
-    q = F.percentile_approx("order_value", [0.5, 0.9, 0.99], accuracy)
-    # A customer may have several points in one market; its orders count once there.
-    regions = segments.select("customer_id", F.col("cluster_name").alias("region")).distinct()
-    return (
-        values.join(orders, "order_number").join(regions, "customer_id")
-        .groupBy("region").agg(q.alias("q"))
-        .select("region", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
-    )
-
-
 def approx_top_products_per_region(segments: DataFrame, current_items: DataFrame, current_orders: DataFrame,
                                    share: float = 0.01) -> DataFrame:
     """Products whose units sold reach ``share`` of their market's units.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesatlas.operators import markets
+from salesatlas.operators import activity, markets
 from salesatlas.plans.context import Run
 
 
@@ -76,16 +76,37 @@ def top_customers_in_primary_market(spark: SparkSession, source_dir: str) -> Dat
     return markets.top_customers_in_region(run.segments, cust_revenue, run.repaired_customers, top)
 
 
-def approx_customers_per_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated ordering customers per market (HyperLogLog)."""
+def revenue_depending_on_materials(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue of each market that depends on each material, to see which shortage hurts most."""
     run = Run(spark, source_dir)
-    return markets.approx_customers_per_region(run.segments, run.current_orders)
+    return markets.revenue_depending_on_materials(
+        markets.product_revenue(run.segments, run.current_items, run.current_orders),
+        run.extract("product_mat"),
+        markets.revenue_per_region(run.segments, _customer_revenue(run)),
+    )
+
+
+def _monthly_summaries(run: Run) -> DataFrame:
+    """The stored summary of each market and month; only months whose orders changed are summarized anew."""
+    orders = run.kept("valued_orders", ["sales_orders", "order_items"], lambda: activity.valued_orders(
+        run.current_items, run.current_orders).sortWithinPartitions("month"))
+    layout = f"customers-{activity.CUSTOMER_CELLS}-values-{activity.VALUE_SIZE}"
+    return activity.renewed_summaries(activity.placed_orders(orders, run.segments), run.path("market_months", layout))
+
+
+def rolling_market_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, customers and typical order value per market over the last twelve months, month by month."""
+    return activity.rolling_activity(_monthly_summaries(Run(spark, source_dir)))
+
+
+def approx_customers_per_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated ordering customers per market, from the monthly summaries."""
+    return activity.approx_customers(_monthly_summaries(Run(spark, source_dir)))
 
 
 def approx_order_value_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of order value per market."""
-    run = Run(spark, source_dir)
-    return markets.approx_order_value_percentiles(run.segments, run.current_items, run.current_orders)
+    """Approximate median, 90th and 99th percentile of order value per market, from the monthly summaries."""
+    return activity.approx_order_values(_monthly_summaries(Run(spark, source_dir)))
 
 
 def approx_top_products_per_region(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -383,6 +383,23 @@ ranked AS (
 SELECT r.region, r.rank, r.product_id, p.prod_descr, r.revenue
 FROM ranked r LEFT JOIN product_text p ON r.product_id = p.product_id WHERE r.rank <= 10"""
 
+REVENUE_DEPENDING_ON_MATERIALS = f"""
+WITH {_MARKET_BASE.strip()},
+needs AS (SELECT DISTINCT product_id, mat_id FROM product_mat),
+dependent AS (
+    SELECT j.region, n.mat_id, count(DISTINCT j.product_id) AS products, CAST(sum(j.revenue_usd) AS DECIMAL(28,2)) AS revenue_usd
+    FROM joined_lines j JOIN needs n ON j.product_id = n.product_id GROUP BY 1, 2
+)
+SELECT d.*, CASE WHEN r.total_revenue <> 0 THEN CAST(d.revenue_usd AS DOUBLE) / CAST(r.total_revenue AS DOUBLE) END AS revenue_share
+FROM dependent d JOIN region_revenue r ON d.region = r.region"""
+
+# Each order once in every market of its customer: what the monthly summaries cover.
+PLACED_ORDERS = f"""
+WITH {_MARKET_BASE.strip()},
+worth AS (SELECT order_number, CAST(sum(revenue_usd) AS DOUBLE) AS value FROM current_items GROUP BY 1)
+SELECT DISTINCT s.cluster_name AS region, o.order_number, o.customer_id, CAST(date_trunc('month', o.order_date) AS DATE) AS month, w.value
+FROM current_orders o JOIN segments s ON s.customer_id = o.customer_id LEFT JOIN worth w ON w.order_number = o.order_number"""
+
 TOP_CUSTOMERS_IN_PRIMARY_MARKET = f"""
 WITH {_MARKET_BASE.strip()},
 customer_revenue AS (

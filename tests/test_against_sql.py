@@ -55,6 +55,7 @@ CASES = [
     (market_jobs.revenue_per_region_year, sql.REVENUE_PER_REGION_YEAR),
     (market_jobs.revenue_per_country_year, sql.REVENUE_PER_COUNTRY_YEAR),
     (market_jobs.top_products_per_region, sql.TOP_PRODUCTS_PER_REGION),
+    (market_jobs.revenue_depending_on_materials, sql.REVENUE_DEPENDING_ON_MATERIALS),
     (market_jobs.top_customers_in_primary_market, sql.TOP_CUSTOMERS_IN_PRIMARY_MARKET),
     (demand_jobs.sales_facts, sql.SALES_FACTS),
     (demand_jobs.material_facts, sql.MATERIAL_FACTS),

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from salesatlas.operators import markets
+from salesatlas.plans import market_jobs
 from salesatlas.plans.context import Run
 
 
@@ -18,7 +19,7 @@ def test_approx_customers_within_five_percent(spark, data_root):
     run = _run(spark, data_root)
     exact = {r.region: r.total_customers for r in markets.customers_per_region(run.segments, run.current_orders).collect()}
     approx = {r.region: r.approx_customers
-              for r in markets.approx_customers_per_region(run.segments, run.current_orders).collect()}
+              for r in market_jobs.approx_customers_per_region(spark, run.source_dir).collect()}
     assert set(approx) == set(exact)
     for region, n in exact.items():
         assert approx[region] >= 1 and abs(approx[region] - n) <= 0.05 * n
@@ -26,8 +27,7 @@ def test_approx_customers_within_five_percent(spark, data_root):
 
 def test_percentiles_are_order_values_near_the_exact_rank(spark, data_root):
     run = _run(spark, data_root)
-    got = {r.region: r for r in markets.approx_order_value_percentiles(
-        run.segments, run.current_items, run.current_orders).collect()}
+    got = {r.region: r for r in market_jobs.approx_order_value_percentiles(spark, run.source_dir).collect()}
     values = (
         run.current_items.where(F.col("revenue_usd").isNotNull())
         .groupBy("order_number").agg(F.sum("revenue_usd").cast("double").alias("v"))

@@ -18,7 +18,7 @@ STANDARD_COUNTRIES = ("DE", "FR")
 
 def sales_facts(customers: DataFrame, current_orders: DataFrame, current_items: DataFrame,
                 products: DataFrame, countries=STANDARD_COUNTRIES) -> DataFrame:
-    """Order lines of customers in ``countries`` (exact codes) with descriptions.
+    """Order lines of customers in ``countries`` (exact codes; None for all, NULL too) with descriptions.
 
     Inner joins throughout, so lines of unknown orders or products drop out;
     nothing is de-duplicated beyond the change-log merge. The country filter
@@ -28,7 +28,8 @@ def sales_facts(customers: DataFrame, current_orders: DataFrame, current_items:
     partitioning both already have from the merge, and the product dimension
     last.
     """
-    chosen = customers.where(F.col("country").isin(list(countries))).select("customer_id", "country")
+    chosen = customers if countries is None else customers.where(F.col("country").isin(list(countries)))
+    chosen = chosen.select("customer_id", "country")
     orders = current_orders.select("order_number", "customer_id", "order_date").join(chosen, "customer_id")
     lines = current_items.select("order_number", "product_id", "sales_quantity").join(orders, "order_number")
     return (
@@ -84,13 +85,13 @@ def line_outcomes(customers: DataFrame, current_orders: DataFrame, current_items
     )
 
 
-def yearly_sales(sales: DataFrame, start_year: int, end_year: int) -> DataFrame:
-    """Quantity sold per year and product description within the window."""
+def yearly_sales(sales: DataFrame, start_year: int, end_year: int, by: tuple[str, ...] = ("prod_descr",)) -> DataFrame:
+    """Quantity sold per year and product description (or the columns ``by``) within the window."""
     return (
         sales.where(in_years(F.col("order_date"), start_year, end_year))
-        .groupBy(year_start(F.col("order_date")).alias("year"), "prod_descr")
+        .groupBy(year_start(F.col("order_date")).alias("year"), *by)
         .agg(F.sum("sales_quantity").alias("total_sales"))
-        .select("year", "total_sales", "prod_descr")
+        .select("year", "total_sales", *by)
     )
 
 

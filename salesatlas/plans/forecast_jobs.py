@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesatlas.forecasting import drift, models
+from salesatlas.forecasting import drift, hierarchy, models
 from salesatlas.operators import demand
 from salesatlas.plans.context import SALES_EXTRACTS, STANDARD_PLAN, Plan, Run
 from salesatlas.sources.tables import path_exists
@@ -267,6 +267,25 @@ def material_needs_from_sales_forecast(spark: SparkSession, source_dir: str, pla
     return years.join(both, ["mat_id", "year"], "left").select("mat_id", "year", *columns)
 
 
+def sales_forecast_hierarchy(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
+    """Sales forecasts per product and country that add up to those of each country and of everything.
+
+    All countries are covered, whatever the plan's. The series' own forecasts
+    are stored and used until an extract changes.
+    """
+    run = Run(spark, source_dir, plan=plan)
+
+    def forecasts() -> DataFrame:
+        sales = demand.sales_facts(run.extract("customer_attr"), run.current_orders, run.current_items,
+                                   run.extract("product_text"), countries=None)
+        yearly = demand.yearly_sales(sales, plan.start_year, plan.end_year, by=("country", "prod_descr"))
+        return hierarchy.base_forecasts(hierarchy.hierarchy_series(yearly, plan.end_year), plan.period)
+
+    base = run.kept("hierarchy_forecasts", SALES_EXTRACTS, forecasts, plan.start_year, plan.end_year, plan.period,
+                    models.MODEL_LAYOUT)
+    return hierarchy.reconciled(base)
+
+
 def model_metric_means(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Mean fit statistics of both models, named by model and statistic."""
     run = Run(spark, source_dir, plan=plan)

@@ -8,14 +8,18 @@ folder under a name and a version, and read back by name.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesatlas.forecasting import drift, hierarchy, models
+from salesatlas.forecasting import drift, hierarchy, models, refresh
 from salesatlas.operators import demand
 from salesatlas.plans.context import SALES_EXTRACTS, STANDARD_PLAN, Plan, Run
+from salesatlas.sources.extracts import extracts_state
 from salesatlas.sources.tables import path_exists
 
 SALES_MODEL = "Sales_Model"
@@ -286,6 +290,39 @@ def sales_forecast_hierarchy(spark: SparkSession, source_dir: str, plan: Plan =
     return hierarchy.reconciled(base)
 
 
+def refreshed_sales_forecasts(run: Run, start_month: dt.date) -> DataFrame:
+    """The stored states of ``refresh``, after the months of the change logs that aren't applied yet.
+
+    A call that is stopped leaves nothing behind, and one without a new month
+    reads what is stored. Rows that arrive late for an applied month count in
+    the next one. Other customers, products or plans start afresh.
+    """
+    spark, plan = run.spark, run.plan
+    fixed = repr((extracts_state(spark, run.source_dir, ["customer_attr", "product_text"]), plan, start_month))
+    root = run.path("refreshed_forecasts", hashlib.sha1(fixed.encode()).hexdigest()[:16])
+    logs = run.extract("sales_orders"), run.extract("order_items")
+    both = logs[0].select("changed_at").unionByName(logs[1].select("changed_at"))
+    newest = refresh.change_month(both.agg(F.max("changed_at").alias("changed_at"))).first().month
+    last = refresh.applied_through(spark, root)
+    first = refresh.next_month(last) if last else refresh.next_month(start_month, -1)
+    through = max(newest or first, first)
+    if last and (newest or last) <= last:
+        return refresh.stored_rows(spark, root, last)
+    changes = refresh.sales_changes(*logs, run.extract("customer_attr"), run.extract("product_text"), plan.countries,
+                                    plan.start_year, plan.end_year, first)
+    stored = refresh.current_states(refresh.stored_rows(spark, root, last)) if last else None
+    rows = refresh.refitted(refresh.histories(changes), stored, plan.period, plan.level)
+    rows.write.mode("overwrite").parquet(os.path.join(root, f"through={through}"))
+    return refresh.stored_rows(spark, root, through)
+
+
+def refresh_sales_forecasts(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN,
+                            start_month: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """How each product's drift forecast for the target year moved, month by month, as order changes arrived."""
+    rows = refreshed_sales_forecasts(Run(spark, source_dir, plan=plan), start_month)
+    return refresh.forecast_moves(rows, start_month, plan.forecast_year)
+
+
 def model_metric_means(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN) -> DataFrame:
     """Mean fit statistics of both models, named by model and statistic."""
     run = Run(spark, source_dir, plan=plan)

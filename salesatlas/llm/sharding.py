@@ -6,6 +6,7 @@ import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Slots of the lookup table; a prime, so that every shard's steps reach all of them.
 SLOTS = 65537
@@ -33,20 +34,35 @@ def lookup_table(shards: list[str], slots: int = SLOTS) -> list[int]:
     return table
 
 
-def sharded(docs: DataFrame, shards: list[str], files_per_shard: int = 1, id_column: str = "doc_id") -> DataFrame:
-    """The documents with their ``shard``, its rows together in ``files_per_shard`` partitions.
+def sharded(docs: DataFrame, shards: list[str], files_per_shard: int | None = None, id_column: str = "doc_id",
+            rows_per_file: int = 100_000) -> DataFrame:
+    """The documents with their ``shard``, its rows spread over ``files_per_shard`` partitions.
 
     A hash of the id names a slot, and the broadcast table the slot's shard. The
     table's size is fixed. A document keeps its shard whatever else the corpus
-    holds. Rows with a null id share a slot, as do rows with equal ids. A column
-    ``shard`` of the documents is replaced.
+    holds. Rows with equal ids share a shard; rows without an id are placed by
+    their other values. A column ``shard`` of the documents is replaced, all
+    others stay. An empty table gives an empty one.
+
+    Without ``files_per_shard`` the documents are counted first, and a shard
+    gets as many partitions as it takes for ``rows_per_file`` rows in each.
     """
     spark = docs.sparkSession
     table = lookup_table(shards)
-    listed = spark.range(1).select(F.posexplode(F.split(F.lit(",".join(map(str, table))), ",")).alias("_slot", "_number"))
+    if files_per_shard is None:
+        files_per_shard = max(1, -(-docs.count() // (len(shards) * rows_per_file)))
+    slot, part = "_slot", "_part"
+    while {slot, part} & set(docs.columns):
+        slot, part = slot + "_", part + "_"
+    listed = spark.range(1).select(F.posexplode(F.split(F.lit(",".join(map(str, table))), ",")).alias(slot, "_number"))
     names = F.split(F.lit("\n".join(shards)), "\n")
-    listed = listed.select("_slot", F.element_at(names, F.col("_number").cast("int") + 1).alias("shard"))
-    slot = F.pmod(F.xxhash64(id_column), F.lit(len(table))).cast("int")
-    placed = docs.drop("shard").withColumn("_slot", slot).join(F.broadcast(listed), "_slot")
-    part = F.pmod(F.col("_slot"), F.lit(files_per_shard))
-    return placed.repartition("shard", part).drop("_slot")
+    listed = listed.select(slot, F.element_at(names, F.col("_number").cast("int") + 1).alias("shard"))
+    values = [F.col(f"`{f.name}`") for f in docs.schema
+              if isinstance(f.dataType, T.AtomicType) and not isinstance(f.dataType, T.VariantType) and f.name != "shard"]
+    whole = F.xxhash64(F.lit(part), *values)
+    place = F.when(F.col(id_column).isNotNull(), F.xxhash64(id_column)).otherwise(whole)
+    placed = docs.withColumns({
+        slot: F.pmod(place, F.lit(len(table))).cast("int"), part: F.pmod(whole, F.lit(files_per_shard))
+    }).drop("shard").join(F.broadcast(listed), slot)
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(shards) * files_per_shard)
+    return placed.repartition(partitions, "shard", part).drop(slot, part)

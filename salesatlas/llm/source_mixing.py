@@ -11,6 +11,8 @@ from salesatlas.llm.shared import written
 
 #: The weight of all sources without one of their own.
 OTHER = "other"
+#: Greatest mean of one draw. A higher rate is drawn in several parts, whose counts add up to the same distribution.
+MOST = 64.0
 
 
 def cumulative_poisson(mean: float) -> list[float]:
@@ -38,7 +40,8 @@ def mix(
     source's documents each come a Poisson-distributed number of times, with
     the rate that gives its share as the mean: a hash of ``seed`` and the id is
     turned into a uniform number, and that into a count by the inverse
-    distribution function. Nothing depends on the order of rows, so a lost task
+    distribution function. A rate above 64 is drawn in parts with a number of
+    their own each, so one document can stand for a whole source. Nothing depends on the order of rows, so a lost task
     draws the same again. All rows are then shuffled over the cluster by a hash
     of id and copy.
 
@@ -61,14 +64,15 @@ def mix(
     while any(c.startswith(number) for c in docs.columns):
         number += "_"
     rate = F.col("weight") / F.lit(total or 1.0) * F.lit(size * (rows or 0)) / F.col("n")
-    steps = F.udf(lambda mean: cumulative_poisson(mean), "array<double>")(rate)
+    parts, part = F.greatest(F.ceil(rate / MOST), F.lit(1)).cast("int"), f"{number}part"
+    steps = F.udf(lambda mean: cumulative_poisson(mean), "array<double>")(rate / parts)
     # Written, so that Spark knows how small the table is
-    rates = written(counts.select(F.col("name").alias(f"{number}source"), steps.alias(f"{number}steps")))
+    rates = written(counts.select(F.col("name").alias(f"{number}source"), parts.alias(f"{number}parts"), steps.alias(f"{number}steps")))
 
-    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column)), 12) + F.lit(0.5)) * F.lit(2.0**-52)
-    copies = F.size(F.filter(f"{number}steps", lambda x: x < u))
-    drawn = docs.join(rates, source.eqNullSafe(F.col(f"{number}source"))).withColumn(number, copies)
-    every = drawn.select(*docs.columns, number).where(F.col(number) > 0)
-    every = every.withColumn(number, F.explode(F.sequence(F.lit(1), F.col(number))))
-    place = F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col(number))
-    return every.repartition(place).sortWithinPartitions(place).drop(number)
+    drawn = docs.join(rates, source.eqNullSafe(F.col(f"{number}source")))
+    drawn = drawn.withColumn(part, F.explode(F.sequence(F.lit(1), F.col(f"{number}parts"))))
+    u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_column), F.col(part)), 12) + F.lit(0.5)) * F.lit(2.0**-52)
+    every = drawn.withColumn(number, F.size(F.filter(f"{number}steps", lambda x: x < u))).where(F.col(number) > 0)
+    every = every.select(*docs.columns, part, F.explode(F.sequence(F.lit(1), F.col(number))).alias(number))
+    place = F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col(part), F.col(number))
+    return every.repartition(place).sortWithinPartitions(place).drop(part, number)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import math
+import struct
+from bisect import bisect_left
 from collections import Counter
 
 import pytest
+import xxhash
+from pyspark.sql import functions as F
 
 from salesatlas.llm.sharding import lookup_table, sharded
 from salesatlas.llm.source_mixing import cumulative_poisson, mix
@@ -92,6 +96,32 @@ def test_sources_get_their_shares(spark):
     assert mix(odd, {"a": 1.0}).where("source is null").count() == 0 and mix(odd.limit(0), {"a": 1.0}).count() == 0
 
 
+def _hash(*values: tuple[str, int]) -> int:
+    """The chained 64-bit hash of numbers given with their binary formats."""
+    found = 42
+    for kind, value in values:
+        found = xxhash.xxh64_intdigest(struct.pack(f"<{kind}", value), seed=found)
+    return found
+
+
+def test_each_document_comes_as_often_as_its_number_says(spark):
+    docs = spark.range(900).selectExpr("id as doc_id", "case when id < 3 then 'rare' when id < 100 then 'few' else 'many' end as source")
+    want = Counter()
+    for i in range(900):
+        rate = 300 / (3 if i < 3 else 97 if i < 100 else 800)
+        parts = math.ceil(rate / 64)
+        for part in range(1, parts + 1):
+            u = ((_hash(("i", 5), ("q", i), ("i", part)) >> 12) + 0.5) * 2.0**-52
+            want[i] += bisect_left(cumulative_poisson(rate / parts), u)
+    assert Counter(r.doc_id for r in mix(docs, seed=5).collect()) == +want
+
+
+def test_one_document_stands_for_a_source(spark):
+    docs = spark.range(200_001).selectExpr("id as doc_id", "if(id = 0, 'single', 'large') as source")
+    counts = {r["source"]: r["count"] for r in mix(docs).groupBy("source").count().collect()}
+    assert all(abs(n - 100_000) < 2000 for n in counts.values()) and len(counts) == 2
+
+
 def test_all_sources_get_equal_shares_without_weights(spark):
     docs = spark.range(30000).selectExpr("id as doc_id", "case when id % 2 = 0 then 'large' when id % 30 > 1 then concat('site', id % 30) end as source")
     counts = [r["count"] for r in mix(docs).groupBy("source").count().collect()]
@@ -115,3 +145,22 @@ def test_shards_are_even_and_stay(spark):
     assert sharded(docs.limit(0), names).count() == 0
     with pytest.raises(ValueError):
         lookup_table(["a", "a"])
+
+
+def test_shards_follow_the_lookup_table(spark):
+    names = [f"s{i}" for i in range(5)]
+    table = lookup_table(names)
+    docs = spark.range(-1000, 1000).selectExpr("id as doc_id", "'a' as _slot", "array(1) as _part", "id as `a.b`")
+    out = sharded(docs, names, rows_per_file=100)
+    assert sorted(out.columns) == sorted([*docs.columns, "shard"])
+    for row in out.collect():
+        hashed = _hash(("q", row.doc_id))
+        assert row.shard == names[table[(hashed - (hashed >> 63 << 64)) % len(table)]]
+
+
+def test_no_partition_holds_a_whole_shard(spark):
+    docs = spark.range(4000).selectExpr("if(id % 3 = 0, null, id) as doc_id", "concat('text ', id) as text")
+    out = sharded(docs, ["a", "b"], rows_per_file=200).withColumn("part", F.spark_partition_id())
+    assert out.count() == 4000
+    assert all(1700 < r["count"] < 2300 for r in out.groupBy("shard").count().collect())
+    assert max(r["count"] for r in out.groupBy("shard", "part").count().collect()) < 1200

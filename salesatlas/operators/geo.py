@@ -116,18 +116,77 @@ def customers_without_coordinates(enriched: DataFrame) -> DataFrame:
     )
 
 
-def suggest_city_repairs(lost: DataFrame, gazetteer: DataFrame) -> DataFrame:
+def _pieces(length: Column, radius: int) -> Column:
+    """(number, start, size) of the ``radius + 1`` even pieces of a name of that length."""
+    def piece(i: Column) -> Column:
+        start = F.floor(i * length / (radius + 1))
+        size = F.floor((i + 1) * length / (radius + 1)) - start
+        return F.struct(i.alias("number"), start.cast("int").alias("start"), size.cast("int").alias("size"))
+
+    return F.transform(F.sequence(F.lit(0), F.lit(radius)), piece)
+
+
+def close_names(names: DataFrame, known: DataFrame, radius: int) -> DataFrame:
+    """Pairs (country, name, known) of names that may differ by at most ``radius`` edits.
+
+    Cut into ``radius + 1`` pieces, a known name keeps one of them through that
+    many edits, moved by at most as many places. So pairs that share no piece
+    are never compared, and no pair within the radius is missed.
+    """
+    length = F.length("known")
+    index = (
+        known.select("country", "known", length.alias("length"), F.explode(_pieces(length, radius)).alias("_p"))
+        .select("country", "known", "length", "_p.number", F.expr("substr(known, _p.start + 1, _p.size)").alias("piece"))
+    )
+    lengths = F.sequence(F.greatest(F.length("name") - radius, F.lit(0)), F.length("name") + radius)
+    starts = F.sequence(F.greatest(F.col("_p.start") - radius, F.lit(0)), F.col("_p.start") + radius)
+    parts = (
+        names.select("country", "name", F.explode(lengths).alias("length"))
+        .select("*", F.explode(_pieces(F.col("length"), radius)).alias("_p"))
+        .select("*", F.explode(starts).alias("_start"))
+        .select("country", "name", "length", "_p.number", F.expr("substr(name, _start + 1, _p.size)").alias("piece"))
+        .distinct()
+    )
+    return parts.join(index, ["country", "length", "number", "piece"]).select("country", "name", "known").distinct()
+
+
+def suggest_city_repairs(lost: DataFrame, gazetteer: DataFrame, radius: int = 3, blocks: int = 64,
+                         index_from: int = 2_000) -> DataFrame:
     """The closest gazetteer city of the same country for each ``lost (city, country, customers)``.
 
     Names are compared in lower case without edge blanks, by the number of
     characters to insert, delete or replace. Ties go to the first spelling.
     Places of a country without gazetteer cities get NULL.
+
+    Cities within ``radius`` edits come from an index of name pieces. Only names
+    without one, which the gazetteer probably lacks, are compared with every
+    name of their country; ``blocks`` spreads a large country over the tasks.
+    The index is made where a country has ``index_from`` names or more. The
+    result is the same with and without it.
     """
-    known = gazetteer.select("country", F.col("city").alias("_known")).distinct()
-    distance = F.levenshtein(F.lower(F.trim("city")), F.lower(F.trim("_known")))
-    closest = F.min(F.when(F.col("_known").isNotNull(), F.struct(distance.alias("distance"), "_known"))).alias("_best")
-    return (
-        lost.where(F.col("city").isNotNull() & F.col("country").isNotNull())
-        .join(known, "country", "left").groupBy("city", "country", "customers").agg(closest)
-        .select("city", "country", "customers", F.col("_best._known").alias("suggested_city"), "_best.distance")
+    lost = lost.where(F.col("city").isNotNull() & F.col("country").isNotNull()).withColumn(
+        "name", F.lower(F.trim("city")))
+    names = lost.select("country", "name").distinct()
+    known = (
+        gazetteer.where(F.col("city").isNotNull())
+        .groupBy("country", F.lower(F.trim("city")).alias("known")).agg(F.min("city").alias("spelling"))
     )
+    best = F.min(F.struct(F.levenshtein("name", "known").alias("distance"), "spelling")).alias("best")
+
+    def closest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("country", "name").agg(best)
+
+    largest = known.groupBy("country").count().agg(F.max("count")).first()[0] or 0
+    if largest < index_from:
+        found = closest(names.join(known, "country"))
+    else:
+        near = closest(close_names(names, known, radius).where(F.levenshtein("name", "known") <= radius)
+                       .join(known, ["country", "known"]))
+        far = (
+            names.join(near, ["country", "name"], "left_anti")
+            .select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+            .join(known.withColumn("block", F.pmod(F.xxhash64("known"), F.lit(blocks)).cast("int")), ["country", "block"])
+        )
+        found = near.unionByName(closest(far))
+    return lost.join(found, ["country", "name"], "left").select(
+        "city", "country", "customers", F.col("best.spelling").alias("suggested_city"), "best.distance")

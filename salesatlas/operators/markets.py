@@ -223,29 +223,36 @@ def top_customers_in_region(segments: DataFrame, cust_revenue: DataFrame, custom
 
 
 def approx_top_products_per_region(segments: DataFrame, current_items: DataFrame, current_orders: DataFrame,
-                                   share: float = 0.01) -> DataFrame:
+                                   share: float = 0.01, cells: int = 1 << 16) -> DataFrame:
     """Products whose units sold reach ``share`` of their market's units.
 
-    Units are summed per (order, product) inside the order partitioning, then
-    per (customer, product) and per (market, product) with map-side partial
-    aggregation, so the shuffle carries at most one row per product and task.
-    The sums are exact, which meets any error bound the heavy-hitter report
-    allows.
+    Units are first summed per market and hash cell of the product, a summary
+    of at most ``cells`` rows a market however many products there are. A
+    product can reach the share only in a cell that does, and at most
+    ``1 / share`` cells of a market do. Only the lines of products in these
+    cells are summed per product, so the units reported are exact.
     """
-    per_order_product = (
+    cell = F.pmod(F.xxhash64("product_id"), F.lit(cells)).cast("int")
+    lines = (
         current_items.where(F.col("product_id").isNotNull() & (F.col("sales_quantity") > 0))
-        .groupBy("order_number", "product_id").agg(F.sum("sales_quantity").alias("units"))
+        .select("order_number", "product_id", cell.alias("cell"), F.col("sales_quantity").alias("units"))
     )
-    orders = current_orders.where(F.col("customer_id").isNotNull()).select("order_number", "customer_id")
-    per_region_product = (
-        per_order_product.join(orders, "order_number")
-        .groupBy("customer_id", "product_id").agg(F.sum("units").alias("units"))
-        .join(segments.select("customer_id", F.col("cluster_name").alias("region")), "customer_id")
-        .groupBy("region", "product_id").agg(F.sum("units").alias("units"))
+    # A customer with several points in a market counts once for each, as in the revenue reports.
+    placed = current_orders.select("order_number", "customer_id").join(
+        segments.select("customer_id", F.col("cluster_name").alias("region")), "customer_id")
+
+    per_cell = lines.join(placed, "order_number").groupBy("region", "cell").agg(F.sum("units").alias("units"))
+    heavy = (
+        per_cell.withColumn("total", F.sum("units").over(Window.partitionBy("region")))  # at most ``cells`` rows each
+        .where(F.col("units") >= F.col("total") * share).select("region", "cell", "total").collect()
     )
-    totals = per_region_product.groupBy("region").agg(F.sum("units").alias("_n"))
+    if not heavy:
+        return placed.sparkSession.createDataFrame([], "region string, product_id bigint, approx_units bigint")
+    heavy_cells = placed.sparkSession.createDataFrame(heavy, "region string, cell int, total bigint")
+    candidates = lines.where(F.col("cell").isin(sorted({r.cell for r in heavy})))
     return (
-        per_region_product.join(F.broadcast(totals), "region")  # one row per market
-        .where(F.col("units") >= F.col("_n") * F.lit(share))
+        candidates.join(placed, "order_number").join(F.broadcast(heavy_cells), ["region", "cell"])
+        .groupBy("region", "product_id").agg(F.sum("units").alias("units"), F.first("total").alias("total"))
+        .where(F.col("units") >= F.col("total") * share)
         .select("region", "product_id", F.col("units").cast("bigint").alias("approx_units"))
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -47,6 +48,19 @@ def test_closest_city_of_the_country(spark):
     }
 
 
+def test_index_of_city_names_gives_the_answers_of_all_pairs(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("aäbc𝔸 ") for _ in range(rng.randint(0, 9)))  # noise made up for the test
+    known = [(word(), rng.choice(["DE", "FR"])) for _ in range(150)] + [(None, "DE")]
+    lost = [(c, k, i) for i, (c, k) in enumerate({(word(), rng.choice(["DE", "FR", "IT"])) for _ in range(80)})]
+    tables = (spark.createDataFrame(lost, "city string, country string, customers long"),
+              spark.createDataFrame(known, "city string, country string"))
+    results = [sorted(map(repr, geo.suggest_city_repairs(*tables, radius=radius, index_from=index_from).collect()))
+               for radius, index_from in ((1, 0), (3, 0), (3, 10_000))]
+    assert len(results[0]) == len(lost)
+    assert results[0] == results[1] == results[2]
+
+
 def test_models_are_registered_as_new_versions_and_reading_adds_none(spark, small_dir):
     first = {r.model_name: r for r in forecast_jobs.register_forecast_models(spark, small_dir).collect()}
     second = {r.model_name: r for r in forecast_jobs.register_forecast_models(spark, small_dir).collect()}

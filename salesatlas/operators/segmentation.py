@@ -1,11 +1,12 @@
 """Geographic market segmentation with k-means on standardized coordinates.
 
 Customer points are z-scored (sample standard deviation), collapsed to their
-distinct locations with a weight, and clustered with Spark ML's ``KMeans``.
-Collapsing keeps the objective unchanged (each customer point still counts
-once) while the training set shrinks to the number of distinct places. Several
-seeds are fitted and the lowest cost wins, so the result does not hang on one
-initialization. Clusters are named after the nearest anchor point.
+distinct locations with a weight, and clustered. Collapsing keeps the objective
+unchanged (each customer point still counts once) while the training set
+shrinks to the number of distinct places. Several seeds are fitted and the
+lowest cost wins, so the result does not hang on one initialization. All seeds,
+and all numbers of markets compared, advance together: each step is one job
+over the locations. Clusters are named after the nearest anchor point.
 
 The fitted model is small: the coordinate means and deviations and one centre
 per market. It is stored as a Parquet table and applied with plain column
@@ -15,11 +16,11 @@ expressions, so scoring needs no Python on the executors.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,42 +130,92 @@ def _weighted_locations(points: DataFrame, stats) -> DataFrame:
     )
 
 
-# Distinct locations per k-means partition: each iteration of Spark ML's
-# k-means is a job over every partition, so a small training set is best
-# served by few partitions, and a large one is still spread out.
-LOCATIONS_PER_PARTITION = 200_000
+#: Locations that starting centres are drawn from; every step then runs over all locations.
+START_SAMPLE = 10_000
+#: Candidates for each starting centre.
+START_TRIALS = 8
+MAX_STEPS = 100
 
 
-def _training_partitions(spark: SparkSession, n_locations: int) -> int:
-    return max(1, min(spark.sparkContext.defaultParallelism * 4, -(-n_locations // LOCATIONS_PER_PARTITION)))
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
 
 
-def _fit_kmeans(locations: DataFrame, k: int, seeds, n_locations: int) -> tuple[float, list]:
-    """Lowest-cost weighted k-means over several seeds: (cost, centres in z-space).
+def _starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """``k`` of the points, one after another.
 
-    The fits are independent Spark jobs over the same cached training set,
-    submitted from driver threads so they share the executors; the lowest
-    cost wins, ties to the first seed.
+    Candidates are drawn in proportion to their squared distance from the points
+    chosen before, and the one that leaves the lowest cost is taken.
     """
-    parts = _training_partitions(locations.sparkSession, n_locations)
-    features = (VectorAssembler(inputCols=["z_lat", "z_lon"], outputCol="features")
-                .transform(locations).repartition(parts).persist())
-
-    def fit(seed):
-        model = KMeans(k=k, seed=seed, weightCol="weight", maxIter=100, tol=1e-7,
-                       initMode="k-means||").fit(features)
-        return model.summary.trainingCost, [tuple(map(float, c)) for c in model.clusterCenters()]
-
-    try:
-        features.count()
-        with ThreadPoolExecutor(max_workers=max(1, len(seeds))) as pool:
-            results = list(pool.map(fit, seeds))
-    finally:
-        features.unpersist()
-    best = results[0]
-    for cost, centres in results[1:]:
-        if cost < best[0] - 1e-9 * max(1.0, abs(best[0])):
-            best = (cost, centres)
+    rng = np.random.default_rng(seed)
+    chosen = [rng.choice(len(points), p=weights / weights.sum())]
+    nearest_yet = _squared_distances(points, points[chosen])[:, 0]
+    while len(chosen) < k:
+        mass = weights * nearest_yet
+        if not mass.sum() > 0:  # the sample has fewer distinct points than centres
+            chosen.append(chosen[0])
+            continue
+        drawn = rng.choice(len(points), size=START_TRIALS, p=mass / mass.sum())
+        left = np.minimum(nearest_yet[:, None], _squared_distances(points, points[drawn]))
+        lowest = (weights @ left).argmin()
+        chosen.append(drawn[lowest])
+        nearest_yet = left[:, lowest]
+    return points[chosen]
+
+
+def _step(locations: DataFrame, runs: dict[tuple[int, int], np.ndarray]) -> dict[tuple[int, int], tuple]:
+    """Each run's (cost, weighted means by cluster), from one job over the locations.
+
+    A partition sends one row for each run and cluster, whatever its size.
+    """
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            points, weights = batch[["z_lat", "z_lon"]].to_numpy(), batch["weight"].to_numpy()
+            for (k, seed), centres in runs.items():
+                distances = _squared_distances(points, centres)
+                cluster = distances.argmin(axis=1)
+
+                def total(values: np.ndarray) -> np.ndarray:
+                    return np.bincount(cluster, weights * values, minlength=len(centres))
+
+                yield pd.DataFrame({
+                    "k": k, "seed": seed, "cluster": range(len(centres)), "weight": total(np.ones(len(points))),
+                    "lat": total(points[:, 0]), "lon": total(points[:, 1]), "cost": total(distances.min(axis=1)),
+                })
+
+    measures = ["weight", "lat", "lon", "cost"]
+    partial = locations.select("z_lat", "z_lon", "weight").mapInPandas(
+        sums, "k int, seed int, cluster int, weight double, lat double, lon double, cost double")
+    rows = partial.groupBy("k", "seed", "cluster").agg(*[F.sum(c).alias(c) for c in measures]).collect()
+    moved = {run: centres.copy() for run, centres in runs.items()}
+    costs = dict.fromkeys(runs, 0.0)
+    for r in rows:
+        costs[r.k, r.seed] += r.cost
+        if r.weight:  # a cluster without points keeps its centre
+            moved[r.k, r.seed][r.cluster] = r.lat / r.weight, r.lon / r.weight
+    return {run: (costs[run], moved[run]) for run in runs}
+
+
+def _fit_kmeans(locations: DataFrame, ks: Iterable[int], seeds: Sequence[int]) -> dict[int, tuple[float, np.ndarray]]:
+    """Lowest-cost weighted k-means over the seeds for each k: (cost, centres in z-space).
+
+    A run leaves the common steps when its centres stop moving.
+    """
+    sample = locations.orderBy(F.xxhash64("latitude", "longitude")).limit(START_SAMPLE).select(
+        "z_lat", "z_lon", "weight").toPandas()
+    points, weights = sample[["z_lat", "z_lon"]].to_numpy(), sample["weight"].to_numpy()
+    runs = {(k, seed): _starting_centres(points, weights, k, seed) for k in ks for seed in seeds}
+    best: dict[int, tuple[float, np.ndarray]] = {}
+    for step in range(MAX_STEPS):
+        still = {}
+        for (k, seed), (cost, centres) in _step(locations, runs).items():
+            if step < MAX_STEPS - 1 and np.abs(centres - runs[k, seed]).max() > 1e-7:
+                still[k, seed] = centres
+            elif k not in best or cost < best[k][0] * (1 - 1e-9):
+                best[k] = cost, centres
+        runs = still
+        if not runs:
+            break
     return best
 
 
@@ -208,8 +259,8 @@ def fit_segments(points: DataFrame, k: int = 4, seeds=DEFAULT_SEEDS) -> SegmentM
         if n_locations == 0:
             raise ValueError("no located customers to segment")
         kk = min(k, n_locations)
-        _, centres = _fit_kmeans(locations, kk, seeds, n_locations)
-        z_centres = [(f"{i:04d}", cx, cy) for i, (cx, cy) in enumerate(centres)]
+        _, centres = _fit_kmeans(locations, [kk], seeds)[kk]
+        z_centres = [(f"{i:04d}", cx, cy) for i, (cx, cy) in enumerate(centres.tolist())]
         assigned = locations.withColumn("cid", nearest(z_centres, F.col("z_lat"), F.col("z_lon")).cast("int"))
         means = [
             (r.cid, r.lat, r.lon)
@@ -257,7 +308,7 @@ def score_customer_segments(enriched: DataFrame, model: SegmentModel) -> DataFra
     )
 
 
-def segmentation_cost_by_k(spark: SparkSession, points: DataFrame, ks=range(2, 9), seeds=DEFAULT_SEEDS) -> DataFrame:
+def segmentation_cost_by_k(spark: SparkSession, points: DataFrame, ks=range(2, 9), seeds=range(20)) -> DataFrame:
     """Lowest weighted within-cluster squared distance for each k.
 
     k values above the number of distinct locations give cost 0 with that
@@ -267,13 +318,8 @@ def segmentation_cost_by_k(spark: SparkSession, points: DataFrame, ks=range(2, 9
     locations = _weighted_locations(points, stats).persist()
     try:
         n_locations = locations.count()
-
-        def cost_for(k):
-            kk = min(k, n_locations)
-            return int(k), float(0.0 if kk == n_locations else _fit_kmeans(locations, kk, seeds, n_locations)[0])
-
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            rows = list(pool.map(cost_for, list(ks)))
+        fitted = _fit_kmeans(locations, [k for k in ks if k < n_locations], seeds)
+        rows = [(int(k), float(fitted[k][0]) if k in fitted else 0.0) for k in ks]
     finally:
         locations.unpersist()
     return spark.createDataFrame(rows, "k int, total_cost double")

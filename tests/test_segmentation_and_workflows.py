@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 
 import numpy as np
@@ -66,6 +67,24 @@ def test_cost_by_k_decreases(spark):
     assert all(b <= a + 1e-9 for a, b in zip(costs, costs[1:]))
 
 
+def test_costs_are_the_lowest_of_all_partitions(spark):
+    rng = np.random.default_rng(3)
+    places = rng.uniform(-60, 60, (7, 2)).round(2)
+    rows = [(i, *map(float, places[i % 7])) for i in range(11)]  # four places hold two customers
+    points = spark.createDataFrame(rows, "customer_id bigint, latitude double, longitude double")
+    z = np.array([r[1:] for r in rows])
+    z = (z - z.mean(axis=0)) / z.std(axis=0, ddof=1)
+
+    def cost(groups):
+        labels = np.array([groups[i % 7] for i in range(11)])
+        return sum(((z[labels == g] - z[labels == g].mean(axis=0)) ** 2).sum() for g in set(groups))
+
+    got = {r.k: r.total_cost for r in segmentation.segmentation_cost_by_k(spark, points, ks=[2, 3, 7, 9]).collect()}
+    for k in (2, 3):
+        assert got[k] == pytest.approx(min(cost(groups) for groups in itertools.product(range(k), repeat=7)))
+    assert got[7] == got[9] == 0
+
+
 def test_segmentation_run_resumes_after_a_stop(spark, small_dir, scratch):
     out = os.path.join(scratch, "seg")
     with pytest.raises(InterruptedError):

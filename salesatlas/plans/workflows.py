@@ -168,9 +168,9 @@ def forecasting_run(spark: SparkSession, source_dir: str, countries=COUNTRIES, s
     bom = merged.cleaned_bom
     sales = step("sales_facts", lambda: demand.sales_facts(
         extract("customer_attr"), merged.current_orders, merged.current_items, extract("product_text"), countries))
-    write_csv(sales, os.path.join(root, "exports", "sales_facts"))
+    write_csv(sales, os.path.join(root, "exports", "sales_facts"), "gzip")
     mats = step("material_facts", lambda: demand.material_facts(sales, bom))
-    write_csv(mats, os.path.join(root, "exports", "material_facts"))
+    write_csv(mats, os.path.join(root, "exports", "material_facts"), "gzip")
 
     def model(name, build):
         path = os.path.join(root, "models", name)

@@ -52,9 +52,13 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 CSV_NULL = "\\N"
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Export with a header row; executors write the part files. Text keeps its edge blanks."""
-    (df.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL)
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Export with a header row; executors write the part files. Text keeps its edge blanks.
+
+    ``gzip`` suits exports with a row for every order line: plain, they take
+    several times the space of all tables that they are made from.
+    """
+    (df.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL).option("compression", compression)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 

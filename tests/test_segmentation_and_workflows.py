@@ -10,6 +10,7 @@ import pytest
 
 from salesatlas.operators import segmentation
 from salesatlas.plans import sql_equivalents as sql, workflows
+from salesatlas.sources.tables import read_csv
 
 from helpers import as_multiset, duckdb_rows
 
@@ -95,6 +96,14 @@ def test_segmentation_run_resumes_after_a_stop(spark, small_dir, scratch):
     assert len(resumed.collect()) == 8
 
 
+def assert_facts_exported(spark, root):
+    """The exports of a run hold all its facts, and are compressed."""
+    for name in ("sales_facts", "material_facts"):
+        facts, path = spark.read.parquet(os.path.join(root, name)), os.path.join(root, "exports", name)
+        assert as_multiset(read_csv(spark, path, facts.schema).collect()) == as_multiset(facts.collect())
+        assert {f[-7:] for f in os.listdir(path) if f.startswith("part-")} == {".csv.gz"}
+
+
 def test_forecasting_run_replaces_only_its_run(spark, small_dir, scratch):
     out = os.path.join(scratch, "fc")
     first = workflows.forecasting_run(spark, small_dir, run_id="a", out_dir=out).collect()
@@ -130,6 +139,7 @@ def test_planning_run_forecasts_for_the_best_market(spark, small_dir, scratch):
     assert {r["count"] for r in pairs.collect()} == {5}
     record = {r.name: r.value for r in spark.read.parquet(os.path.join(root, "_record")).collect()}
     assert (record["market"], record["countries"], record["sales_period"]) == (best, countries, "7")
+    assert_facts_exported(spark, root)
     # Both workflows keep one ledger, and no output was made twice.
     progress = [r.output_name for r in spark.read.parquet(os.path.join(root, "_progress")).collect()]
     assert len(progress) == len(set(progress)) and set(workflows.SEGMENTATION_OUTPUTS) | set(counts) <= set(progress)

@@ -90,9 +90,9 @@ class Run:
             return replace_table(build(), path)
         return self.spark.read.parquet(path)
 
-    def export_csv(self, name: str, df: DataFrame) -> str:
+    def export_csv(self, name: str, df: DataFrame, compression: str = "none") -> str:
         path = self.path("exports", name)
-        write_csv(df, path)
+        write_csv(df, path, compression)
         return path
 
     # Change logs merged into current state.

@@ -12,7 +12,7 @@ def sales_facts(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_PLAN
     """Order lines of customers in the chosen countries; stored and exported as CSV."""
     run = Run(spark, source_dir, plan=plan)
     stored = run.publish("sales_facts", run.sales())
-    run.export_csv("sales_facts", stored)
+    run.export_csv("sales_facts", stored, "gzip")
     return stored
 
 
@@ -29,7 +29,7 @@ def material_facts(spark: SparkSession, source_dir: str, plan: Plan = STANDARD_P
     run = Run(spark, source_dir, plan=plan)
     run.publish("unparseable_amounts", cleaning.unparseable_amounts(run.cleaned_bom))
     stored = run.publish("material_facts", run.materials())
-    run.export_csv("material_facts", stored)
+    run.export_csv("material_facts", stored, "gzip")
     return stored
 
 

@@ -113,6 +113,7 @@ def test_forecasting_run_replaces_only_its_run(spark, small_dir, scratch):
     again = workflows.forecasting_run(spark, small_dir, run_id="a", out_dir=out, resume=True).collect()
     assert as_multiset(again) == as_multiset(first)
     assert sorted(os.listdir(out)) == ["run_id=a", "run_id=b"]
+    assert_facts_exported(spark, os.path.join(out, "run_id=a"))
     counts = {r.output_name: r.row_count for r in first}
     assert counts["sales_forecast_period"] == 5 * counts["sales_evaluation"]
     with pytest.raises(ValueError):

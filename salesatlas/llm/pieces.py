@@ -11,12 +11,15 @@ from __future__ import annotations
 import math
 import re
 import struct
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
 #: Appended to a model file, these bytes set its trainer's model type to unigram.
@@ -63,15 +66,76 @@ def unigram_model(ranked: bytes) -> bytes:
     return b"".join(out) + UNIGRAM_TYPE
 
 
-def units_of(text: str) -> list[str]:
-    """The units of a normalized text. Splitting at blanks is much faster, and right without runs of marks."""
-    if "▁▁" in text or " " in text or text[:1] != "▁":
-        return UNIT.findall(text)
-    return text.replace("▁", " ▁").split(" ")[1:]
+def divided(text: str, by: str) -> str | None:
+    """A normalized text with the character ``by`` between its units; None without units."""
+    if "▁▁" in text or text[:1] != "▁":
+        return by.join(UNIT.findall(text)) or None
+    return text.replace("▁", by + "▁")[1:]  # much faster, and right without runs of marks
+
+
+class PrefixTree:
+    """Finds the pieces of two or more characters at all positions of a text together, one character a step.
+
+    The tree's branches are in a hash table: the key is a node with a
+    character, the value the node that it leads to. Node 0 means that there is none.
+    """
+
+    def __init__(self, pieces: dict[str, int]):
+        nodes = {prefix: 0 for piece in pieces for prefix in (piece[:n] for n in range(1, len(piece) + 1))}
+        nodes = {prefix: i for i, prefix in enumerate(nodes, 1)}
+        self.roots = np.zeros(0x110000, np.int32)
+        self.piece = np.full(len(nodes) + 1, -1, np.int32)
+        self.piece[[nodes[piece] for piece in pieces]] = list(pieces.values())
+        self.branches = np.zeros(len(nodes) + 1, bool)
+        branches = {}
+        for prefix, node in nodes.items():
+            if len(prefix) == 1:
+                self.roots[ord(prefix)] = node
+            else:
+                branches[nodes[prefix[:-1]] << 21 | ord(prefix[-1])] = node
+        keys, to = np.array(list(branches), np.int64), np.array(list(branches.values()), np.int32)
+        self.branches[keys >> 21] = True
+        self.bits = max(4, (4 * len(keys)).bit_length())
+        self.keys, self.to = np.zeros(1 << self.bits, np.int64), np.zeros(1 << self.bits, np.int32)
+        slot, left = self.slots(keys), np.arange(len(keys))
+        while len(left):  # a key whose slot is taken goes to the next one
+            free = left[self.keys[slot[left]] == 0]
+            self.keys[slot[free]] = keys[free]
+            left = left[self.keys[slot[left]] != keys[left]]
+            slot[left] = (slot[left] + 1) & (len(self.keys) - 1)
+        self.to[slot] = to
+
+    def slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def follow(self, node: np.ndarray, code: np.ndarray) -> np.ndarray:
+        keys = node.astype(np.int64) << 21 | code
+        slot = self.slots(keys)
+        found = self.keys[slot]
+        other = np.flatnonzero((found != keys) & (found != 0))
+        while len(other):
+            slot[other] = (slot[other] + 1) & (len(self.keys) - 1)
+            found = self.keys[slot[other]]
+            other = other[(found != keys[other]) & (found != 0)]
+        return self.to[slot]
+
+    def matches(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(start, piece) of the pieces of 2, 3, ... characters. The last character must be in no piece."""
+        node = self.roots[codes]
+        start = np.flatnonzero(node).astype(np.int32)
+        node, size = node[start], 1
+        while len(start):
+            node = self.follow(node, codes[start + size])
+            size += 1
+            piece = self.piece[node]
+            whole = piece >= 0
+            yield start[whole], piece[whole]
+            more = self.branches[node]
+            start, node = start[more], node[more]
 
 
 class Vocabulary:
-    """The pieces of a unigram SentencePiece model with their scores, and an automaton that finds them."""
+    """The pieces of a unigram SentencePiece model with their scores, and ways to find them."""
 
     def __init__(self, model: bytes):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -84,25 +148,34 @@ class Vocabulary:
         self.unknown_id = sp.unk_id()
         self.byte_ids = np.array([sp.piece_to_id(f"<0x{b:02X}>") for b in range(256)] if any(map(sp.is_byte, ids)) else [])
         self.scores[self.unknown_id] = self.scores[plain].min() - UNKNOWN_PENALTY
-        # Single characters have a table of their own: it spares the automaton thousands of branches at its root.
         self.single = np.full(0x110000, self.unknown_id, np.int32)
-        self.automaton = ahocorasick.Automaton()
         for i in plain:
             if len(self.pieces[i]) == 1:
                 self.single[ord(self.pieces[i])] = i
-            else:
-                self.automaton.add_word(self.pieces[i], i)
-        self.automaton.make_automaton()
+        self.longer = {self.pieces[i]: i for i in plain if len(self.pieces[i]) > 1}
         used = set(chain.from_iterable(self.pieces[i] for i in plain))
         self.separator = next(c for c in map(chr, range(1, 0x10000)) if c not in used)
 
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        found = ahocorasick.Automaton()
+        for piece, i in self.longer.items():
+            found.add_word(piece, i)
+        found.make_automaton()
+        return found
+
+    @cached_property
+    def tree(self) -> PrefixTree:
+        return PrefixTree(self.longer)
+
     def units(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[str]]:
         """(units of each text, the distinct unit at each place of all texts in turn, distinct units)."""
-        found = [units_of(t) for t in self.processor.normalize(texts)] if texts else []
-        ids = {unit: i for i, unit in enumerate(dict.fromkeys(chain.from_iterable(found)))}
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        places = np.fromiter(map(ids.__getitem__, chain.from_iterable(found)), np.int64, int(counts.sum()))
-        return counts, places, list(ids)
+        found = self.processor.normalize(texts) if texts else []
+        by = next(c for c in map(chr, range(1, 0xD800)) if not any(c in t for t in found))
+        units = pc.split_pattern(pa.array([divided(t, by) for t in found], pa.string()), by)
+        counts = pc.fill_null(pc.list_value_length(units), 0).to_numpy().astype(np.int64)
+        distinct = units.flatten().dictionary_encode()
+        return counts, distinct.indices.to_numpy().astype(np.int64), distinct.dictionary.to_pylist()
 
 
 @lru_cache(maxsize=2)
@@ -131,22 +204,43 @@ class Edges:
         return len(self.text) + 1
 
 
-def edges(vocab: Vocabulary, units: list[str]) -> Edges:
+def by_automaton(vocab: Vocabulary, text: str, codes: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, ...]:
+    """(start, end, piece) of all edges by an Aho-Corasick automaton."""
+    matches = vocab.automaton.iter(text) if len(vocab.automaton) else ()
+    found = np.fromiter(chain.from_iterable(matches), np.int32)
+    end, piece = found[0::2] + 1, found[1::2]
+    places = np.searchsorted(end, alone + 1, side="right")
+    start = np.insert(end - vocab.lengths[piece], places, alone)
+    return start, np.insert(end, places, alone + 1), np.insert(piece, places, vocab.single[codes[alone]])
+
+
+def by_tree(vocab: Vocabulary, text: str, codes: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same edges in the same order by a prefix tree, which takes less time for each match."""
+    by_size = [(alone, vocab.single[codes[alone]]), *vocab.tree.matches(codes)]
+    ending = np.zeros(len(text) + 1, np.int32)
+    for size, (at, _) in enumerate(by_size, 1):
+        ending[at + size] += 1
+    place = np.cumsum(ending, dtype=np.int32) - ending
+    end = np.repeat(np.arange(len(ending), dtype=np.int32), ending)
+    start, piece = np.empty_like(end), np.empty_like(end)
+    for size, (at, found) in reversed([*enumerate(by_size, 1)]):
+        to = place[at + size]
+        start[to], piece[to] = at, found
+        place[at + size] += 1
+    return start, end, piece
+
+
+def edges(vocab: Vocabulary, units: list[str], find: Callable = by_automaton) -> Edges:
     """All vocabulary matches in the units; a character that no piece covers alone gets an unknown edge."""
     text = vocab.separator.join(units) + vocab.separator
     sizes = np.fromiter(map(len, units), np.int64, len(units))
     last = np.cumsum(sizes + 1) - 1
     first = last - sizes
-    matches = vocab.automaton.iter(text) if len(vocab.automaton) else ()
-    found = np.fromiter(chain.from_iterable(matches), np.int32)
-    end, piece = found[0::2] + 1, found[1::2]
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.int32)
     alone = np.ones(len(text), bool)
     alone[last] = False
     alone = np.flatnonzero(alone).astype(np.int32)
-    single = vocab.single[np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)[alone]]
-    places = np.searchsorted(end, alone + 1, side="right")
-    start = np.insert(end - vocab.lengths[piece], places, alone)
-    end, piece = np.insert(end, places, alone + 1), np.insert(piece, places, single)
+    start, end, piece = find(vocab, text, codes, alone)
     n_ids = np.ones(len(piece), np.int8)
     unknown = np.flatnonzero(piece == vocab.unknown_id)
     if len(vocab.byte_ids) and len(unknown):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesatlas.llm.pieces import Vocabulary, by_distance, edges, groups, vocabulary
+from salesatlas.llm.pieces import Vocabulary, by_distance, by_tree, edges, groups, vocabulary
 from salesatlas.llm.shared import text_slices, texts_of
 
 #: Bytes of text that a worker samples at once.
@@ -53,9 +53,6 @@ class Choices:
 
     def __init__(self, vocab: Vocabulary, smoothing: float, limit: int = 1_500_000):
         self.vocab, self.smoothing, self.limit = vocab, smoothing, limit
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.text = ""
         # For each edge, in order of its start
@@ -69,13 +66,33 @@ class Choices:
         new = [u for u in units if u not in self.known]
         if new:
             if len(self.start) > self.limit:
-                self.forget()
-                new = units
+                self.keep([u for u in units if u in self.known])
             self.add(new)
         return np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
 
+    def keep(self, units: list[str]) -> None:
+        """Forget all other units."""
+        kept = np.zeros(len(self.first), bool)
+        kept[[self.known[u] for u in units]] = True
+        nodes = np.repeat(kept, self.last - self.first + 1)
+        edges = nodes[self.start]
+        # How far each position and edge moves to the front
+        node_shift, edge_shift = (np.cumsum(~x, dtype=np.int32) for x in (nodes, edges))
+        for name in ("start", "end", "piece", "n_ids", "log_p", "upto"):
+            setattr(self, name, getattr(self, name)[edges])
+        for name in ("at", "size"):
+            setattr(self, name, getattr(self, name)[nodes])
+        for name in ("first", "last"):
+            setattr(self, name, getattr(self, name)[kept])
+        for positions in (self.start, self.end, self.first, self.last):
+            positions -= node_shift[positions]
+        begun = self.size > 0
+        self.at[begun] -= edge_shift[self.at[begun]]
+        self.known = {u: i for i, u in enumerate(u for u, i in self.known.items() if kept[i])}
+        self.text = "".join(u + self.vocab.separator for u in self.known)
+
     def add(self, units: list[str]) -> None:
-        lattice = edges(self.vocab, units)
+        lattice = edges(self.vocab, units, by_tree)
         unit_end = np.repeat(lattice.last, lattice.last - lattice.first + 1)
         weight = self.smoothing * self.vocab.scores[lattice.piece]
         mass = np.zeros(lattice.nodes)  # log of the summed weight of all ways from a position to its unit's end
@@ -89,6 +106,9 @@ class Choices:
             total = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, sizes)), begins))
             mass[start[begins]] = total
             log_p[at] = value - np.repeat(total, sizes)
+        if len(self.vocab.byte_ids):  # unknown characters of one byte have their token at once
+            short = np.flatnonzero((lattice.piece == self.vocab.unknown_id) & (lattice.n_ids == 1))
+            lattice.piece[short] = self.vocab.byte_ids[[ord(lattice.text[i]) & 255 for i in lattice.start[short].tolist()]]
         order = np.argsort(lattice.start, kind="stable")
         start, log_p = lattice.start[order], np.minimum(log_p[order], 0.0)
         begins = groups(start)
@@ -98,12 +118,12 @@ class Choices:
         upto = np.cumsum(p)
         upto -= np.repeat(upto[begins] - p[begins], sizes)
         upto[begins + sizes - 1] = 2.0
-        at, size = np.zeros(lattice.nodes, np.int32), np.zeros(lattice.nodes, np.int32)
+        at, size = (np.zeros(len(lattice.text), np.int32) for _ in range(2))  # one for each character
         at[start[begins]] = begins + len(self.start)
         size[start[begins]] = sizes
         shift = len(self.at)
         self.known.update(zip(units, range(len(self.first), len(self.first) + len(units)), strict=True))
-        self.text += lattice.text + self.vocab.separator  # one character for each position
+        self.text += lattice.text
         for name, more in {
             "start": start + shift, "end": lattice.end[order] + shift, "piece": lattice.piece[order],
             "n_ids": lattice.n_ids[order], "log_p": log_p, "upto": upto, "at": at, "size": size,

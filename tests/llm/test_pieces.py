@@ -13,7 +13,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesatlas.llm.pieces import UNIGRAM_TYPE, unigram_model, vocabulary
+from salesatlas.llm.pieces import UNIGRAM_TYPE, by_automaton, by_tree, edges, unigram_model, vocabulary
 from salesatlas.llm.sampled_encoding import Choices, copies_encoded, decode, mixed, sample_encodings, sampled_paths
 from salesatlas.llm.token_counts import best_segmentations, count_tokens
 
@@ -159,3 +159,25 @@ def test_counts_of_odd_rows(spark):
 @pytest.mark.parametrize("texts", [[], [""], ["", "a"]])
 def test_few_texts(texts):
     assert counted(texts) == [len(TOKENIZER.encode(t)) for t in texts]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text("abcdefthions ,.ABéüß\n▁19𐍈\x01", max_size=60), max_size=5))
+def test_tree_and_automaton_find_the_same_pieces(texts):
+    vocab = vocabulary(MODEL)
+    sizes, places, units = vocab.units(texts)
+    normalized = vocab.processor.normalize(texts) if texts else []
+    assert "".join(units[i] for i in places) == "".join(normalized) and len(sizes) == len(texts)
+    if units:
+        one, other = edges(vocab, units, by_tree), edges(vocab, units, by_automaton)
+        assert all(np.array_equal(getattr(one, x), getattr(other, x)) for x in ("start", "end", "piece", "n_ids"))
+
+
+def test_common_words_stay_when_room_is_short():
+    choices = Choices(vocabulary(MODEL), 1.0, limit=10)
+    solved = []
+    add = choices.add
+    choices.add = lambda units: (solved.append(list(units)), add(units))
+    choices.places(["▁the", "▁cat"])
+    choices.places(["▁dog", "▁the"])
+    assert solved == [["▁the", "▁cat"], ["▁dog"]] and list(choices.known) == ["▁the", "▁dog"]

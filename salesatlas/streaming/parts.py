@@ -82,8 +82,10 @@ class PartTable:
     def clear(self) -> None:
         """Delete the parts that this object wrote itself and has replaced again; nobody else knows of them."""
         current = set(self.parts(self.newest()).items())
+        used = {version for _, version in self._own & current}
         for part, version in self._own - current:
-            delete_path(self.spark, os.path.join(self.root, f"version={version}", f"part={part}"))
+            folder = os.path.join(self.root, f"version={version}")
+            delete_path(self.spark, os.path.join(folder, f"part={part}") if version in used else folder)
         self._own &= current
 
     def upsert(self, changes: DataFrame, keys: list[str], version: int) -> None:
